@@ -37,7 +37,10 @@ def with_lengths(
     """Add one length column per (tokenizer, field); ``text_of(df, name)`` gives the text."""
     from longdoc.functions.text import as_text
 
+    from longdoc.operators.partitioning import spread_for_udf
+
     text_of = text_of or as_text
+    df = spread_for_udf(df)
     texts = {"summary": text_of(df, sum_col), "text": text_of(df, text_col)}
     cols = {}
     for (tok, field), name in length_columns(list(counters)).items():
@@ -104,32 +107,23 @@ def report_lines_from_profile(prof: DataFrame, tokenizers: Sequence[str] = REPOR
         ("Min", int_text(F.col("min"))),
         ("Max", int_text(F.col("max"))),
     ]
-    stat_lines = prof.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        (base + i).cast("int").alias("line_no"),
-                        F.concat(prefix, F.lit(f" {stat} "), label, F.lit(" Tokens:"), value).alias("line"),
-                    )
-                    for i, (stat, value) in enumerate(values)
-                ]
-            )
-        )
-    )
-    first = prof.where((tok_index == 0) & (field_index == 0))
-    id_lines = first.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit(1).alias("line_no"), F.concat(F.lit("Total entries:"), int_text(F.col("n_ids"))).alias("line")),
-                F.struct(
-                    F.lit(2).alias("line_no"),
-                    F.concat(F.lit("Distinct article_ids:"), int_text(F.col("n_distinct_ids"))).alias("line"),
-                ),
-            )
+    stat_lines = [
+        F.struct(
+            (base + i).cast("int").alias("line_no"),
+            F.concat(prefix, F.lit(f" {stat} "), label, F.lit(" Tokens:"), value).alias("line"),
         )
-    )
-    return id_lines.unionByName(stat_lines)
+        for i, (stat, value) in enumerate(values)
+    ]
+    id_lines = [
+        F.struct(F.lit(1).alias("line_no"), F.concat(F.lit("Total entries:"), int_text(F.col("n_ids"))).alias("line")),
+        F.struct(
+            F.lit(2).alias("line_no"),
+            F.concat(F.lit("Distinct article_ids:"), int_text(F.col("n_distinct_ids"))).alias("line"),
+        ),
+    ]
+    first = (tok_index == 0) & (field_index == 0)
+    lines = F.concat(F.when(first, F.array(*id_lines)).otherwise(F.array_repeat(id_lines[0], 0)), F.array(*stat_lines))
+    return prof.select(F.inline(lines))
 
 
 def report_lines(df: DataFrame, key: str, names: Mapping[tuple[str, str], str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from longdoc.functions import headings as hf
 from longdoc.functions import text as tf
 from longdoc.functions import tokens as tk
-from longdoc.operators import profile as pr
+from longdoc.operators.partitioning import spread_for_udf
 from longdoc.schema import PAPER_COLUMNS
 from longdoc.sources import storage
 from longdoc.sources.tables import read_papers, read_split
@@ -34,7 +34,7 @@ def combine(*dfs: DataFrame) -> DataFrame:
 def annotate(df: DataFrame, counters: Mapping[str, tk.Counter]) -> DataFrame:
     """Blank heading punctuation and add one body count column per counter."""
     body = tf.join_sentences("article_text")
-    out = df.withColumn("section_names", hf.blank_heading_punctuation("section_names"))
+    out = spread_for_udf(df).withColumn("section_names", hf.blank_heading_punctuation("section_names"))
     return out.withColumns({name: counter(body).cast("int") for name, counter in counters.items()})
 
 
@@ -67,14 +67,14 @@ def count_tokens_with_tokenizer(spark: SparkSession, root: str, tokenizer_file:
 
     tokenizer_file = tokenizer_file or os.path.join(tk.tokenizer_dir(), tk.BYTE_BPE_FILE)
     counter = tk.tokenizer_counter(tokenizer_file)
-    papers = read_papers(spark, root, ["val", "test"])
+    papers = spread_for_udf(read_papers(spark, root, ["val", "test"]))
     return papers.select("article_id", "split", counter(tf.join_sentences("article_text")).cast("int").alias("n_tokens"))
 
 
 def field_lengths(spark: SparkSession, root: str, counters: Mapping[str, tk.Counter] | None = None) -> DataFrame:
     """Summary and body token lengths of every paper under both report tokenizers."""
     counters = counters or tk.report_counters()
-    papers = read_papers(spark, root)
+    papers = spread_for_udf(read_papers(spark, root))
     summary = tf.strip_sentence_tags("abstract_text")
     text = tf.strip_sentence_tags("article_text")
     led, px = counters["LED"], counters["Pegasus-X"]

@@ -19,13 +19,60 @@ from longdoc.functions import text as tf
 from longdoc.functions import tokens as tk
 from longdoc.operators import ordering as oo
 from longdoc.operators import selection as so
+from longdoc.operators.partitioning import spread_for_udf
 from longdoc.plans import counting
 from longdoc.schema import PAPER_COLUMNS, PAPER_FIELDS, PAPER_SCHEMA, SPLITS
+from longdoc.plans.sql_parts import known_sql, position_sql, within_sql
 from longdoc.sources import jsonl, storage
 from longdoc.sources.tables import read_papers, read_table
 
 POSITION_FIELD = T.StructField("position", T.LongType())
 
+_SELECTED_CTE = f"""e AS (
+  SELECT * FROM counted_papers WHERE {within_sql(16384)} AND {known_sql('section_names')}),
+top AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (ORDER BY LEDtextT DESC, PXtextT DESC, article_id) AS rn FROM e)
+  WHERE rn <= 5000),
+pos AS (
+  SELECT article_id, article_text, abstract_text, labels, section_names, sections,
+         {position_sql()} AS position, count(*) OVER () AS n FROM top),
+lab AS (
+  SELECT *, round_even(0.8 * n, 0) AS t FROM pos),
+splits AS (
+  SELECT * EXCLUDE (t, n), CASE WHEN position <= t THEN 'train'
+                          WHEN position <= t + round_even(0.5 * (n - t), 0) THEN 'val' ELSE 'test' END AS split
+  FROM lab)"""
+
+SELECTED_SAMPLES_SQL = f"""WITH {_SELECTED_CTE}
+SELECT article_id, article_text, abstract_text, labels, section_names, sections, position FROM pos"""
+
+SELECTED_SPLITS_SQL = f"""WITH {_SELECTED_CTE}
+SELECT article_id, position, split FROM splits"""
+
+FLAT_TRAINING_PAIRS_SQL = f"""WITH {_SELECTED_CTE}
+SELECT article_id, split, position,
+       coalesce(array_to_string(article_text, ' '), '') AS article_text,
+       coalesce(array_to_string(abstract_text, ' '), '') AS abstract_text
+FROM splits"""
+
+SPLIT_DATASET_SQL = f"""WITH pos AS (
+  SELECT article_id, split AS source_split, {position_sql()} AS position, count(*) OVER () AS n FROM papers),
+lab AS (SELECT *, round_even(0.8 * n, 0) AS t FROM pos)
+SELECT article_id, source_split, position,
+       CASE WHEN position <= t THEN 'train' WHEN position <= t + round_even(0.5 * (n - t), 0) THEN 'val' ELSE 'test' END AS split
+FROM lab"""
+
+CLEANED_HEADINGS_SQL = """SELECT article_id, article_text, abstract_text, labels,
+  list_transform(section_names, lambda h: replace(regexp_replace(regexp_replace(h, '\\[sec\\p{Nd}*\\]', '', 'g'),
+                                                    '\\[sec:level\\p{Nd}*\\]', '', 'g'), '*', '')) AS section_names,
+  sections, split
+FROM papers"""
+
+FLAT_PAIRS_SQL = """SELECT article_id, coalesce(array_to_string(article_text, ' '), '') AS article_text,
+  coalesce(array_to_string(abstract_text, ' '), '') AS abstract_text, split
+FROM papers"""
+
 
 def eligible(df: DataFrame, cap: int = so.DEFAULT_CAP) -> DataFrame:
     """Rows within the budget under both counts and with a known heading."""
@@ -116,7 +163,7 @@ def curate(
         read_papers(spark, root, ["test"]).drop("split"), read_papers(spark, root, ["val"]).drop("split")
     ).select(*PAPER_COLUMNS)
     blanked = pooled.withColumn("section_names", hf.blank_heading_punctuation("section_names"))
-    known = blanked.where(hf.has_known_heading("section_names"))
+    known = spread_for_udf(blanked.where(hf.has_known_heading("section_names")))
     body = tf.join_sentences("article_text")
     counted_path = f"{out}/counted"
     known.withColumns({name: c(body).cast("int") for name, c in counters.items()}).write.mode("overwrite").parquet(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from longdoc.operators import ordering as oo
+from longdoc.operators.partitioning import partition_by_id
 from longdoc.plans.counting import combine
 from longdoc.schema import PAPER_COLUMNS, PAPER_SCHEMA, PAPER_WITH_SPLIT_SCHEMA, SPLITS
 from longdoc.sources import jsonl, storage
@@ -15,6 +16,16 @@ from longdoc.sources.tables import read_papers, read_split
 
 DEFAULT_PARTITIONS = 500
 
+PAPERS_SQL = """SELECT article_id, article_text, abstract_text, labels, section_names, sections, split FROM papers"""
+
+SINGLE_FILE_LINES_SQL = """SELECT split, CAST(row_number() OVER (PARTITION BY split ORDER BY md5('42:' || article_id), article_id) AS BIGINT) AS line_no,
+  article_id FROM papers"""
+
+ROWS_PER_ID_SQL = """SELECT article_id, CAST(count(*) AS BIGINT) AS n_rows, CAST(1 AS BIGINT) AS n_partitions FROM papers GROUP BY article_id"""
+
+COMBINED_SPLITS_SQL = """SELECT article_id, article_text, abstract_text, labels, section_names, sections, split AS source_split
+FROM papers WHERE split IN ('val', 'test')"""
+
 
 def jsonl_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the papers as JSON lines and read them back with the paper schema."""
@@ -56,11 +67,6 @@ def single_file_export(
     )
 
 
-def partition_by_id(df: DataFrame, n: int = DEFAULT_PARTITIONS, key: str = "article_id") -> DataFrame:
-    """Hash-partition rows ``n`` ways by id; rows are unchanged."""
-    return df.repartition(n, key)
-
-
 def partition_by_id_check(spark: SparkSession, root: str, n: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Rows and distinct partitions per id after hash partitioning (always one partition)."""
     parted = partition_by_id(read_papers(spark, root), n)

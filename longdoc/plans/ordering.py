@@ -7,8 +7,26 @@ from pyspark.sql import functions as F
 
 from longdoc.operators import ordering as oo
 from longdoc.operators import selection as so
+from longdoc.plans.sql_parts import position_sql, within_sql
 from longdoc.sources.tables import read_papers, read_table
 
+TOKEN_BUDGET_SQL = f"""SELECT article_id, LEDtextT, PXtextT FROM counted_papers WHERE {within_sql(16384)}"""
+
+LONGEST_K_SQL = """SELECT article_id, LEDtextT, PXtextT, rnk AS rank FROM (
+  SELECT article_id, LEDtextT, PXtextT,
+         CAST(rank() OVER (ORDER BY LEDtextT DESC NULLS LAST, PXtextT DESC NULLS LAST, article_id) AS BIGINT) AS rnk
+  FROM counted_papers) WHERE rnk <= 5000"""
+
+SEEDED_POSITION_SQL = f"""SELECT article_id, split, {position_sql()} AS position FROM papers"""
+
+TAKE_FRACTION_SQL = f"""SELECT article_id, split, position FROM (
+  SELECT article_id, split, {position_sql()} AS position, count(*) OVER () AS n FROM papers)
+WHERE position <= round_even(0.8 * n, 0)"""
+
+EXCLUDE_IDS_SQL = """SELECT article_id, split FROM papers p
+WHERE split IN ('val', 'test')
+  AND NOT EXISTS (SELECT 1 FROM papers t WHERE t.split = 'train' AND t.article_id = p.article_id)"""
+
 
 def token_budget_filter(spark: SparkSession, root: str, cap: int = so.DEFAULT_CAP) -> DataFrame:
     """Counted papers whose two body counts fit the inclusive token cap."""

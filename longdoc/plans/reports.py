@@ -17,11 +17,77 @@ from longdoc.functions import text as tf
 from longdoc.functions import tokens as tk
 from longdoc.operators import profile as pr
 from longdoc.operators import selection as so
+from longdoc.plans.sql_parts import known_sql, within_sql
 from longdoc.schema import SPLITS
 from longdoc.sources import storage
 from longdoc.sources.tables import read_papers, read_table
 
 
+ID_COUNTS_SQL = """SELECT split, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(article_id) AS BIGINT) AS n_ids,
+  CAST(count(DISTINCT article_id) AS BIGINT) AS n_distinct_ids FROM papers GROUP BY split"""
+
+REPEATED_IDS_SQL = """SELECT article_id, CAST(count(*) AS BIGINT) AS n_rows,
+  CAST(count(DISTINCT to_json(struct_pack(article_id, article_text, abstract_text, labels, section_names, sections, split))) AS BIGINT) AS n_distinct_rows,
+  list_sort(list_distinct(list(split))) AS splits
+FROM papers GROUP BY article_id HAVING count(*) > 1"""
+
+SPLIT_OVERLAP_SQL = """WITH per AS (
+  SELECT article_id, count(*) FILTER (WHERE split = 'train') AS n_train,
+         count(*) FILTER (WHERE split = 'val') AS n_val, count(*) FILTER (WHERE split = 'test') AS n_test
+  FROM papers GROUP BY article_id),
+pairs AS (SELECT * FROM (VALUES ('train', 'val'), ('train', 'test'), ('val', 'test')) v(split_a, split_b)),
+long AS (
+  SELECT p.split_a, p.split_b,
+         CASE p.split_a WHEN 'train' THEN n_train WHEN 'val' THEN n_val ELSE n_test END AS na,
+         CASE p.split_b WHEN 'train' THEN n_train WHEN 'val' THEN n_val ELSE n_test END AS nb
+  FROM pairs p, per)
+SELECT split_a, split_b, CAST(count(*) FILTER (WHERE na > 0 AND nb > 0) AS BIGINT) AS n_shared_ids,
+  CAST(coalesce(sum(na) FILTER (WHERE na > 0 AND nb > 0), 0) AS BIGINT) AS n_rows_left,
+  CAST(coalesce(sum(nb) FILTER (WHERE na > 0 AND nb > 0), 0) AS BIGINT) AS n_rows_right
+FROM long GROUP BY split_a, split_b"""
+
+SELECTION_FUNNEL_SQL = f"""WITH c AS (
+  SELECT {within_sql(16384)} AS w, {known_sql('section_names')} AS k FROM counted_papers)
+SELECT * FROM (VALUES ('input', (SELECT count(*) FROM c)),
+  ('within_budget', (SELECT count(*) FROM c WHERE w)),
+  ('known_heading', (SELECT count(*) FROM c WHERE k)),
+  ('eligible', (SELECT count(*) FROM c WHERE w AND k)),
+  ('selected', (SELECT least(count(*), 5000) FROM c WHERE w AND k))) v(stage, n_rows)"""
+
+TOKEN_BUDGET_BREAKDOWN_SQL = """WITH c AS (
+  SELECT CASE WHEN LEDtextT IS NULL OR PXtextT IS NULL THEN 'null_count'
+              WHEN LEDtextT > 16384 AND PXtextT > 16384 THEN 'over_both'
+              WHEN LEDtextT > 16384 THEN 'over_led_only'
+              WHEN PXtextT > 16384 THEN 'over_px_only' ELSE 'within_both' END AS category,
+         coalesce(LEDtextT = 16384, false) OR coalesce(PXtextT = 16384, false) AS at_cap
+  FROM counted_papers),
+cats AS (SELECT * FROM (VALUES ('null_count'), ('over_both'), ('over_led_only'), ('over_px_only'), ('within_both')) v(category))
+SELECT cats.category, CAST(count(c.category) AS BIGINT) AS n_rows,
+  CAST(count(c.category) FILTER (WHERE c.at_cap) AS BIGINT) AS n_at_cap
+FROM cats LEFT JOIN c USING (category) GROUP BY cats.category"""
+
+BUDGET_SWEEP_SQL = f"""WITH caps AS (SELECT * FROM (VALUES (4096), (8192), (16384), (32768)) v(cap)),
+c AS (SELECT LEDtextT, PXtextT, {known_sql('section_names')} AS k FROM counted_papers)
+SELECT CAST(cap AS INTEGER) AS cap,
+  CAST(count(*) FILTER (WHERE coalesce(LEDtextT <= cap AND PXtextT <= cap, false)) AS BIGINT) AS n_within,
+  CAST(count(*) FILTER (WHERE coalesce(LEDtextT <= cap AND PXtextT <= cap, false) AND k) AS BIGINT) AS n_eligible,
+  CAST(least(count(*) FILTER (WHERE coalesce(LEDtextT <= cap AND PXtextT <= cap, false) AND k), 5000) AS BIGINT) AS n_selected
+FROM caps, c GROUP BY cap"""
+
+CAP_FOR_K_SQL = f"""WITH m AS (
+  SELECT greatest(LEDtextT, PXtextT) AS m FROM counted_papers
+  WHERE LEDtextT IS NOT NULL AND PXtextT IS NOT NULL AND {known_sql('section_names')}),
+kth AS (SELECT m FROM (SELECT m, row_number() OVER (ORDER BY m) AS rn FROM m) WHERE rn = 5000)
+SELECT CAST((SELECT m FROM kth) AS INTEGER) AS min_cap,
+  CAST(coalesce((SELECT count(*) FROM m WHERE m <= (SELECT m FROM kth)), 0) AS BIGINT) AS n_eligible_at_cap"""
+
+LENGTH_HISTOGRAM_SQL = """SELECT counter, CAST(bucket_start AS INTEGER) AS bucket_start, CAST(count(*) AS BIGINT) AS n_rows FROM (
+  SELECT 'LED' AS counter, 1024 * floor(LEDtextT / 1024) AS bucket_start FROM counted_papers WHERE LEDtextT IS NOT NULL
+  UNION ALL
+  SELECT 'PX', 1024 * floor(PXtextT / 1024) FROM counted_papers WHERE PXtextT IS NOT NULL)
+GROUP BY counter, bucket_start"""
+
+
 def _lengths(df: DataFrame, counters, text_col="article_text", sum_col="abstract_text") -> tuple[DataFrame, dict]:
     counters = counters or tk.report_counters()
     names = pr.length_columns(list(counters))
