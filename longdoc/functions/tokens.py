@@ -20,12 +20,17 @@ byte-level BPE vocabulary of GPT-2, which its tokenizer shares, framed by
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# UDF bodies of this module travel by value, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 Counter = Callable[[Column], Column]
 
 # The special tokens of the LED / BART tokenizer, matched as single tokens in text.

@@ -142,27 +142,25 @@ def select_and_split(
     return written.select("article_id", "position", "split")
 
 
-def curate(
+def curate_rows(
     spark: SparkSession,
-    root: str,
+    rows: DataFrame,
     counters: Mapping[str, tk.Counter] | None = None,
     cap: int = so.DEFAULT_CAP,
     k: int = so.DEFAULT_K,
     seed: int = oo.DEFAULT_SEED,
     out: str | None = None,
 ) -> DataFrame:
-    """The documented workflow end to end; returns the written split outputs.
+    """Count, select, order and split paper rows; returns the written split outputs.
 
-    The heading test runs before counting (it needs no counts), so papers
-    without a known heading are never tokenized. The counted table is written
-    once and the selection reads it back.
+    Extra columns of ``rows`` (such as a line id) are carried through. The
+    heading test runs before counting (it needs no counts), so papers without
+    a known heading are never tokenized. The counted table is written once and
+    the selection reads it back.
     """
-    out = out or storage.job_path(spark, "curate_corpus")
+    out = out or storage.run_path(spark, "curate")
     counters = counters or tk.default_counters()
-    pooled = counting.combine(
-        read_papers(spark, root, ["test"]).drop("split"), read_papers(spark, root, ["val"]).drop("split")
-    ).select(*PAPER_COLUMNS)
-    blanked = pooled.withColumn("section_names", hf.blank_heading_punctuation("section_names"))
+    blanked = rows.withColumn("section_names", hf.blank_heading_punctuation("section_names"))
     known = spread_for_udf(blanked.where(hf.has_known_heading("section_names")))
     body = tf.join_sentences("article_text")
     counted_path = f"{out}/counted"
@@ -170,8 +168,26 @@ def curate(
         counted_path
     )
     counted = spark.read.parquet(counted_path)
-    labelled = split_selection(counted, cap, k, seed).select(*PAPER_COLUMNS, "position", "split")
-    return _write_split_outputs(labelled, f"{out}/splits", T.StructType(PAPER_FIELDS + [POSITION_FIELD]))
+    labelled = split_selection(counted, cap, k, seed)
+    schema = T.StructType([f for f in labelled.schema.fields if f.name != "split"])
+    return _write_split_outputs(labelled, f"{out}/splits", schema)
+
+
+def curate(
+    spark: SparkSession,
+    root: str,
+    counters: Mapping[str, tk.Counter] | None = None,
+    cap: int = so.DEFAULT_CAP,
+    k: int = so.DEFAULT_K,
+    seed: int = oo.DEFAULT_SEED,
+    out: str | None = None,
+) -> DataFrame:
+    """The documented workflow end to end over the val and test papers."""
+    out = out or storage.job_path(spark, "curate_corpus")
+    pooled = counting.combine(
+        read_papers(spark, root, ["test"]).drop("split"), read_papers(spark, root, ["val"]).drop("split")
+    ).select(*PAPER_COLUMNS)
+    return curate_rows(spark, pooled, counters, cap, k, seed, out)
 
 
 def curate_corpus(spark: SparkSession, root: str, counters: Mapping[str, tk.Counter] | None = None) -> DataFrame:
