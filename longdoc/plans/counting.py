@@ -20,7 +20,7 @@ from longdoc.functions import tokens as tk
 from longdoc.operators.partitioning import spread_for_udf
 from longdoc.schema import PAPER_COLUMNS
 from longdoc.sources import storage
-from longdoc.sources.tables import read_papers, read_split
+from longdoc.sources.tables import materialize, read_papers, read_split
 
 
 def combine(*dfs: DataFrame) -> DataFrame:
@@ -57,8 +57,7 @@ def count_tokens(
     returned from there, so later steps never recount.
     """
     out = out or storage.job_path(spark, "count_tokens", "counted")
-    counted_papers(spark, root, counters).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return materialize(counted_papers(spark, root, counters), out)
 
 
 def count_tokens_with_tokenizer(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:

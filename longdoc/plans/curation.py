@@ -24,7 +24,7 @@ from longdoc.plans import counting
 from longdoc.schema import PAPER_COLUMNS, PAPER_FIELDS, PAPER_SCHEMA, SPLITS
 from longdoc.plans.sql_parts import known_sql, position_sql, within_sql
 from longdoc.sources import jsonl, storage
-from longdoc.sources.tables import read_papers, read_table
+from longdoc.sources.tables import materialize, read_papers, read_table
 
 POSITION_FIELD = T.StructField("position", T.LongType())
 
@@ -164,10 +164,7 @@ def curate_rows(
     known = spread_for_udf(blanked.where(hf.has_known_heading("section_names")))
     body = tf.join_sentences("article_text")
     counted_path = f"{out}/counted"
-    known.withColumns({name: c(body).cast("int") for name, c in counters.items()}).write.mode("overwrite").parquet(
-        counted_path
-    )
-    counted = spark.read.parquet(counted_path)
+    counted = materialize(known.withColumns({name: c(body).cast("int") for name, c in counters.items()}), counted_path)
     labelled = split_selection(counted, cap, k, seed)
     schema = T.StructType([f for f in labelled.schema.fields if f.name != "split"])
     return _write_split_outputs(labelled, f"{out}/splits", schema)

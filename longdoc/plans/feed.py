@@ -18,7 +18,7 @@ from longdoc.operators import selection as so
 from longdoc.schema import PAPER_COLUMNS
 from longdoc.sources import feed as fs
 from longdoc.sources import storage
-from longdoc.sources.tables import read_table
+from longdoc.sources.tables import materialize, read_table
 
 LINE_META = ("line_id", "delivery_id", "file_name")
 PARSED_COLUMNS = list(LINE_META) + ["split"] + PAPER_COLUMNS
@@ -28,8 +28,7 @@ def classified_lines(spark: SparkSession, root: str, out: str | None = None) ->
     """Every delivered line with split, status and parsed fields, written once."""
     out = out or storage.job_path(spark, "feed", "classified")
     feed = read_table(spark, root, "paper_feed")
-    fs.classify(feed).drop("raw_line").write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    return materialize(fs.classify(feed).drop("raw_line"), out)
 
 
 def feed_line_status(spark: SparkSession, root: str) -> DataFrame:
@@ -43,8 +42,7 @@ def parse_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     out = out or storage.job_path(spark, "parse_feed")
     lines = classified_lines(spark, root, f"{out}/classified")
     lines.where(F.col("status") != "ok").select("line_id", "status").write.mode("overwrite").parquet(f"{out}/quarantine")
-    lines.where(F.col("status") == "ok").select(*PARSED_COLUMNS).write.mode("overwrite").parquet(f"{out}/papers")
-    return spark.read.parquet(f"{out}/papers")
+    return materialize(lines.where(F.col("status") == "ok").select(*PARSED_COLUMNS), f"{out}/papers")
 
 
 def feed_status_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -84,8 +82,7 @@ def current_feed_corpus(spark: SparkSession, root: str, out: str | None = None)
     """The current paper set: each file's newest-written delivery replaces the older ones."""
     out = out or storage.job_path(spark, "current_feed_corpus")
     lines = classified_lines(spark, root, f"{out}/classified")
-    current_corpus(lines).write.mode("overwrite").parquet(f"{out}/papers")
-    return spark.read.parquet(f"{out}/papers")
+    return materialize(current_corpus(lines), f"{out}/papers")
 
 
 def curate_from_feed(

@@ -44,3 +44,14 @@ def read_papers(spark: SparkSession, root: str, splits=None) -> DataFrame:
 def read_split(spark: SparkSession, root: str, split: str) -> DataFrame:
     """One split of the raw papers without its split column."""
     return read_papers(spark, root, [split]).drop("split")
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` (replacing it) and read it back.
+
+    Cuts the lineage at a shared, durable table: later steps and retries read
+    the files instead of recomputing (and re-tokenizing) the input.
+    """
+    schema = df.schema
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
