@@ -75,6 +75,10 @@ def tokenizer_counter(
     added = tuple(added_tokens)
 
     def count_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        import os as _os
+
+        # Spark already runs one task per core; a thread pool per task would oversubscribe.
+        _os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import AddedToken, Tokenizer
         from tokenizers.processors import TemplateProcessing
 
