@@ -65,7 +65,7 @@ def _wide_profile(df: DataFrame, key: str, names: Mapping[tuple[str, str], str])
         F.count(key).alias("n_ids"),
         F.count_distinct(key).alias("n_distinct_ids"),
     ).withColumn("_one", F.lit(1))
-    return ids.join(stats, "_one").drop("_one")
+    return ids.join(F.broadcast(stats), "_one").drop("_one")
 
 
 def profile(df: DataFrame, key: str, names: Mapping[tuple[str, str], str]) -> DataFrame:

@@ -47,7 +47,7 @@ def approx_heading_frequencies(spark: SparkSession, root: str, support: float =
     total = freq.agg(F.sum("n_occurrences").alias("_total")).withColumn("_one", F.lit(1))
     return (
         freq.withColumn("_one", F.lit(1))
-        .join(total, "_one")
+        .join(F.broadcast(total), "_one")
         .where(F.col("n_occurrences") >= F.lit(support) * F.col("_total"))
         .select("heading", F.col("n_occurrences").cast("double").alias("est_occurrences"))
     )

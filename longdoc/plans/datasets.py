@@ -29,14 +29,14 @@ FROM papers WHERE split IN ('val', 'test')"""
 
 def jsonl_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the papers as JSON lines and read them back with the paper schema."""
-    out = out or storage.job_path(spark, "jsonl_roundtrip", "papers")
+    out = out or storage.job_path(spark, "jsonl_roundtrip", storage.scope_of(root), "papers")
     jsonl.write_jsonl(read_papers(spark, root), out)
     return jsonl.read_jsonl(spark, out, PAPER_WITH_SPLIT_SCHEMA)
 
 
 def split_folders_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write one JSON-lines folder per split and read the root back with the split column."""
-    out = out or storage.job_path(spark, "split_folders_roundtrip", "splits")
+    out = out or storage.job_path(spark, "split_folders_roundtrip", storage.scope_of(root), "splits")
     papers = read_papers(spark, root)
     jsonl.write_splits(papers, out)
     return jsonl.read_splits(spark, out, SPLITS, PAPER_SCHEMA)
@@ -49,7 +49,7 @@ def single_file_export(
 
     Positions are computed within each split, so each file starts at 1.
     """
-    out = out or storage.job_path(spark, "single_file_export", "files")
+    out = out or storage.job_path(spark, "single_file_export", storage.scope_of(root), "files")
     papers = read_papers(spark, root)
     parts = []
     for split in SPLITS:

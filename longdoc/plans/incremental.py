@@ -102,7 +102,7 @@ def incremental_count_tokens(
     table_root: str | None = None,
 ) -> DataFrame:
     """The counted val and test table, counting only bodies not counted before."""
-    table_root = table_root or storage.job_path(spark, "incremental_count_tokens")
+    table_root = table_root or storage.job_path(spark, "incremental_count_tokens", storage.scope_of(root))
     counters = counters or tk.default_counters()
     rows = combine(read_split(spark, root, "test"), read_split(spark, root, "val")).select(*PAPER_COLUMNS)
     return update_counted_table(spark, rows, table_root, counters)

@@ -36,6 +36,13 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), _OUTPUT_SUBDIR, *parts])
 
 
+def scope_of(source: str) -> str:
+    """A short stable name for an input folder, so outputs of different inputs never mix."""
+    import hashlib
+
+    return "in-" + hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def run_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path for one run of a job."""
     return job_path(spark, *parts, uuid.uuid4().hex)

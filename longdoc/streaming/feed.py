@@ -77,7 +77,7 @@ def parse_batches(out: str) -> Callable[[DataFrame, int], None]:
 
 def stream_parse_feed(spark: SparkSession, root: str, out: str | None = None, stream: DataFrame | None = None) -> DataFrame:
     """Parse the feed as it arrives: valid records to a paper table, others to a quarantine."""
-    out = out or storage.job_path(spark, "stream_parse_feed")
+    out = out or storage.job_path(spark, "stream_parse_feed", storage.scope_of(root))
     run_batches(stream if stream is not None else _registered_stream(spark, root), out, parse_batches(out))
     return spark.read.schema(_parsed_schema()).parquet(f"{out}/papers").select(*PARSED_COLUMNS)
 
@@ -119,7 +119,7 @@ def stream_feed_status_counts(
     spark: SparkSession, root: str, out: str | None = None, stream: DataFrame | None = None
 ) -> DataFrame:
     """Running lines and distinct deliveries per (split, status) of the streamed feed."""
-    out = out or storage.job_path(spark, "stream_feed_status_counts")
+    out = out or storage.job_path(spark, "stream_feed_status_counts", storage.scope_of(root))
     run_batches(stream if stream is not None else _registered_stream(spark, root), out, status_batches(out))
     counts = state.read_current(spark, f"{out}/counts", STATUS_SCHEMA)
     return counts.groupBy("split", "status").agg(
@@ -150,7 +150,7 @@ def stream_count_tokens(
     stream: DataFrame | None = None,
 ) -> DataFrame:
     """LED and PEGASUS-X body counts of valid val and test lines as they arrive."""
-    out = out or storage.job_path(spark, "stream_count_tokens")
+    out = out or storage.job_path(spark, "stream_count_tokens", storage.scope_of(root))
     counters = counters or tk.default_counters()
     run_batches(stream if stream is not None else _registered_stream(spark, root), out, count_batches(out, counters))
     schema = T.StructType(
@@ -221,7 +221,7 @@ def profile_from_histogram(hist: DataFrame, ids: DataFrame) -> DataFrame:
         F.max("length").alias("max"),
     )
     id_stats = ids.agg(F.sum("n").alias("n_ids"), F.count(F.lit(1)).alias("n_distinct_ids")).withColumn("_one", F.lit(1))
-    return stats.withColumn("_one", F.lit(1)).join(id_stats, "_one").select(
+    return stats.withColumn("_one", F.lit(1)).join(F.broadcast(id_stats), "_one").select(
         "tokenizer",
         "field",
         F.coalesce("n_ids", F.lit(0)).cast("bigint").alias("n_ids"),
@@ -241,7 +241,7 @@ def stream_length_profile(
     stream: DataFrame | None = None,
 ) -> DataFrame:
     """Running token-length profile of valid delivered records."""
-    out = out or storage.job_path(spark, "stream_length_profile")
+    out = out or storage.job_path(spark, "stream_length_profile", storage.scope_of(root))
     counters = counters or tk.report_counters()
     run_batches(stream if stream is not None else _registered_stream(spark, root), out, profile_batches(out, counters))
     hist = state.read_current(spark, f"{out}/histogram", HIST_SCHEMA)
@@ -304,7 +304,7 @@ def stream_current_corpus(
     spark: SparkSession, root: str, out: str | None = None, stream: DataFrame | None = None
 ) -> DataFrame:
     """The current paper set, upserted file by file as deliveries stream in."""
-    out = out or storage.job_path(spark, "stream_current_corpus")
+    out = out or storage.job_path(spark, "stream_current_corpus", storage.scope_of(root))
     run_batches(stream if stream is not None else _registered_stream(spark, root), out, corpus_batches(out))
     return state.read_current(spark, f"{out}/corpus", _parsed_schema())
 
@@ -363,7 +363,7 @@ def stream_curate_feed(
     stream: DataFrame | None = None,
 ) -> DataFrame:
     """The curated train, val and test selection, kept up to date as deliveries stream in."""
-    out = out or storage.job_path(spark, "stream_curate_feed")
+    out = out or storage.job_path(spark, "stream_curate_feed", storage.scope_of(root))
     counters = counters or tk.default_counters()
     run_batches(
         stream if stream is not None else _registered_stream(spark, root), out, curate_batches(out, counters, cap, k, seed)
