@@ -16,10 +16,15 @@ COUNT_COLUMNS = ("LEDtextT", "PXtextT")
 
 
 def within_budget(cols: Sequence[str] = COUNT_COLUMNS, cap: int = DEFAULT_CAP) -> Column:
-    """Both counts at most ``cap`` (inclusive); a null count fails."""
-    cond = F.lit(True)
+    """Both counts at most ``cap`` (inclusive); a null count fails.
+
+    A null comparison is null, which ``where`` and ``count_if`` treat as false;
+    keeping the plain comparison lets the filter reach the Parquet scan.
+    """
+    cond = None
     for c in cols:
-        cond = cond & F.coalesce(F.col(c) <= F.lit(cap), F.lit(False))
+        term = F.col(c) <= F.lit(cap)
+        cond = term if cond is None else cond & term
     return cond
 
 
