@@ -79,7 +79,7 @@ def update_counted_table(
         .join(cache, ["sha", "bytes"], "left")
         .select(*PAPER_COLUMNS, *names)
     )
-    version = f"v={uuid.uuid4().hex}"
+    version = storage.new_version()
     table.write.mode("overwrite").parquet(f"{table_root}/{version}")
     storage.commit_pointer(spark, table_root, version)
     return read_counted_table(spark, table_root, names)

@@ -110,17 +110,26 @@ def delete_own(spark: SparkSession, path: str) -> None:
 def commit_pointer(spark: SparkSession, table_root: str, version: str) -> None:
     """Point a versioned table at a finished version.
 
-    The pointer is written to a side file and renamed over the old one, so a
-    reader sees either the old or the new version, never a half-written one.
+    Each commit adds a pointer file ``_POINTER.<version>``: written under a
+    staging name, then renamed, so a reader sees a pointer only once it is
+    complete. Nothing is overwritten or deleted; the greatest pointer wins, so
+    version names must sort in commit order.
     """
-    staging = f"{table_root}/_CURRENT.{uuid.uuid4().hex}"
+    if exists(spark, f"{table_root}/_POINTER.{version}"):
+        return
+    staging = f"{table_root}/_staging_pointer.{uuid.uuid4().hex}"
     write_text_file(spark, staging, version)
-    fs, p = _fs(spark, f"{table_root}/_CURRENT")
-    if fs.exists(p):
-        fs.delete(p, False)
-    rename(spark, staging, f"{table_root}/_CURRENT")
+    rename(spark, staging, f"{table_root}/_POINTER.{version}")
 
 
 def current_version(spark: SparkSession, table_root: str) -> str | None:
-    text = read_text_file(spark, f"{table_root}/_CURRENT")
-    return text.strip() if text else None
+    """The newest committed version of a versioned table, or None."""
+    pointers = sorted(n for n in list_names(spark, table_root) if n.startswith("_POINTER.") and not n.endswith(".crc"))
+    return pointers[-1][len("_POINTER.") :] if pointers else None
+
+
+def new_version() -> str:
+    """A version name that sorts after every earlier one."""
+    import time
+
+    return f"v={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
