@@ -138,7 +138,8 @@ def write_report(lines: DataFrame, folder: str, file_name: str) -> str:
 
     spark = lines.sparkSession
     staging = f"{folder.rstrip('/')}/_staging_{file_name}"
-    lines.orderBy("line_no").select("line").coalesce(1).write.mode("overwrite").text(staging)
+    # One partition sorted locally: a global orderBy would sample, recomputing the lengths.
+    lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(staging)
     part = [n for n in storage.list_names(spark, staging) if n.startswith("part-")][0]
     target = f"{folder.rstrip('/')}/{file_name}"
     if storage.exists(spark, target):
