@@ -23,6 +23,93 @@ from longdoc.sources.tables import materialize, read_table
 LINE_META = ("line_id", "delivery_id", "file_name")
 PARSED_COLUMNS = list(LINE_META) + ["split"] + PAPER_COLUMNS
 
+# Reference SQL (DuckDB) for the feed jobs: line status from DuckDB's own JSON
+# functions, evaluated only on lines that are valid JSON.
+def _strings_ok_sql(path: str) -> str:
+    return (f"(coalesce(json_type(s, '{path}') = 'NULL', true) OR (json_type(s, '{path}') = 'ARRAY' AND "
+            f"len(list_filter(list_transform(json_extract(s, '{path}[*]'), lambda e: json_type(e)), "
+            f"lambda x: x NOT IN ('VARCHAR', 'NULL'))) = 0))")
+
+_TYPES_OK_SQL = " AND ".join([_strings_ok_sql("$.article_text"), _strings_ok_sql("$.abstract_text"), _strings_ok_sql("$.section_names")]) + """
+  AND (coalesce(json_type(s, '$.sections') = 'NULL', true)
+       OR (json_type(s, '$.sections') = 'ARRAY'
+           AND len(list_filter(json_extract(s, '$.sections[*]'),
+                 lambda g: NOT (json_type(g) = 'NULL' OR (json_type(g) = 'ARRAY'
+                   AND len(list_filter(list_transform(json_extract(g, '$[*]'), lambda e: json_type(e)),
+                                       lambda x: x NOT IN ('VARCHAR', 'NULL'))) = 0)))) = 0))
+  AND coalesce(json_type(s, '$.labels') IN ('VARCHAR', 'NULL'), true)"""
+
+_STATUS_CTE = f"""
+t AS (
+  SELECT line_id, delivery_id, file_name, split_part(file_name, '/', 1) AS split,
+         trim(CASE WHEN starts_with(raw_line, chr(65279)) THEN substr(raw_line, 2) ELSE raw_line END,
+              ' ' || chr(9) || chr(13) || chr(10)) AS s
+  FROM paper_feed),
+v AS (SELECT *, CASE WHEN s = '' THEN NULL ELSE json_valid(s) END AS ok_json FROM t),
+j AS (SELECT line_id, s FROM v WHERE ok_json),
+k0 AS (
+  SELECT line_id, json_type(s) AS jt, json_type(s, '$.article_id') AS id_type,
+         json_extract_string(s, '$.article_id') AS id_text
+  FROM j),
+k1 AS (
+  SELECT j.line_id, ({_TYPES_OK_SQL}) AS types_ok
+  FROM j JOIN k0 USING (line_id) WHERE k0.jt = 'OBJECT'),
+k AS (SELECT v.*, k0.jt, k0.id_type, k0.id_text, k1.types_ok FROM v LEFT JOIN k0 USING (line_id) LEFT JOIN k1 USING (line_id)),
+status AS (SELECT line_id, delivery_id, file_name, split, s,
+    CASE
+      WHEN s = '' THEN 'empty'
+      WHEN NOT ok_json THEN 'malformed'
+      WHEN jt <> 'OBJECT' THEN 'not_object'
+      WHEN id_type IS DISTINCT FROM 'VARCHAR' OR id_text = '' THEN 'bad_id'
+      WHEN NOT types_ok THEN 'bad_type'
+      ELSE 'ok' END AS status
+FROM k)"""
+
+FEED_LINE_STATUS_SQL = f"""WITH {_STATUS_CTE}
+SELECT line_id, delivery_id, file_name, split, status FROM status"""
+
+FEED_STATUS_COUNTS_SQL = f"""WITH {_STATUS_CTE}
+SELECT split, status, CAST(count(*) AS BIGINT) AS n_lines, CAST(count(DISTINCT delivery_id) AS BIGINT) AS n_deliveries
+FROM status GROUP BY split, status"""
+
+_PAPER_JSON_TYPE = (
+    '{"article_id": "VARCHAR", "article_text": ["VARCHAR"], "abstract_text": ["VARCHAR"], '
+    '"labels": "VARCHAR", "section_names": ["VARCHAR"], "sections": [["VARCHAR"]]}'
+)
+
+_PARSED_CTE = f"""{_STATUS_CTE},
+parsed AS (
+  SELECT line_id, delivery_id, file_name, split, json_transform(s, '{_PAPER_JSON_TYPE}') AS p
+  FROM status WHERE status = 'ok')"""
+
+_PARSED_SELECT = """SELECT line_id, delivery_id, file_name, split, p.article_id, p.article_text, p.abstract_text,
+  p.labels, p.section_names, p.sections"""
+
+PARSE_FEED_SQL = f"""WITH {_PARSED_CTE}
+{_PARSED_SELECT} FROM parsed"""
+
+_CURRENT_CTE = """cur AS (
+  SELECT file_name, arg_max(delivery_id, (created_at, delivery_id)) AS delivery_id
+  FROM (SELECT DISTINCT file_name, delivery_id, created_at FROM paper_feed) GROUP BY file_name)"""
+
+CURRENT_FEED_CORPUS_SQL = f"""WITH {_PARSED_CTE}, {_CURRENT_CTE}
+{_PARSED_SELECT} FROM parsed WHERE delivery_id IN (SELECT delivery_id FROM cur)"""
+
+DELIVERY_VERSIONS_SQL = f"""WITH {_STATUS_CTE}, {_CURRENT_CTE},
+d AS (
+  SELECT f.delivery_id, any_value(f.file_name) AS file_name, max(f.created_at) AS created_at,
+         min(f.received_at) AS first_received_at, max(f.received_at) AS last_received_at,
+         CAST(count(*) AS BIGINT) AS n_lines, CAST(count(*) FILTER (WHERE st.status = 'ok') AS BIGINT) AS n_valid
+  FROM paper_feed f JOIN status st USING (line_id) GROUP BY f.delivery_id)
+SELECT d.delivery_id, d.file_name, timezone('UTC', d.created_at) AS created_at,
+  timezone('UTC', d.first_received_at) AS first_received_at, timezone('UTC', d.last_received_at) AS last_received_at,
+  d.n_lines, d.n_valid,
+  d.delivery_id IN (SELECT delivery_id FROM cur) AS is_current,
+  EXISTS (SELECT 1 FROM d o WHERE o.file_name = d.file_name
+          AND (o.created_at > d.created_at OR (o.created_at = d.created_at AND o.delivery_id > d.delivery_id))
+          AND o.first_received_at < d.first_received_at) AS arrived_late
+FROM d"""
+
 
 def classified_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every delivered line with split, status and parsed fields, written once."""

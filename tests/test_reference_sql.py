@@ -2,7 +2,7 @@
 
 import pytest
 
-from longdoc.plans import curation, datasets, headings, ordering, reports
+from longdoc.plans import curation, datasets, feed, headings, ordering, reports
 from tests.compare import assert_same
 
 CASES = [
@@ -38,10 +38,15 @@ CASES = [
     (reports.budget_sweep, reports.BUDGET_SWEEP_SQL),
     (reports.cap_for_k, reports.CAP_FOR_K_SQL),
     (reports.length_histogram, reports.LENGTH_HISTOGRAM_SQL),
+    (feed.feed_line_status, feed.FEED_LINE_STATUS_SQL),
+    (feed.feed_status_counts, feed.FEED_STATUS_COUNTS_SQL),
+    (feed.parse_feed, feed.PARSE_FEED_SQL),
+    (feed.current_feed_corpus, feed.CURRENT_FEED_CORPUS_SQL),
+    (feed.delivery_versions, feed.DELIVERY_VERSIONS_SQL),
 ]
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, data_dir, scale, job, sql):
     folder = f"{data_dir}/{scale}"
