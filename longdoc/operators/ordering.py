@@ -32,30 +32,38 @@ def id_positions(
     key: str = "article_id",
     seed: int | str = DEFAULT_SEED,
     bucket_digits: int = BUCKET_DIGITS,
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
-    """One row per id: ``key``, ``position`` and ``n_total`` (all rows)."""
+    """One row per id (per ``within`` group): ``key``, ``position`` and ``n_total``.
+
+    With ``within`` columns (such as the split), positions restart at 1 in
+    each group and ``n_total`` counts the group's rows.
+    """
+    groups = list(within)
     checked = F.when(F.col(key).isNull(), F.raise_error(F.lit(f"null {key} cannot be ordered"))).otherwise(
         F.col(key)
     )
     ids = (
-        df.select(checked.alias(key))
-        .groupBy(key)
+        df.select(*groups, checked.alias(key))
+        .groupBy(*groups, key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_h", seed_hash(key, seed))
         .withColumn("_b", F.conv(F.substring("_h", 1, bucket_digits), 16, 10).cast("int"))
     )
-    # At most 16^bucket_digits rows: one window task and a broadcast of checked size.
-    buckets = ids.groupBy("_b").agg(F.sum("_n").alias("_bn"))
-    running = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    # At most 16^bucket_digits rows per group: small windows and a broadcast of checked size.
+    buckets = ids.groupBy(*groups, "_b").agg(F.sum("_n").alias("_bn"))
+    running = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = buckets.select(
+        *groups,
         "_b",
         F.coalesce(F.sum("_bn").over(running), F.lit(0)).alias("_off"),
-        F.sum("_bn").over(Window.partitionBy()).alias("n_total"),
+        F.sum("_bn").over(Window.partitionBy(*groups)).alias("n_total"),
     )
-    within = Window.partitionBy("_b").orderBy("_h", key).rowsBetween(Window.unboundedPreceding, -1)
-    return ids.join(F.broadcast(offsets), "_b").select(
+    in_bucket = Window.partitionBy(*groups, "_b").orderBy("_h", key).rowsBetween(Window.unboundedPreceding, -1)
+    return ids.join(F.broadcast(offsets), [*groups, "_b"]).select(
+        *groups,
         key,
-        (F.col("_off") + F.coalesce(F.sum("_n").over(within), F.lit(0)) + 1).cast("bigint").alias("position"),
+        (F.col("_off") + F.coalesce(F.sum("_n").over(in_bucket), F.lit(0)) + 1).cast("bigint").alias("position"),
         F.col("n_total").cast("bigint").alias("n_total"),
     )
 
@@ -66,9 +74,10 @@ def seeded_shuffle(
     seed: int | str = DEFAULT_SEED,
     keep_total: bool = False,
     bucket_digits: int = BUCKET_DIGITS,
+    within: tuple[str, ...] = (),
 ) -> DataFrame:
     """Add ``position``: the row's place in the seeded order, copies sharing one."""
-    out = df.join(id_positions(df, key, seed, bucket_digits), key)
+    out = df.join(id_positions(df, key, seed, bucket_digits, within), [*within, key])
     return out if keep_total else out.drop("n_total")
 
 

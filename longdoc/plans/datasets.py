@@ -50,14 +50,7 @@ def single_file_export(
     Positions are computed within each split, so each file starts at 1.
     """
     out = out or storage.job_path(spark, "single_file_export", storage.scope_of(root), "files")
-    papers = read_papers(spark, root)
-    parts = []
-    for split in SPLITS:
-        part = papers.where(F.col("split") == split)
-        parts.append(oo.seeded_shuffle(part, seed=seed))
-    ordered = parts[0]
-    for p in parts[1:]:
-        ordered = ordered.unionByName(p)
+    ordered = oo.seeded_shuffle(read_papers(spark, root), seed=seed, within=("split",))
     jsonl.export_single_files(ordered.select(*PAPER_COLUMNS, "position", "split"), out, ["position", "article_id"])
     lines = jsonl.read_lines_numbered(spark, out)
     return lines.select(
