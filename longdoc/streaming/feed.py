@@ -2,8 +2,11 @@
 
 Each job reads the feed folder as a file stream (one file per micro-batch by
 default), keeps its progress in a checkpoint under its output folder and
-writes through ``foreachBatch`` into per-batch folders or versioned tables
-(see ``longdoc.streaming.state``). A stopped job started again resumes at the
+writes through ``foreachBatch``: growing state (lines, counts, ids) goes to
+append-only logs under per-batch folders and is merged when read, small state
+(one row per delivery, the length histogram) to versioned tables (see
+``longdoc.streaming.state``). Each micro-batch writes in proportion to its own
+size; the current corpus is compacted every few batches to keep reads bounded. A stopped job started again resumes at the
 first unfinished micro-batch; a replayed batch overwrites its own output, so
 no line is lost or written twice. The registered jobs run with an
 ``availableNow`` trigger and return the table they maintain.
@@ -192,14 +195,14 @@ def profile_batches(out: str, counters: Mapping[str, tk.Counter]) -> Callable[[D
         )
         hist = stacked.groupBy("tokenizer", "field", "length").agg(F.count(F.lit(1)).alias("n"))
         ids = lengths.where(F.col("article_id").isNotNull()).groupBy("article_id").agg(F.count(F.lit(1)).alias("n"))
-        for table, partial, keys, schema in (
-            (f"{out}/histogram", hist, ["tokenizer", "field", "length"], HIST_SCHEMA),
-            (f"{out}/ids", ids, ["article_id"], IDS_SCHEMA),
-        ):
-            merged = (
-                state.previous(spark, table, batch_id, schema).unionByName(partial).groupBy(*keys).agg(F.sum("n").alias("n"))
-            )
-            state.commit(spark, merged, table, batch_id)
+        merged = (
+            state.previous(spark, f"{out}/histogram", batch_id, HIST_SCHEMA)
+            .unionByName(hist)
+            .groupBy("tokenizer", "field", "length")
+            .agg(F.sum("n").alias("n"))
+        )
+        state.commit(spark, merged, f"{out}/histogram", batch_id)
+        state.append_batch(ids, f"{out}/ids", batch_id)
         lengths.unpersist()
 
     return handle
@@ -245,7 +248,7 @@ def stream_length_profile(
     counters = counters or tk.report_counters()
     run_batches(stream if stream is not None else _registered_stream(spark, root), out, profile_batches(out, counters))
     hist = state.read_current(spark, f"{out}/histogram", HIST_SCHEMA)
-    ids = state.read_current(spark, f"{out}/ids", IDS_SCHEMA)
+    ids = state.read_log(spark, f"{out}/ids", IDS_SCHEMA).groupBy("article_id").agg(F.sum("n").alias("n"))
     return profile_from_histogram(hist, ids)
 
 
@@ -274,39 +277,70 @@ def _parsed_schema() -> T.StructType:
     )
 
 
-def update_corpus(batch: DataFrame, batch_id: int, out: str) -> DataFrame:
-    """Merge one micro-batch into the delivery and current-line tables; returns the new lines."""
+# Compact the current-corpus log every this many micro-batches.
+COMPACT_EVERY = 16
+
+
+def current_corpus_view(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+    """Valid lines of each file's current delivery, as of micro-batch ``upto``.
+
+    The paper table is merged on read: the newest compacted version plus the
+    line log written since, semi-joined to the current deliveries. Lines of a
+    superseded delivery can never become current again, so compaction drops
+    them for good.
+    """
+    delivery_version = state.latest_version_upto(spark, f"{out}/deliveries", upto)
+    if delivery_version is None:
+        return spark.createDataFrame([], _parsed_schema())
+    deliveries = spark.read.schema(DELIVERY_SCHEMA).parquet(state.version_path(f"{out}/deliveries", delivery_version))
+    base_version = state.latest_version_upto(spark, f"{out}/corpus", upto)
+    after = -1 if base_version is None else base_version
+    lines = state.read_log(spark, f"{out}/lines", _parsed_schema(), after=after, upto=upto)
+    if base_version is not None:
+        base = spark.read.schema(_parsed_schema()).parquet(state.version_path(f"{out}/corpus", base_version))
+        lines = base.unionByName(lines)
+    current = fo.current_deliveries(deliveries).select("delivery_id")
+    return lines.join(current, "delivery_id", "left_semi").select(*PARSED_COLUMNS)
+
+
+def update_corpus(batch: DataFrame, batch_id: int, out: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
+    """Fold one micro-batch into the delivery table and the line log; returns the current lines.
+
+    The delivery table (one row per delivery) is merged into a new version;
+    valid lines are appended to the log under the batch's own folder. Every
+    ``compact_every`` batches the current lines are rewritten as a compacted
+    version, so reads stay bounded.
+    """
     spark = batch.sparkSession
     classified = fs.classify(batch).persist()
     seen = classified.select("delivery_id", "file_name", "created_at").distinct()
-    deliveries = (
-        state.previous(spark, f"{out}/deliveries", batch_id, DELIVERY_SCHEMA).unionByName(seen).distinct()
-    )
+    deliveries = state.previous(spark, f"{out}/deliveries", batch_id, DELIVERY_SCHEMA).unionByName(seen).distinct()
     state.commit(spark, deliveries, f"{out}/deliveries", batch_id)
-    deliveries = spark.read.schema(DELIVERY_SCHEMA).parquet(state.version_path(f"{out}/deliveries", batch_id))
-    current = fo.current_deliveries(deliveries).select("delivery_id")
-    lines = state.previous(spark, f"{out}/corpus", batch_id, _parsed_schema()).unionByName(
-        classified.where(F.col("status") == "ok").select(*PARSED_COLUMNS)
-    )
-    state.commit(spark, lines.join(current, "delivery_id", "left_semi").select(*PARSED_COLUMNS), f"{out}/corpus", batch_id)
+    state.append_batch(classified.where(F.col("status") == "ok").select(*PARSED_COLUMNS), f"{out}/lines", batch_id)
     classified.unpersist()
-    return spark.read.schema(_parsed_schema()).parquet(state.version_path(f"{out}/corpus", batch_id))
+    if (batch_id + 1) % compact_every == 0:
+        state.commit(spark, current_corpus_view(spark, out, batch_id), f"{out}/corpus", batch_id)
+    return current_corpus_view(spark, out, batch_id)
 
 
-def corpus_batches(out: str) -> Callable[[DataFrame, int], None]:
+def corpus_batches(out: str, compact_every: int = COMPACT_EVERY) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        update_corpus(batch, batch_id, out)
+        update_corpus(batch, batch_id, out, compact_every)
 
     return handle
 
 
 def stream_current_corpus(
-    spark: SparkSession, root: str, out: str | None = None, stream: DataFrame | None = None
+    spark: SparkSession,
+    root: str,
+    out: str | None = None,
+    stream: DataFrame | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """The current paper set, upserted file by file as deliveries stream in."""
     out = out or storage.job_path(spark, "stream_current_corpus", storage.scope_of(root))
-    run_batches(stream if stream is not None else _registered_stream(spark, root), out, corpus_batches(out))
-    return state.read_current(spark, f"{out}/corpus", _parsed_schema())
+    run_batches(stream if stream is not None else _registered_stream(spark, root), out, corpus_batches(out, compact_every))
+    return current_corpus_view(spark, out)
 
 
 COUNT_SCHEMA = T.StructType(
@@ -319,24 +353,23 @@ COUNT_SCHEMA = T.StructType(
 
 
 def curate_batches(
-    out: str, counters: Mapping[str, tk.Counter], cap: int, k: int, seed: int
+    out: str, counters: Mapping[str, tk.Counter], cap: int, k: int, seed: int, compact_every: int = COMPACT_EVERY
 ) -> Callable[[DataFrame, int], None]:
     from longdoc.functions import headings as hf
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        corpus = update_corpus(batch, batch_id, out)
+        corpus = update_corpus(batch, batch_id, out, compact_every)
         rows = corpus.where(F.col("split").isin("val", "test")).withColumn(
             "section_names", hf.blank_heading_punctuation("section_names")
         )
         known = rows.where(hf.has_known_heading("section_names"))
-        before = state.previous(spark, f"{out}/counts", batch_id, COUNT_SCHEMA)
+        before = state.read_log(spark, f"{out}/counts", COUNT_SCHEMA, upto=batch_id - 1)
         todo = known.join(before.select("line_id"), "line_id", "left_anti")
         body = tf.join_sentences("article_text")
         fresh = todo.select("line_id", *[c(body).cast("int").alias(n) for n, c in counters.items()])
-        kept_counts = before.unionByName(fresh).join(known.select("line_id"), "line_id", "left_semi")
-        state.commit(spark, kept_counts, f"{out}/counts", batch_id)
-        counts = spark.read.schema(COUNT_SCHEMA).parquet(state.version_path(f"{out}/counts", batch_id))
+        state.append_batch(fresh, f"{out}/counts", batch_id)
+        counts = state.read_log(spark, f"{out}/counts", COUNT_SCHEMA, upto=batch_id)
         counted = known.join(counts, "line_id")
         chosen = so.drop_helpers(_select(counted, cap, k))
         labelled = oo.assign_splits(chosen, seed=seed).select("line_id", *PAPER_COLUMNS, "position", "split")
@@ -361,12 +394,13 @@ def stream_curate_feed(
     seed: int = oo.DEFAULT_SEED,
     out: str | None = None,
     stream: DataFrame | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """The curated train, val and test selection, kept up to date as deliveries stream in."""
     out = out or storage.job_path(spark, "stream_curate_feed", storage.scope_of(root))
     counters = counters or tk.default_counters()
     run_batches(
-        stream if stream is not None else _registered_stream(spark, root), out, curate_batches(out, counters, cap, k, seed)
+        stream if stream is not None else _registered_stream(spark, root), out, curate_batches(out, counters, cap, k, seed, compact_every)
     )
     version = storage.current_version(spark, f"{out}/curated")
     schema = T.StructType(

@@ -42,3 +42,51 @@ def read_current(spark: SparkSession, table_root: str, schema: T.StructType) ->
     if version is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{table_root.rstrip('/')}/{version}")
+
+
+def batch_path(table_root: str, batch_id: int) -> str:
+    return f"{table_root.rstrip('/')}/batch={batch_id:012d}"
+
+
+def append_batch(df: DataFrame, table_root: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to an append-only log table.
+
+    The folder is named after the batch, so a replayed batch replaces exactly
+    its own rows: nothing is lost or written twice, and the write costs the
+    batch, not the table.
+    """
+    df.write.mode("overwrite").parquet(batch_path(table_root, batch_id))
+
+
+def _committed_batches(spark: SparkSession, table_root: str, after: int, upto: int | None) -> list[str]:
+    out = []
+    for name in sorted(storage.list_names(spark, table_root)):
+        if not name.startswith("batch="):
+            continue
+        bid = int(name[len("batch=") :])
+        if bid > after and (upto is None or bid <= upto):
+            path = f"{table_root.rstrip('/')}/{name}"
+            if storage.exists(spark, f"{path}/_SUCCESS"):
+                out.append(path)
+    return out
+
+
+def read_log(
+    spark: SparkSession, table_root: str, schema: T.StructType, after: int = -1, upto: int | None = None
+) -> DataFrame:
+    """Rows of the committed batches ``after < batch <= upto`` of a log table."""
+    paths = _committed_batches(spark, table_root, after, upto)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def latest_version_upto(spark: SparkSession, table_root: str, upto: int | None) -> int | None:
+    """The newest committed numeric version at or before ``upto``."""
+    best = None
+    for name in storage.list_names(spark, table_root):
+        if name.startswith("_POINTER.v="):
+            v = int(name[len("_POINTER.v=") :])
+            if (upto is None or v <= upto) and (best is None or v > best):
+                best = v
+    return best

@@ -71,3 +71,27 @@ def test_stream_curate_feed_ends_equal_to_batch(spark, data_dir, staged_feed):
     tmp_path, paths = staged_feed
     got = run_in_two_parts(spark, tmp_path, paths, streaming.stream_curate_feed)
     assert rows(got) == rows(feed.curate_from_feed(spark, f"{data_dir}/sf0.1"))
+
+
+def test_compacted_corpus_equals_batch(spark, data_dir, staged_feed):
+    tmp_path, paths = staged_feed
+    got = run_in_two_parts(spark, tmp_path, paths, streaming.stream_current_corpus, compact_every=2)
+    assert any(n.startswith("v=") for n in os.listdir(tmp_path / "out" / "corpus"))
+    want = feed.current_feed_corpus(spark, f"{data_dir}/sf0.1")
+    assert rows(got.select("line_id", "article_id", "section_names")) == rows(
+        want.select("line_id", "article_id", "section_names")
+    )
+
+
+def test_stream_length_profile_equals_batch_profile(spark, data_dir, staged_feed):
+    from longdoc.functions import tokens as tk
+    from longdoc.operators import profile as pr
+
+    tmp_path, paths = staged_feed
+    # Cheap stand-in counters keep the check fast; the streaming path is the same.
+    counters = {"LED": tk.regex_counter("[^ ]+", 2), "Pegasus-X": tk.regex_counter("[^ ]{1,6}", 1)}
+    got = run_in_two_parts(spark, tmp_path, paths, streaming.stream_length_profile, counters=counters)
+    valid = feed.parse_feed(spark, f"{data_dir}/sf0.1")
+    lengths = pr.with_lengths(valid, "article_text", "abstract_text", counters)
+    want = pr.profile(lengths, "article_id", pr.length_columns(list(counters)))
+    assert rows(got) == rows(want)
