@@ -43,6 +43,37 @@ PIECE_BPE_FILE = "piece_bpe_32k.model"
 
 # Texts handed to one encode call; bounds the tokenizer's memory on long papers.
 ENCODE_CHUNK = 32
+# Characters of recently counted texts remembered per task, so copies of a
+# body (a hot paper may fill a third of the rows) are encoded once per task.
+MEMO_CHARS = 64_000_000
+
+
+def _memo_counts(batches, encode_many):
+    """Count a stream of text batches, encoding each distinct text once per task.
+
+    ``encode_many(texts)`` returns one count per text. Remembered texts are
+    evicted oldest first once their total length passes ``MEMO_CHARS``.
+    """
+    from collections import OrderedDict
+
+    memo: OrderedDict = OrderedDict()
+    held = 0
+    for texts in batches:
+        values = texts.fillna("").tolist()
+        todo = [t for t in dict.fromkeys(values) if t not in memo]
+        for start in range(0, len(todo), ENCODE_CHUNK):
+            chunk = todo[start : start + ENCODE_CHUNK]
+            for text, n in zip(chunk, encode_many(chunk)):
+                memo[text] = n
+                held += len(text)
+        counts = []
+        for v in values:
+            memo.move_to_end(v)
+            counts.append(memo[v])
+        while held > MEMO_CHARS and len(memo) > 1:
+            old, _ = memo.popitem(last=False)
+            held -= len(old)
+        yield pd.Series(counts, dtype="int32")
 
 
 def _broadcast_file(path: str):
@@ -100,15 +131,7 @@ def tokenizer_counter(
                 pairs.append((piece, tid))
             tok.post_processor = TemplateProcessing(single=template, special_tokens=pairs)
 
-        for texts in batches:
-            values = texts.fillna("").tolist()
-            unique = list(dict.fromkeys(values))
-            counts = {}
-            for start in range(0, len(unique), ENCODE_CHUNK):
-                chunk = unique[start : start + ENCODE_CHUNK]
-                for text, enc in zip(chunk, tok.encode_batch(chunk, add_special_tokens=True)):
-                    counts[text] = len(enc.ids)
-            yield pd.Series([counts[v] for v in values], dtype="int32")
+        yield from _memo_counts(batches, lambda texts: [len(e.ids) for e in tok.encode_batch(texts, add_special_tokens=True)])
 
     udf = F.pandas_udf(count_batches, "int").asNondeterministic()
 
@@ -127,15 +150,7 @@ def sentencepiece_counter(path: str, *, add_eos: bool = True, name: str = "token
         import sentencepiece
 
         sp = sentencepiece.SentencePieceProcessor(model_proto=payload.value)
-        for texts in batches:
-            values = texts.fillna("").tolist()
-            unique = list(dict.fromkeys(values))
-            counts = {}
-            for start in range(0, len(unique), ENCODE_CHUNK):
-                chunk = unique[start : start + ENCODE_CHUNK]
-                for text, ids in zip(chunk, sp.encode(chunk, num_threads=1)):
-                    counts[text] = len(ids) + extra
-            yield pd.Series([counts[v] for v in values], dtype="int32")
+        yield from _memo_counts(batches, lambda texts: [len(ids) + extra for ids in sp.encode(texts, num_threads=1)])
 
     udf = F.pandas_udf(count_batches, "int").asNondeterministic()
 

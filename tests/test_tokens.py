@@ -91,3 +91,33 @@ def test_regex_counter(spark):
     df = spark.createDataFrame([("ab , c",), ("",)], "t string")
     counter = tk.regex_counter("[\\p{L}\\p{N}]+|[^\\p{L}\\p{N} \\t\\n\\r]", 2)
     assert [r[0] for r in df.select(counter(F.col("t"))).collect()] == [5, 2]
+
+
+def test_memo_encodes_each_distinct_text_once(monkeypatch):
+    import pandas as pd
+
+    calls = []
+
+    def encode_many(texts):
+        calls.extend(texts)
+        return [len(t) for t in texts]
+
+    batches = [pd.Series(["aa", "b", "aa", None]), pd.Series(["b", "ccc", "aa"])]
+    out = [list(s) for s in tk._memo_counts(iter(batches), encode_many)]
+    assert out == [[2, 1, 2, 0], [1, 3, 2]]
+    assert sorted(calls) == ["", "aa", "b", "ccc"]
+
+
+def test_memo_evicts_oldest_beyond_its_budget(monkeypatch):
+    import pandas as pd
+
+    monkeypatch.setattr(tk, "MEMO_CHARS", 4)
+    calls = []
+
+    def encode_many(texts):
+        calls.extend(texts)
+        return [len(t) for t in texts]
+
+    batches = [pd.Series(["aaa"]), pd.Series(["bbb"]), pd.Series(["aaa"])]
+    assert [list(s) for s in tk._memo_counts(iter(batches), encode_many)] == [[3], [3], [3]]
+    assert calls == ["aaa", "bbb", "aaa"]
