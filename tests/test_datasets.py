@@ -105,3 +105,36 @@ def test_incremental_counts_resume_and_reuse(spark, data_dir, out_dir):
     assert sorted(map(tuple, second.select("article_id", "LEDtextT", "PXtextT").collect())) == want
     n_input = read_papers(spark, root, ["val", "test"]).count()
     assert second.count() == n_input
+
+
+def test_interrupted_incremental_run_resumes_without_recounting(spark, data_dir, out_dir, monkeypatch):
+    from pyspark.sql.functions import pandas_udf
+
+    from longdoc.functions import text as tf
+
+    monkeypatch.setattr(incremental, "CHUNK_ROWS", 1)
+    root = f"{data_dir}/sf0.1"
+    bodies = read_papers(spark, root, ["val", "test"]).select(tf.join_sentences("article_text").alias("b"))
+    target = bodies.orderBy(F.length("b").desc()).first().b
+    n_distinct = bodies.distinct().count()
+
+    @pandas_udf("int")
+    def flaky(s):
+        if (s == target).any():
+            raise ValueError("made-up failure for the test")
+        return s.str.len()
+
+    table = f"{out_dir}/counted"
+    broken = {"LEDtextT": lambda c: flaky(c), "PXtextT": lambda c: F.length(c)}
+    with pytest.raises(Exception):
+        incremental.incremental_count_tokens(spark, root, broken, table)
+    cache = f"{table}/cache"
+    done_before = spark.read.parquet(cache).count() if os.path.exists(cache) else 0
+    assert done_before < n_distinct
+
+    working = {"LEDtextT": lambda c: F.length(c), "PXtextT": lambda c: F.length(c)}
+    result = incremental.incremental_count_tokens(spark, root, working, table)
+    assert spark.read.parquet(cache).count() == n_distinct
+    check = result.select((F.col("LEDtextT") == F.length(tf.join_sentences("article_text"))).alias("ok"))
+    assert check.where(~F.col("ok")).count() == 0
+    assert result.count() == read_papers(spark, root, ["val", "test"]).count()
