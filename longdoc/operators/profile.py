@@ -60,12 +60,11 @@ def _wide_profile(df: DataFrame, key: str, names: Mapping[tuple[str, str], str])
                 F.max(name).alias(f"{name}_max"),
             )
         ]
-    ).withColumn("_one", F.lit(1))
-    ids = df.agg(
-        F.count(key).alias("n_ids"),
-        F.count_distinct(key).alias("n_distinct_ids"),
-    ).withColumn("_one", F.lit(1))
-    return ids.join(F.broadcast(stats), "_one").drop("_one")
+    )
+    ids = df.agg(F.count(key).alias("n_ids"), F.count_distinct(key).alias("n_distinct_ids"))
+    # Two one-row aggregates side by side: a union and a max over two rows, no join.
+    both = ids.unionByName(stats, allowMissingColumns=True)
+    return both.agg(*[F.max(c).alias(c) for c in ids.columns + stats.columns])
 
 
 def profile(df: DataFrame, key: str, names: Mapping[tuple[str, str], str]) -> DataFrame:

@@ -44,10 +44,10 @@ def approx_heading_frequencies(spark: SparkSession, root: str, support: float =
     per-partition heading counts are shuffled.
     """
     freq = ho.heading_frequencies(read_papers(spark, root))
-    total = freq.agg(F.sum("n_occurrences").alias("_total")).withColumn("_one", F.lit(1))
-    return (
-        freq.withColumn("_one", F.lit(1))
-        .join(F.broadcast(total), "_one")
-        .where(F.col("n_occurrences") >= F.lit(support) * F.col("_total"))
-        .select("heading", F.col("n_occurrences").cast("double").alias("est_occurrences"))
+    # N is one number: take it to the driver and filter by a literal.
+    total = read_papers(spark, root).select(
+        F.explode(ho.normalised_headings("section_names")).alias("h")
+    ).count()
+    return freq.where(F.col("n_occurrences") >= F.lit(support * total)).select(
+        "heading", F.col("n_occurrences").cast("double").alias("est_occurrences")
     )

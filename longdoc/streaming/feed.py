@@ -223,12 +223,12 @@ def profile_from_histogram(hist: DataFrame, ids: DataFrame) -> DataFrame:
         F.min("length").alias("min"),
         F.max("length").alias("max"),
     )
-    id_stats = ids.agg(F.sum("n").alias("n_ids"), F.count(F.lit(1)).alias("n_distinct_ids")).withColumn("_one", F.lit(1))
-    return stats.withColumn("_one", F.lit(1)).join(F.broadcast(id_stats), "_one").select(
+    id_stats = ids.agg(F.sum("n").alias("n_ids"), F.count(F.lit(1)).alias("n_distinct_ids")).first()
+    return stats.select(
         "tokenizer",
         "field",
-        F.coalesce("n_ids", F.lit(0)).cast("bigint").alias("n_ids"),
-        F.col("n_distinct_ids").cast("bigint").alias("n_distinct_ids"),
+        F.lit(id_stats["n_ids"] or 0).cast("bigint").alias("n_ids"),
+        F.lit(id_stats["n_distinct_ids"] or 0).cast("bigint").alias("n_distinct_ids"),
         F.col("mean").cast("double"),
         F.col("median").cast("double"),
         F.col("min").cast("int"),

@@ -138,3 +138,30 @@ def test_interrupted_incremental_run_resumes_without_recounting(spark, data_dir,
     check = result.select((F.col("LEDtextT") == F.length(tf.join_sentences("article_text"))).alias("ok"))
     assert check.where(~F.col("ok")).count() == 0
     assert result.count() == read_papers(spark, root, ["val", "test"]).count()
+
+
+def test_approx_heading_frequencies_bounds(spark, data_dir):
+    import re
+
+    import pyarrow.parquet as pq
+
+    from longdoc.functions.headings import PUNCT
+
+    root = f"{data_dir}/sf0.1"
+    counts = {}
+    for p in pq.read_table(f"{root}/papers.parquet").to_pylist():
+        for h in p["section_names"] or []:
+            if h is None:
+                continue
+            norm = " ".join(h.translate({ord(c): " " for c in PUNCT}).lower().split())
+            if norm:
+                counts[norm] = counts.get(norm, 0) + 1
+    total = sum(counts.values())
+    got = {r.heading: r.est_occurrences for r in approx.approx_heading_frequencies(spark, root).collect()}
+    for h, n in counts.items():
+        if n >= 0.01 * total:
+            assert h in got
+        if n < 0.009 * total:
+            assert h not in got
+    for h, est in got.items():
+        assert abs(est - counts[h]) <= 0.001 * total
