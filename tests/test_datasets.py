@@ -165,3 +165,11 @@ def test_approx_heading_frequencies_bounds(spark, data_dir):
             assert h not in got
     for h, est in got.items():
         assert abs(est - counts[h]) <= 0.001 * total
+
+
+def test_command_line_runs_a_job(spark, data_dir, out_dir, capsys):
+    from longdoc.__main__ import main
+
+    main(["id_counts", "--tables", f"{data_dir}/sf0.01", "--write", f"{out_dir}/ids"])
+    assert "n_distinct_ids" in capsys.readouterr().out
+    assert spark.read.parquet(f"{out_dir}/ids").count() == 3
