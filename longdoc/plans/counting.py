@@ -31,11 +31,19 @@ def combine(*dfs: DataFrame) -> DataFrame:
     return out
 
 
+def with_token_counts(df: DataFrame, col: str, counters: Mapping[str, tk.Counter]) -> DataFrame:
+    """Add one count column per counter over the joined sentences of ``col``.
+
+    The join is computed once; each counter is one Arrow-batched UDF evaluation.
+    """
+    out = spread_for_udf(df).withColumn("_text", tf.join_sentences(col))
+    return out.withColumns({name: counter(F.col("_text")).cast("int") for name, counter in counters.items()}).drop("_text")
+
+
 def annotate(df: DataFrame, counters: Mapping[str, tk.Counter]) -> DataFrame:
     """Blank heading punctuation and add one body count column per counter."""
-    body = tf.join_sentences("article_text")
-    out = spread_for_udf(df).withColumn("section_names", hf.blank_heading_punctuation("section_names"))
-    return out.withColumns({name: counter(body).cast("int") for name, counter in counters.items()})
+    blanked = df.withColumn("section_names", hf.blank_heading_punctuation("section_names"))
+    return with_token_counts(blanked, "article_text", counters)
 
 
 def counted_papers(spark: SparkSession, root: str, counters: Mapping[str, tk.Counter] | None = None) -> DataFrame:

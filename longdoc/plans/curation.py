@@ -19,7 +19,6 @@ from longdoc.functions import text as tf
 from longdoc.functions import tokens as tk
 from longdoc.operators import ordering as oo
 from longdoc.operators import selection as so
-from longdoc.operators.partitioning import spread_for_udf
 from longdoc.plans import counting
 from longdoc.schema import PAPER_COLUMNS, PAPER_FIELDS, PAPER_SCHEMA, SPLITS
 from longdoc.plans.sql_parts import known_sql, position_sql, within_sql
@@ -161,10 +160,8 @@ def curate_rows(
     out = out or storage.run_path(spark, "curate")
     counters = counters or tk.default_counters()
     blanked = rows.withColumn("section_names", hf.blank_heading_punctuation("section_names"))
-    known = spread_for_udf(blanked.where(hf.has_known_heading("section_names")))
-    body = tf.join_sentences("article_text")
-    counted_path = f"{out}/counted"
-    counted = materialize(known.withColumns({name: c(body).cast("int") for name, c in counters.items()}), counted_path)
+    known = blanked.where(hf.has_known_heading("section_names"))
+    counted = materialize(counting.with_token_counts(known, "article_text", counters), f"{out}/counted")
     labelled = split_selection(counted, cap, k, seed)
     schema = T.StructType([f for f in labelled.schema.fields if f.name != "split"])
     return _write_split_outputs(labelled, f"{out}/splits", schema)

@@ -28,8 +28,18 @@ def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | None = PAP
     return reader.json(path)
 
 
-def write_jsonl(df: DataFrame, path: str) -> None:
-    """Write part files of JSON lines, replacing the folder. Null fields are omitted."""
+def write_jsonl(df: DataFrame, path: str, single_file: bool = False, order_by: list[str] | None = None) -> None:
+    """Write JSON lines, replacing the folder. Null fields are omitted.
+
+    ``single_file`` writes one part file whose lines follow ``order_by``; all
+    rows then pass through one task, so keep it for bounded outputs.
+    """
+    if single_file:
+        df = df.repartition(1)
+        if order_by:
+            df = df.sortWithinPartitions(*order_by)
+    elif order_by:
+        df = df.orderBy(*order_by)
     df.write.mode("overwrite").json(path)
 
 

@@ -173,3 +173,13 @@ def test_command_line_runs_a_job(spark, data_dir, out_dir, capsys):
     main(["id_counts", "--tables", f"{data_dir}/sf0.01", "--write", f"{out_dir}/ids"])
     assert "n_distinct_ids" in capsys.readouterr().out
     assert spark.read.parquet(f"{out_dir}/ids").count() == 3
+
+
+def test_single_file_json_lines_keep_order(spark, out_dir):
+    df = odd_rows(spark).withColumn("n", F.length("article_id"))
+    jsonl.write_jsonl(df, f"{out_dir}/one", single_file=True, order_by=["n", "article_id"])
+    parts = [n for n in os.listdir(f"{out_dir}/one") if n.startswith("part-")]
+    assert len(parts) == 1
+    with open(f"{out_dir}/one/{parts[0]}", encoding="utf-8") as fh:
+        ids = [line.split('"article_id":"')[1].split('"')[0] for line in fh]
+    assert ids == ["dup", "dup", "ünï", "704.001", "0704.0010"]
