@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from longdoc.operators import ordering as oo
 from longdoc.operators.partitioning import partition_by_id

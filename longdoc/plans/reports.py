@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from longdoc.functions import headings as hf
-from longdoc.functions import text as tf
 from longdoc.functions import tokens as tk
 from longdoc.operators import profile as pr
 from longdoc.operators import selection as so

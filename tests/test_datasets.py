@@ -141,8 +141,6 @@ def test_interrupted_incremental_run_resumes_without_recounting(spark, data_dir,
 
 
 def test_approx_heading_frequencies_bounds(spark, data_dir):
-    import re
-
     import pyarrow.parquet as pq
 
     from longdoc.functions.headings import PUNCT

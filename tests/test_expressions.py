@@ -1,8 +1,6 @@
 """Heading, text and selection expressions on small hand-made rows."""
 
 import pytest
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from longdoc.functions import headings as hf
 from longdoc.functions import text as tf

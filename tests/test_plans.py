@@ -2,7 +2,6 @@
 
 import re
 
-from longdoc.functions import tokens as tk
 from longdoc.operators import ordering as oo
 from longdoc.plans import counting, headings, ordering, reports
 from longdoc.sources.tables import read_papers

@@ -1,6 +1,5 @@
 """Token counters through the Arrow UDF path against direct tokenizer calls."""
 
-import json
 import os
 
 import pyarrow.parquet as pq
