@@ -52,7 +52,24 @@ def with_delivery_flags(delivery_table: DataFrame) -> DataFrame:
     )
 
 
+# Current deliveries broadcast to the line join up to this many (8 bytes each).
+BROADCAST_DELIVERIES = 1_000_000
+
+
+def keep_current(lines: DataFrame, current: DataFrame, broadcast_limit: int = BROADCAST_DELIVERIES) -> DataFrame:
+    """Semi-join lines to the current delivery ids.
+
+    The id list is broadcast when its counted size is within the limit, so a
+    delivery holding a third of all lines never lands in one join task;
+    beyond the limit the join is left to the shuffle (and AQE's skew split).
+    """
+    ids = current.select("delivery_id")
+    if ids.count() <= broadcast_limit:
+        ids = F.broadcast(ids)
+    return lines.join(ids, "delivery_id", "left_semi")
+
+
 def current_lines(lines: DataFrame, delivery_table: DataFrame | None = None) -> DataFrame:
     """Lines of current deliveries only; each file is replaced as a whole."""
     table = delivery_table if delivery_table is not None else deliveries(lines.select("delivery_id", "file_name", "created_at", "received_at"))
-    return lines.join(current_deliveries(table).select("delivery_id"), "delivery_id", "left_semi")
+    return keep_current(lines, current_deliveries(table))

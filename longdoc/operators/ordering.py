@@ -33,6 +33,7 @@ def id_positions(
     seed: int | str = DEFAULT_SEED,
     bucket_digits: int = BUCKET_DIGITS,
     within: tuple[str, ...] = (),
+    keep_counts: bool = False,
 ) -> DataFrame:
     """One row per id (per ``within`` group): ``key``, ``position`` and ``n_total``.
 
@@ -65,9 +66,44 @@ def id_positions(
         key,
         (F.col("_off") + F.coalesce(F.sum("_n").over(in_bucket), F.lit(0)) + 1).cast("bigint").alias("position"),
         F.col("n_total").cast("bigint").alias("n_total"),
+        *(["_n"] if keep_counts else []),
     )
 
 
+# An id with at least this many rows is spread over SALT_WAYS join tasks.
+HOT_ROWS = 100_000
+SALT_WAYS = 64
+# At most this many ids are treated as hot, which bounds the broadcast list.
+MAX_HOT_IDS = 10_000
+
+
+def _join_positions(df: DataFrame, positions: DataFrame, keys: list[str], hot_rows: int, ways: int) -> DataFrame:
+    """Attach per-id positions to rows, salting ids that hold many rows.
+
+    Positions have one row per id, so a hot id's rows would all meet in one
+    join task. Ids with ``hot_rows`` rows or more (at most ``MAX_HOT_IDS``,
+    a broadcast of bounded size) get their position row copied ``ways`` times
+    and their rows spread over the copies by row number.
+    """
+    hot = (
+        positions.where(F.col("_n") >= hot_rows)
+        .orderBy(F.col("_n").desc())
+        .limit(MAX_HOT_IDS)
+        .select(*keys, F.lit(True).alias("_hot"))
+    )
+    salted_rows = (
+        df.join(F.broadcast(hot), keys, "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(ways))).otherwise(F.lit(0)),
+        )
+        .drop("_hot")
+    )
+    copies = F.when(F.col("_n") >= hot_rows, F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(F.lit(0)))
+    salted_positions = positions.withColumn("_salt", F.explode(copies)).drop("_n")
+    return salted_rows.join(salted_positions, [*keys, "_salt"]).drop("_salt")
+
+
 def seeded_shuffle(
     df: DataFrame,
     key: str = "article_id",
@@ -75,9 +111,12 @@ def seeded_shuffle(
     keep_total: bool = False,
     bucket_digits: int = BUCKET_DIGITS,
     within: tuple[str, ...] = (),
+    hot_rows: int = HOT_ROWS,
+    salt_ways: int = SALT_WAYS,
 ) -> DataFrame:
     """Add ``position``: the row's place in the seeded order, copies sharing one."""
-    out = df.join(id_positions(df, key, seed, bucket_digits, within), [*within, key])
+    positions = id_positions(df, key, seed, bucket_digits, within, keep_counts=True)
+    out = _join_positions(df, positions, [*within, key], hot_rows, salt_ways)
     return out if keep_total else out.drop("n_total")
 
 

@@ -299,8 +299,7 @@ def current_corpus_view(spark: SparkSession, out: str, upto: int | None = None)
     if base_version is not None:
         base = spark.read.schema(_parsed_schema()).parquet(state.version_path(f"{out}/corpus", base_version))
         lines = base.unionByName(lines)
-    current = fo.current_deliveries(deliveries).select("delivery_id")
-    return lines.join(current, "delivery_id", "left_semi").select(*PARSED_COLUMNS)
+    return fo.keep_current(lines, fo.current_deliveries(deliveries)).select(*PARSED_COLUMNS)
 
 
 def update_corpus(batch: DataFrame, batch_id: int, out: str, compact_every: int = COMPACT_EVERY) -> DataFrame:

@@ -73,3 +73,13 @@ def test_exclude_ids_is_exact(spark):
     held = spark.createDataFrame([("1503.01234v2",), ("1503.01234",), ("x",)], "article_id string")
     taken = spark.createDataFrame([("1503.01234",), (None,)], "article_id string")
     assert sorted(r.article_id for r in oo.exclude_ids(held, taken).collect()) == ["1503.01234v2", "x"]
+
+
+def test_salted_hot_ids_keep_exact_positions(spark):
+    ids = [f"p{i % 37}" for i in range(200)] + ["hot"] * 300
+    df = ids_df(spark, ids).repartition(4)
+    got = oo.seeded_shuffle(df, hot_rows=50, salt_ways=7).collect()
+    assert len(got) == len(ids)
+    assert {r.article_id: r.position for r in got} == brute_positions(ids)
+    labelled = oo.assign_splits(df)
+    assert labelled.count() == len(ids)
