@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from longdoc.operators.partitioning import HOT_ROWS, SALT_WAYS, hot_keys, salted_join
+
 DEFAULT_SEED = 42
 BUCKET_DIGITS = 3
 
@@ -70,40 +72,6 @@ def id_positions(
     )
 
 
-# An id with at least this many rows is spread over SALT_WAYS join tasks.
-HOT_ROWS = 100_000
-SALT_WAYS = 64
-# At most this many ids are treated as hot, which bounds the broadcast list.
-MAX_HOT_IDS = 10_000
-
-
-def _join_positions(df: DataFrame, positions: DataFrame, keys: list[str], hot_rows: int, ways: int) -> DataFrame:
-    """Attach per-id positions to rows, salting ids that hold many rows.
-
-    Positions have one row per id, so a hot id's rows would all meet in one
-    join task. Ids with ``hot_rows`` rows or more (at most ``MAX_HOT_IDS``,
-    a broadcast of bounded size) get their position row copied ``ways`` times
-    and their rows spread over the copies by row number.
-    """
-    hot = (
-        positions.where(F.col("_n") >= hot_rows)
-        .orderBy(F.col("_n").desc())
-        .limit(MAX_HOT_IDS)
-        .select(*keys, F.lit(True).alias("_hot"))
-    )
-    salted_rows = (
-        df.join(F.broadcast(hot), keys, "left")
-        .withColumn(
-            "_salt",
-            F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(ways))).otherwise(F.lit(0)),
-        )
-        .drop("_hot")
-    )
-    copies = F.when(F.col("_n") >= hot_rows, F.sequence(F.lit(0), F.lit(ways - 1))).otherwise(F.array(F.lit(0)))
-    salted_positions = positions.withColumn("_salt", F.explode(copies)).drop("_n")
-    return salted_rows.join(salted_positions, [*keys, "_salt"]).drop("_salt")
-
-
 def seeded_shuffle(
     df: DataFrame,
     key: str = "article_id",
@@ -114,9 +82,15 @@ def seeded_shuffle(
     hot_rows: int = HOT_ROWS,
     salt_ways: int = SALT_WAYS,
 ) -> DataFrame:
-    """Add ``position``: the row's place in the seeded order, copies sharing one."""
+    """Add ``position``: the row's place in the seeded order, copies sharing one.
+
+    Positions have one row per id; they are joined back with hot ids salted,
+    so an id holding a third of the rows is spread over many tasks.
+    """
+    keys = [*within, key]
     positions = id_positions(df, key, seed, bucket_digits, within, keep_counts=True)
-    out = _join_positions(df, positions, [*within, key], hot_rows, salt_ways)
+    hot = hot_keys(df, keys, hot_rows, counts=positions)
+    out = salted_join(df, positions.drop("_n"), keys, "inner", hot=hot, ways=salt_ways)
     return out if keep_total else out.drop("n_total")
 
 
@@ -157,6 +131,7 @@ def assign_splits(
     )
 
 
-def exclude_ids(df: DataFrame, taken: DataFrame, key: str = "article_id") -> DataFrame:
-    """Rows whose id occurs nowhere in ``taken`` (an equi anti-join)."""
-    return df.join(taken.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
+def exclude_ids(df: DataFrame, taken: DataFrame, key: str = "article_id", hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Rows whose id occurs nowhere in ``taken`` (an equi anti-join, hot ids salted)."""
+    ids = taken.select(key).where(F.col(key).isNotNull()).distinct()
+    return salted_join(df, ids, [key], "left_anti", hot_rows=hot_rows)

@@ -83,3 +83,10 @@ def test_salted_hot_ids_keep_exact_positions(spark):
     assert {r.article_id: r.position for r in got} == brute_positions(ids)
     labelled = oo.assign_splits(df)
     assert labelled.count() == len(ids)
+
+
+def test_salted_anti_join_is_exact(spark):
+    held = ids_df(spark, ["hot"] * 120 + ["a", "b", "b", "c"] + ["warm"] * 60)
+    taken = ids_df(spark, ["b", "warm", "warm", "zz"])
+    got = sorted(r.article_id for r in oo.exclude_ids(held, taken, hot_rows=50).collect())
+    assert got == sorted(["hot"] * 120 + ["a", "c"])
