@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from longdoc.functions import headings as hf
 from longdoc.functions import text as tf
 from longdoc.functions import tokens as tk
-from longdoc.operators.partitioning import spread_for_udf
+from longdoc.operators.partitioning import salted_join, spread_for_udf
 from longdoc.plans.counting import combine
 from longdoc.schema import COUNTED_SCHEMA, PAPER_COLUMNS
 from longdoc.sources import storage
@@ -73,12 +73,11 @@ def update_counted_table(
     storage.delete_own(spark, staging)
 
     cache = cached().dropDuplicates(["sha", "bytes"])
-    table = (
-        keyed.withColumn("section_names", hf.blank_heading_punctuation("section_names"))
-        .withColumns({"sha": F.col("_key.sha"), "bytes": F.col("_key.bytes")})
-        .join(cache, ["sha", "bytes"], "left")
-        .select(*PAPER_COLUMNS, *names)
+    rows_keyed = keyed.withColumn("section_names", hf.blank_heading_punctuation("section_names")).withColumns(
+        {"sha": F.col("_key.sha"), "bytes": F.col("_key.bytes")}
     )
+    # Copies of one body may be a third of the rows: salt them in the join to the cache.
+    table = salted_join(rows_keyed, cache, ["sha", "bytes"], "left").select(*PAPER_COLUMNS, *names)
     version = storage.new_version()
     table.write.mode("overwrite").parquet(f"{table_root}/{version}")
     storage.commit_pointer(spark, table_root, version)
