@@ -1,6 +1,8 @@
 """Heading, text and selection expressions on small hand-made rows."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from longdoc.functions import headings as hf
 from longdoc.functions import text as tf
@@ -141,3 +143,23 @@ def test_null_counts_sort_last(spark):
     assert [r.article_id for r in so.longest(df, 3).collect()] != []
     assert sorted(r.article_id for r in so.longest(df, 3).collect()) == ["a", "b", "c"]
     assert sorted(r.article_id for r in so.longest(df, 2).collect()) == ["b", "c"]
+
+
+HEADING_TEXT = st.text(alphabet=st.sampled_from(list('[]*sec:level0123٣.,;!?&(){}|"aB  　\\/-\'')), max_size=24)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), HEADING_TEXT), max_size=30))
+def test_blanking_keeps_length_and_markers_stay_removed(spark, headings):
+    df = spark.createDataFrame([(headings,)], "h array<string>")
+    row = df.select(
+        hf.blank_heading_punctuation("h").alias("b"),
+        hf.strip_heading_markers(hf.blank_heading_punctuation("h")).alias("bs"),
+        hf.strip_heading_markers("h").alias("s"),
+    ).first()
+    assert [None if h is None else len(h) for h in row.b] == [None if h is None else len(h) for h in headings]
+    assert row.bs == row.b
+    for raw, stripped in zip(headings, row.s):
+        assert (raw is None) == (stripped is None)
+        if stripped is not None:
+            assert "*" not in stripped
