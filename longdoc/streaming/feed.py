@@ -5,7 +5,8 @@ default), keeps its progress in a checkpoint under its output folder and
 writes through ``foreachBatch``: growing state (lines, counts, ids) goes to
 append-only logs under per-batch folders and is merged when read, small state
 (one row per delivery, the length histogram) to versioned tables (see
-``longdoc.streaming.state``). Each micro-batch writes in proportion to its own
+``longdoc.streaming.state``). Line counts per delivery are a stateful streaming
+aggregation held in Spark's state store. Each micro-batch writes in proportion to its own
 size; the current corpus is compacted every few batches to keep reads bounded. A stopped job started again resumes at the
 first unfinished micro-batch; a replayed batch overwrites its own output, so
 no line is lost or written twice. The registered jobs run with an
@@ -87,6 +88,7 @@ def stream_parse_feed(spark: SparkSession, root: str, out: str | None = None, st
 
 # -- status counts -------------------------------------------------------------
 
+# The published per-delivery line counts.
 STATUS_SCHEMA = T.StructType(
     [
         T.StructField("split", T.StringType()),
@@ -97,35 +99,39 @@ STATUS_SCHEMA = T.StructType(
 )
 
 
-def status_batches(out: str) -> Callable[[DataFrame, int], None]:
-    table = f"{out}/counts"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        partial = (
-            fs.classify(batch.select("line_id", "delivery_id", "file_name", "raw_line"))
-            .groupBy("split", "status", "delivery_id")
-            .agg(F.count(F.lit(1)).alias("n_lines"))
-        )
-        merged = (
-            state.previous(spark, table, batch_id, STATUS_SCHEMA)
-            .unionByName(partial)
-            .groupBy("split", "status", "delivery_id")
-            .agg(F.sum("n_lines").alias("n_lines"))
-        )
-        state.commit(spark, merged, table, batch_id)
-
-    return handle
+def status_counts_stream(stream: DataFrame) -> DataFrame:
+    """Streaming aggregation: lines per (split, status, delivery), kept in Spark's state store."""
+    classified = fs.classify(stream.select("line_id", "delivery_id", "file_name", "raw_line"))
+    return classified.groupBy("split", "status", "delivery_id").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 def stream_feed_status_counts(
     spark: SparkSession, root: str, out: str | None = None, stream: DataFrame | None = None
 ) -> DataFrame:
-    """Running lines and distinct deliveries per (split, status) of the streamed feed."""
+    """Running lines and distinct deliveries per (split, status) of the streamed feed.
+
+    The per-delivery counts are a stateful streaming aggregation: Spark keeps
+    them in its state store under the checkpoint, and every micro-batch
+    publishes the complete, updated table as a new version. A restart resumes
+    from the stored state, so no line is counted twice.
+    """
     out = out or storage.job_path(spark, "stream_feed_status_counts", storage.scope_of(root))
-    run_batches(stream if stream is not None else _registered_stream(spark, root), out, status_batches(out))
-    counts = state.read_current(spark, f"{out}/counts", STATUS_SCHEMA)
-    return counts.groupBy("split", "status").agg(
+    table = f"{out}/counts"
+    counts = status_counts_stream(stream if stream is not None else _registered_stream(spark, root))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        state.commit(batch.sparkSession, batch.select(*STATUS_SCHEMA.names), table, batch_id)
+
+    query = (
+        counts.writeStream.outputMode("complete")
+        .foreachBatch(publish)
+        .option("checkpointLocation", f"{out}/_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    current = state.read_current(spark, table, STATUS_SCHEMA)
+    return current.groupBy("split", "status").agg(
         F.sum("n_lines").cast("bigint").alias("n_lines"), F.count(F.lit(1)).cast("bigint").alias("n_deliveries")
     )
 
