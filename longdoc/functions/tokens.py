@@ -169,6 +169,21 @@ def regex_counter(pattern: str, specials: int = 0) -> Counter:
     return counter
 
 
+# Patterns of the cheap stand-in counters: word-or-symbol runs for LED (plus its
+# two special tokens), runs of up to six non-space characters for PEGASUS-X
+# (plus its one). They approximate, and never replace, model counts.
+LED_STAND_IN_PATTERN = "[\\p{L}\\p{N}]+|[^\\p{L}\\p{N} \\t\\n\\r]"
+PX_STAND_IN_PATTERN = "[^ \\t\\n\\r]{1,6}"
+
+
+def stand_in_counters() -> dict[str, Counter]:
+    """JVM-only approximate counters for the two body-count columns."""
+    return {
+        "LEDtextT": regex_counter(LED_STAND_IN_PATTERN, 2),
+        "PXtextT": regex_counter(PX_STAND_IN_PATTERN, 1),
+    }
+
+
 def tokenizer_dir(folder: str | None = None) -> str:
     folder = folder or os.environ.get("TOKENIZER_DIR")
     if not folder:

@@ -48,3 +48,14 @@ def test_float_text_matches_python_repr(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(float_text(F.col("x"))).collect()]
     assert got == [repr(v) for v in values]
+
+
+def test_report_never_overwrites(spark, out_dir):
+    import pytest
+
+    lines = pr.report_lines(lengths_df(spark), "article_id", pr.length_columns())
+    pr.write_report(lines, out_dir, "analysis_x_y")
+    with pytest.raises(FileExistsError):
+        pr.write_report(lines, out_dir, "analysis_x_y")
+    with open(f"{out_dir}/analysis_x_y", encoding="utf-8") as fh:
+        assert fh.read().splitlines()[0] == "Total entries:3"

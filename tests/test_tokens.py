@@ -120,3 +120,12 @@ def test_memo_evicts_oldest_beyond_its_budget(monkeypatch):
     batches = [pd.Series(["aaa"]), pd.Series(["bbb"]), pd.Series(["aaa"])]
     assert [list(s) for s in tk._memo_counts(iter(batches), encode_many)] == [[3], [3], [3]]
     assert calls == ["aaa", "bbb", "aaa"]
+
+
+def test_stand_in_counters_run_in_the_jvm(spark, data_dir):
+    df = counting.counted_papers(spark, f"{data_dir}/sf0.01", tk.stand_in_counters())
+    assert "EvalPython" not in df._jdf.queryExecution().executedPlan().toString()
+    row = spark.createDataFrame([(["ab , c", "xyzxyzxyz"],)], "article_text array<string>").select(
+        *[c(tf.join_sentences("article_text")).alias(n) for n, c in tk.stand_in_counters().items()]
+    ).first()
+    assert (row.LEDtextT, row.PXtextT) == (4 + 2, 5 + 1)
