@@ -287,19 +287,22 @@ def _parsed_schema() -> T.StructType:
 COMPACT_EVERY = 16
 
 
-def current_corpus_view(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+def current_corpus_view(
+    spark: SparkSession, out: str, upto: int | None = None, base_upto: int | None = None
+) -> DataFrame:
     """Valid lines of each file's current delivery, as of micro-batch ``upto``.
 
     The paper table is merged on read: the newest compacted version plus the
     line log written since, semi-joined to the current deliveries. Lines of a
     superseded delivery can never become current again, so compaction drops
-    them for good.
+    them for good. ``base_upto`` caps the compacted version used (a
+    compaction reads only older versions, never the one it rewrites).
     """
     delivery_version = state.latest_version_upto(spark, f"{out}/deliveries", upto)
     if delivery_version is None:
         return spark.createDataFrame([], _parsed_schema())
     deliveries = spark.read.schema(DELIVERY_SCHEMA).parquet(state.version_path(f"{out}/deliveries", delivery_version))
-    base_version = state.latest_version_upto(spark, f"{out}/corpus", upto)
+    base_version = state.latest_version_upto(spark, f"{out}/corpus", upto if base_upto is None else base_upto)
     after = -1 if base_version is None else base_version
     lines = state.read_log(spark, f"{out}/lines", _parsed_schema(), after=after, upto=upto)
     if base_version is not None:
@@ -324,7 +327,8 @@ def update_corpus(batch: DataFrame, batch_id: int, out: str, compact_every: int
     state.append_batch(classified.where(F.col("status") == "ok").select(*PARSED_COLUMNS), f"{out}/lines", batch_id)
     classified.unpersist()
     if (batch_id + 1) % compact_every == 0:
-        state.commit(spark, current_corpus_view(spark, out, batch_id), f"{out}/corpus", batch_id)
+        compacted = current_corpus_view(spark, out, batch_id, base_upto=batch_id - 1)
+        state.commit(spark, compacted, f"{out}/corpus", batch_id)
     return current_corpus_view(spark, out, batch_id)
 
 

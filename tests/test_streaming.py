@@ -95,3 +95,17 @@ def test_stream_length_profile_equals_batch_profile(spark, data_dir, staged_feed
     lengths = pr.with_lengths(valid, "article_text", "abstract_text", counters)
     want = pr.profile(lengths, "article_id", pr.length_columns(list(counters)))
     assert rows(got) == rows(want)
+
+
+def test_replayed_compaction_batch_is_idempotent(spark, data_dir, tmp_path):
+    from longdoc.plans import feed as batch_feed
+
+    source = f"{data_dir}/sf0.1/paper_feed.parquet"
+    batch = spark.read.parquet(source)
+    out = str(tmp_path / "out")
+    # Batch 1 closes a compaction interval of 2; running it twice is what a replay after a crash does.
+    streaming.update_corpus(batch.limit(0), 0, out, compact_every=2)
+    first = sorted(r.line_id for r in streaming.update_corpus(batch, 1, out, compact_every=2).collect())
+    second = sorted(r.line_id for r in streaming.update_corpus(batch, 1, out, compact_every=2).collect())
+    want = sorted(r.line_id for r in batch_feed.current_feed_corpus(spark, f"{data_dir}/sf0.1").collect())
+    assert first == second == want
