@@ -19,7 +19,7 @@ from longdoc.operators import selection as so
 from longdoc.plans.sql_parts import known_sql, within_sql
 from longdoc.schema import SPLITS
 from longdoc.sources import storage
-from longdoc.sources.tables import read_papers, read_table
+from longdoc.sources.tables import materialize, read_papers, read_table
 
 
 ID_COUNTS_SQL = """SELECT split, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(article_id) AS BIGINT) AS n_ids,
@@ -147,9 +147,12 @@ def split_reports(
     from longdoc.plans import curation
 
     counters = counters or tk.report_counters()
-    kept = curation.curate(spark, root)
-    lengths, names = _lengths(kept, counters)
+    kept = curation.curate(spark, root).select("article_id", "article_text", "abstract_text", "split")
     folder = out or storage.run_path(spark, "split_reports")
+    measured, names = _lengths(kept, counters)
+    # Measure once: a split filter cannot move below the tokenizer UDFs, so
+    # three lazy reports would tokenize every split three times.
+    lengths = materialize(measured.drop("article_text", "abstract_text"), f"{folder}/_lengths")
     parts = []
     for split in SPLITS:
         lines = pr.report_lines(lengths.where(F.col("split") == split), "article_id", names)
