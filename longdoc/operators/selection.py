@@ -85,20 +85,23 @@ def longest(df: DataFrame, k: int = DEFAULT_K, by: Sequence[str] = COUNT_COLUMNS
     never meet in one task: the k-th row becomes a boundary, rows strictly
     before it are kept by a filter, and the rows tied with it fill the
     remaining places. All rows come back when there are fewer than ``k``.
-    Runs two small actions over ``df``, which should be a materialized table.
+    Runs one small action over ``df``, which should be a materialized table.
     """
     by = list(by)
     keys = df.select(*by, key).orderBy(*longest_order(by, key)).limit(k)
-    summary = keys.agg(F.count(F.lit(1)).alias("n"), F.max(_sort_key(by, key)).alias("b")).first()
-    n = summary["n"]
+    # One small action: the k-th row's sort key, how many of the k share it, and k itself.
+    grouped = keys.groupBy(_sort_key(by, key).alias("_s")).agg(F.count(F.lit(1)).alias("_c"))
+    summary = grouped.agg(
+        F.sum("_c").alias("n"), F.max("_s").alias("b"), F.max_by("_c", "_s").alias("ties")
+    ).first()
+    n = summary["n"] or 0
     if n < k:
         return df
     b = summary["b"]
     boundary = {c: (None if b[f"{c}_null"] else -b[f"{c}_neg"]) for c in by}
     boundary[key] = b[key]
     before, equal = _before_and_equal(boundary, by, key)
-    n_before = df.where(before).count()
-    return df.where(before).unionByName(df.where(equal).limit(n - n_before))
+    return df.where(before).unionByName(df.where(equal).limit(summary["ties"]))
 
 
 def with_rank(df: DataFrame, by: Sequence[str] = COUNT_COLUMNS, key: str = "article_id") -> DataFrame:
