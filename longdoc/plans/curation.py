@@ -1,6 +1,6 @@
 """Selection, split, heading-cleaning and flattening jobs: the curation workflow.
 
-The documented workflow is: count the val and test papers, keep those within
+The curation workflow is: count the val and test papers, keep those within
 the token budget that have a known heading, take the longest k, order them by
 a seeded hash and split them into exact 80/10/10 train, val and test outputs.
 Every job writes its outputs apart from its input and returns what it wrote.
@@ -175,7 +175,7 @@ def curate(
     seed: int = oo.DEFAULT_SEED,
     out: str | None = None,
 ) -> DataFrame:
-    """The documented workflow end to end over the val and test papers."""
+    """The curation workflow end to end over the val and test papers."""
     out = out or storage.job_path(spark, "curate_corpus", storage.scope_of(root))
     pooled = counting.combine(
         read_papers(spark, root, ["test"]).drop("split"), read_papers(spark, root, ["val"]).drop("split")

@@ -181,7 +181,7 @@ def curate_from_feed(
     seed: int = oo.DEFAULT_SEED,
     out: str | None = None,
 ) -> DataFrame:
-    """The documented curation over the current val and test records of the feed."""
+    """The curation workflow over the current val and test records of the feed."""
     from longdoc.plans import curation
 
     out = out or storage.job_path(spark, "curate_from_feed", storage.scope_of(root))
