@@ -44,3 +44,21 @@ def test_no_unpartitioned_window_over_papers(spark, data_dir):
     for line in physical(df).split("\n"):
         if "Window [" in line and line.rstrip().endswith("[]"):
             assert "article_text" not in line
+
+
+def test_current_deliveries_are_broadcast_after_counting(spark, data_dir):
+    from longdoc.operators import feed as fo
+    from longdoc.plans import feed
+
+    root = f"{data_dir}/sf0.01"
+    lines = feed.classified_lines(spark, root)
+    plan = physical(fo.current_lines(lines))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert "SortMergeJoin" not in plan
+
+
+def test_hot_ids_are_salted_in_the_position_join(spark):
+    df = spark.createDataFrame([("hot",)] * 40 + [("a",), ("b",)], "article_id string")
+    plan = physical(oo.seeded_shuffle(df, hot_rows=10, salt_ways=4))
+    assert "_salt" in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
