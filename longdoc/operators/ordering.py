@@ -29,6 +29,14 @@ def seed_hash(key: Column | str = "article_id", seed: int | str = DEFAULT_SEED)
     return F.md5(F.concat(F.lit(f"{seed}:"), col))
 
 
+def id_counts(df: DataFrame, key: str = "article_id", within: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per id (per ``within`` group) as ``_n``; a null id raises."""
+    checked = F.when(F.col(key).isNull(), F.raise_error(F.lit(f"null {key} cannot be ordered"))).otherwise(
+        F.col(key)
+    )
+    return df.select(*within, checked.alias(key)).groupBy(*within, key).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def id_positions(
     df: DataFrame,
     key: str = "article_id",
@@ -36,6 +44,7 @@ def id_positions(
     bucket_digits: int = BUCKET_DIGITS,
     within: tuple[str, ...] = (),
     keep_counts: bool = False,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """One row per id (per ``within`` group): ``key``, ``position`` and ``n_total``.
 
@@ -43,15 +52,9 @@ def id_positions(
     each group and ``n_total`` counts the group's rows.
     """
     groups = list(within)
-    checked = F.when(F.col(key).isNull(), F.raise_error(F.lit(f"null {key} cannot be ordered"))).otherwise(
-        F.col(key)
-    )
-    ids = (
-        df.select(*groups, checked.alias(key))
-        .groupBy(*groups, key)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_h", seed_hash(key, seed))
-        .withColumn("_b", F.conv(F.substring("_h", 1, bucket_digits), 16, 10).cast("int"))
+    counts = id_counts(df, key, within) if counts is None else counts
+    ids = counts.withColumn("_h", seed_hash(key, seed)).withColumn(
+        "_b", F.conv(F.substring("_h", 1, bucket_digits), 16, 10).cast("int")
     )
     # At most 16^bucket_digits rows per group: small windows and a broadcast of checked size.
     buckets = ids.groupBy(*groups, "_b").agg(F.sum("_n").alias("_bn"))
@@ -87,10 +90,16 @@ def seeded_shuffle(
     Positions have one row per id; they are joined back with hot ids salted,
     so an id holding a third of the rows is spread over many tasks.
     """
+    from longdoc.sources.storage import work_dir
+
     keys = [*within, key]
-    positions = id_positions(df, key, seed, bucket_digits, within, keep_counts=True)
-    hot = hot_keys(df, keys, hot_rows, counts=positions)
-    out = salted_join(df, positions.drop("_n"), keys, "inner", hot=hot, ways=salt_ways)
+    # The per-id counts feed the hot-id list, the bucket totals and the ranks:
+    # cut them to the shared checkpoint folder once instead of recounting.
+    work_dir(df.sparkSession)
+    counts = id_counts(df, key, within).checkpoint()
+    positions = id_positions(df, key, seed, bucket_digits, within, counts=counts)
+    hot = hot_keys(df, keys, hot_rows, counts=counts)
+    out = salted_join(df, positions, keys, "inner", hot=hot, ways=salt_ways)
     return out if keep_total else out.drop("n_total")
 
 
