@@ -40,7 +40,7 @@ def classify_line(raw: str | None) -> tuple[str, str | None]:
         return isinstance(v, list) and all(e is None or isinstance(e, str) for e in v)
 
     text = raw or ""
-    if text.startswith("﻿"):
+    if text.startswith("\ufeff"):
         text = text[1:]
     text = text.strip(" \t\r\n")
     if not text:

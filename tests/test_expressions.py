@@ -67,8 +67,8 @@ def test_known_heading_before_and_after_blanking(spark):
 
 def test_heading_words_split_on_python_whitespace(spark):
     # Every character Python's str.split() breaks on, between two words.
-    spaces = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0 " + "".join(chr(c) for c in range(0x2000, 0x200B))
-    spaces += "    　"
+    spaces = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+    spaces += "\u2028\u2029\u202f\u205f\u3000"
     assert len(spaces) == 29
     heading = "A" + spaces.join(["b"] * 2) + "".join(f"x{s}" for s in spaces)
     df = spark.createDataFrame([(heading,)], "h string")
@@ -145,7 +145,7 @@ def test_null_counts_sort_last(spark):
     assert sorted(r.article_id for r in so.longest(df, 2).collect()) == ["b", "c"]
 
 
-HEADING_TEXT = st.text(alphabet=st.sampled_from(list('[]*sec:level0123٣.,;!?&(){}|"aB  　\\/-\'')), max_size=24)
+HEADING_TEXT = st.text(alphabet=st.sampled_from(list('[]*sec:level0123٣.,;!?&(){}|"aB \u00a0\u3000\\/-\'')), max_size=24)
 
 
 @settings(max_examples=5, deadline=None)

@@ -12,7 +12,7 @@ from longdoc.sources.feed import classify_line
 # Made-up delivered lines covering each status.
 LINES = [
     ("", "empty"),
-    ("﻿  \r\n", "empty"),
+    ("\ufeff  \r\n", "empty"),
     ('{"article_id": "1"', "malformed"),
     ('{"article_id": "1"} trailing', "malformed"),
     ('{"article_id": NaN}', "malformed"),
@@ -26,7 +26,7 @@ LINES = [
     ('{"article_id": "1", "section_names": [1]}', "bad_type"),
     ('{"article_id": "1", "sections": [["a"], "b"]}', "bad_type"),
     ('{"article_id": "1", "labels": 0}', "bad_type"),
-    ('﻿{"article_id": "1", "version": 2}\r', "ok"),
+    ('\ufeff{"article_id": "1", "version": 2}\r', "ok"),
     ('{"sections": [null, ["a", null]], "article_id": "\\u00e9", "article_text": [null, ""]}', "ok"),
 ]
 
