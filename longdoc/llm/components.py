@@ -13,6 +13,13 @@ def _smallest(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("low"))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node either has a single smaller neighbour or only larger ones."""
+    ends = links.select("a", F.lit(1).alias("up")).unionByName(links.select(F.col("b").alias("a"), F.lit(0).alias("up")))
+    nodes = ends.groupBy("a").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return nodes.where("up > 1 or (up = 1 and least = 0)").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Label every node of ``links(a, b)`` with the smallest node it can reach.
 
@@ -22,29 +29,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     number of steps that grows with the logarithm of the longest path. Each
     step aggregates before it shuffles, so a node with very many neighbours is
     no burden to a single task. Self links and repeats are allowed; nulls are
-    dropped. Returns (node, component) for nodes with at least one other node.
+    dropped. Returns (node, component) for every node
+    but the smallest of each component.
     """
     edge = [F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")]
     links = keep(links.where("a <> b").select(*edge).distinct(), "links")
-    state = None
-    while True:
+    while not _are_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         links = (
             both.join(_smallest(both), "a")
             .where("b > a")
             .select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .where("a <> b")
             .distinct()
         )
-        low = _smallest(links)
         links = (
-            links.join(low, "a")
+            links.join(_smallest(links), "a")
             .select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
             .where("a <> b")
             .distinct()
         )
         links = keep(links, "links")
-        seen = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first()
-        if seen == state:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        state = seen
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))

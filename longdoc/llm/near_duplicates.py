@@ -8,8 +8,12 @@ and every pair of a left and a right half makes one table, so 8 + 8 halves of
 three values (48 in all) serve 64 tables that would need 384.
 
 With the defaults a pair at similarity 0.85 shares a bucket with probability
-0.999, more similar pairs with higher ones. Every link is then confirmed on the
-full shingle sets.
+0.999, more similar pairs with higher ones.
+
+Documents that share buckets, directly or through others, form a candidate
+group. Within it, links are confirmed on the full shingle sets. Only links that
+join two parts of a group are reported, so a group of copies yields fewer links
+than it has members, however many pairs of them are alike.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longdoc.llm.components import connected_components
@@ -36,16 +40,10 @@ from longdoc.llm.words import (
 SHINGLE_WORDS = 5
 HALVES = 8
 VALUES_PER_HALF = 3
-# A pair at similarity 0.85 agrees on 41 of 48 values on average; fewer than 26
-# has a probability below one in ten million.
-LEAST_AGREEING = 26
-# Buckets up to this size compare all their members at once.
-SMALL_BUCKET = 32
-
-_SKETCH = (
-    "doc_id long, n_shingles long, print_a long, print_b long, "
-    "lefts array<long>, rights array<long>, sketch array<byte>"
-)
+# A candidate group with more shingles than this is compared in several tasks.
+BLOCK_SHINGLES = 1 << 20
+
+_SKETCH = "doc_id long, n_shingles long, print_a long, print_b long, lefts array<long>, rights array<long>"
 
 
 def _shingle_sets(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -86,22 +84,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(prints[:, 1].view(np.int64)),
                     _lists(halves[:, :HALVES], pa.int64()),
                     _lists(halves[:, HALVES:], pa.int64()),
-                    _lists((mix(least) & np.uint64(255)).astype(np.uint8).view(np.int8), pa.int8()),
                 ],
-                names=["doc_id", "n_shingles", "print_a", "print_b", "lefts", "rights", "sketch"],
+                names=["doc_id", "n_shingles", "print_a", "print_b", "lefts", "rights"],
             )
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the text of each row by its set of shingles."""
     for batch in batches:
         for row, values, bounds in _shingle_sets(batch.column("text")):
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id").slice(row, len(bounds) - 1),
-                    pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64))),
-                ],
-                names=["doc_id", "shingles"],
-            )
+            rest = batch.slice(row, len(bounds) - 1).drop_columns("text")
+            sets = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(values.view(np.int64)))
+            yield rest.append_column("shingles", sets)
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
@@ -111,91 +105,88 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return both.select(F.xxhash64("i", "j", "left", "right").alias("bucket"), "doc_id")
 
 
-def _alike(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs whose sizes and sketches allow the asked similarity."""
-    side = classes.select("doc_id", "n_shingles", "sketch")
-    agreeing = F.aggregate(
-        F.zip_with("x.sketch", "y.sketch", lambda p, q: (p == q).cast("int")), F.lit(0), lambda s, v: s + v
-    )
-    return (
-        pairs.distinct()
-        .join(side.alias("x"), F.col("a") == F.col("x.doc_id"))
-        .join(side.alias("y"), F.col("b") == F.col("y.doc_id"))
-        .where(100 * F.least("x.n_shingles", "y.n_shingles") >= percent * F.greatest("x.n_shingles", "y.n_shingles"))
-        .where(agreeing >= LEAST_AGREEING)
-        .select("a", "b")
+def _candidate_groups(classes: DataFrame) -> DataFrame:
+    """Classes that share buckets, directly or through others: (node, component)."""
+    rows = _buckets(classes)
+    filled = rows.groupBy("bucket").agg(
+        F.count("*").alias("members"), F.min("doc_id").alias("b"), F.max("doc_id").alias("a")
     )
+    filled = keep(filled.where("members > 1"), "buckets")
+    larger = rows.join(filled.where("members > 2").select("bucket", "b"), "bucket").select(F.col("doc_id").alias("a"), "b")
+    return connected_components(filled.where("members = 2").select("a", "b").unionByName(larger))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs that reach the threshold on their full shingle sets."""
-    pairs = keep(pairs, "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(wanted, "doc_id", "left_semi")
-    sets = keep(texts.mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle_sets")
-    shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    union = F.size("x.shingles") + F.size("y.shingles") - shared
-    return (
-        pairs.join(sets.alias("x"), F.col("a") == F.col("x.doc_id"))
-        .join(sets.alias("y"), F.col("b") == F.col("y.doc_id"))
-        .where(100 * shared.cast("long") >= percent * union.cast("long"))
-        .select("a", "b")
-    )
+def joining_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets which are alike, directly or through others.
+
+    With two sides, only sets of different sides are compared. A link between
+    sets that earlier links already connect is left out.
+    """
+    sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
+    ends = np.cumsum(sizes)
+    names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    marked = np.zeros(len(names), dtype=bool)
+    part = np.arange(len(sets))
+    halves = bool((side != side[0]).any())
+    links = []
+    for x in range(len(sets) - 1):
+        # Sides are in order, so the other side follows the last set of this one.
+        first = int(np.searchsorted(side, side[x], side="right")) if halves else x + 1
+        if first == len(sets):
+            break
+        if (part[first:] == part[x]).all():
+            continue
+        own = codes[ends[x] - sizes[x] : ends[x]]
+        marked[own] = True
+        start = ends[first] - sizes[first]
+        shared = np.add.reduceat(marked[codes[start:]], ends[first:] - sizes[first:] - start, dtype=np.int64)
+        marked[own] = False
+        alike = first + np.flatnonzero(100 * shared >= percent * (sizes[x] + sizes[first:] - shared))
+        for other in np.unique(part[alike]):
+            if other != part[x]:
+                links.append((x, int(alike[part[alike] == other][0])))
+                part[part == other] = part[x]
+    return links
 
 
-def _links(classes: DataFrame, docs: DataFrame, percent: int, small_bucket: int) -> DataFrame:
-    """Links between document classes that connect every similar pair.
+def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) that connect all similar classes of each candidate group.
 
-    A bucket of two gives its pair at once and a small one all its pairs. In a
-    large bucket a few leaders are compared with all members; members that this
-    leaves in different components are compared with further leaders, four
-    times as many in each turn, until the bucket is one component or all of its
-    members have led. So a large group of copies costs a few comparisons per
-    member, and no similar pair of a bucket is left out.
+    A group is dealt into blocks of bounded size and every two blocks meet in
+    one task, so neither memory nor the work of a task grows with the group.
     """
-    rows = _buckets(classes)
-    filled = keep(
-        rows.groupBy("bucket")
-        .agg(F.count("*").alias("members"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-        .where("members > 1"),
-        "buckets",
+    groups = keep(
+        _candidate_groups(classes).withColumnRenamed("node", "doc_id").join(classes.select("doc_id", "n_shingles"), "doc_id"),
+        "candidates",
     )
-    shared = keep(rows.join(filled.where("members > 2").select("bucket", "members"), "bucket"), "bucket_members")
-    small = shared.where(F.col("members") <= small_bucket)
-    pairs = (
-        small.alias("x")
-        .join(small.alias("y"), "bucket")
-        .where("x.doc_id < y.doc_id")
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
+    # The smallest member isn't among the nodes; its group is its own id.
+    heads = groups.select(F.col("component").alias("doc_id"), "component").distinct()
+    blocks = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    members = groups.select("doc_id", "component").unionByName(heads).join(blocks, "component")
+    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    fields = "doc_id long, component long, blocks int, block int, shingles array<long>"
+    met = (
+        docs.join(members, "doc_id")
+        .select("doc_id", "component", "blocks", "block", "text")
+        .mapInArrow(_sets, fields)
+        .withColumn("other", other)
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
-    pairs = filled.where("members = 2").select("a", "b").unionByName(pairs)
-    links = keep(_confirmed(_alike(pairs, classes, percent), docs, percent), "links")
-
-    waiting = shared.where(F.col("members") > small_bucket).select("bucket", "doc_id")
-    leaders = 4
-    while not waiting.isEmpty():
-        known = connected_components(links).withColumnRenamed("node", "doc_id")
-        waiting = waiting.join(known, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        split = waiting.groupBy("bucket").agg(F.min("component").alias("p"), F.max("component").alias("q"))
-        waiting = waiting.join(split.where("p < q").select("bucket"), "bucket")
-        # Members of late components lead first: the large component of a group of copies tends to be early.
-        turn = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("component").desc(), "doc_id"))
-        waiting = keep(waiting.withColumn("turn", turn), "waiting")
-        pairs = (
-            waiting.where(F.col("turn") <= leaders)
-            .alias("x")
-            .join(waiting.alias("y"), "bucket")
-            .where("x.component <> y.component")
-            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-        )
-        found = _confirmed(_alike(pairs, classes, percent), docs, percent)
-        links = keep(links.unionByName(found), "links")
-        waiting = waiting.where(F.col("turn") > leaders).select("bucket", "doc_id")
-        leaders *= 4
-    return links
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("block", "ascending"), ("doc_id", "ascending")])
+        shingles = group.column("shingles").combine_chunks()
+        values, bounds = shingles.flatten().to_numpy(), np.concatenate(([0], np.cumsum(shingles.value_lengths())))
+        sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        ids = group.column("doc_id").to_numpy()
+        links = np.array(joining_links(sets, group.column("block").to_numpy(), percent), dtype=np.int64).reshape(-1, 2)
+        return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+
+    return met.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, small_bucket: int = SMALL_BUCKET) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets are at least ``percent`` % similar.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
@@ -214,11 +205,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, small_bucket: int = SMAL
     classes = keep(
         sketches.where("n_shingles > 0 and doc_id is not null")
         .groupBy(*prints)
-        .agg(*(F.min_by(c, "doc_id").alias(c) for c in ("lefts", "rights", "sketch")), F.min("doc_id").alias("class_id"))
+        .agg(*(F.min_by(c, "doc_id").alias(c) for c in ("lefts", "rights")), F.min("doc_id").alias("class_id"))
         .withColumnRenamed("class_id", "doc_id"),
         "classes",
     )
-    groups = connected_components(_links(classes, docs, percent, small_bucket))
+    groups = connected_components(_links(classes, docs, percent))
     named = classes.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         *prints, F.coalesce("component", "doc_id").alias("component_id")
     )
