@@ -19,9 +19,11 @@ byte-level BPE vocabulary of GPT-2, which its tokenizer shares, framed by
 
 from __future__ import annotations
 
+import hashlib
 import os
+import re
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -85,6 +87,26 @@ def _broadcast_file(path: str):
     return spark.sparkContext.broadcast(payload)
 
 
+def _named(counter: Counter, *parts: object) -> Counter:
+    """Mark a counter with a digest of all that its counts depend on."""
+    digest = hashlib.sha256()
+    for part in parts:
+        digest.update(part if isinstance(part, bytes) else repr(part).encode("utf-8"))
+        digest.update(b"\0")
+    counter.fingerprint = digest.hexdigest()
+    return counter
+
+
+def fingerprint(counters: Mapping[str, Counter]) -> str:
+    """A short name for a set of counters that changes with any of their files or options.
+
+    A counter made elsewhere goes by its expression; give it a ``fingerprint``
+    attribute where that doesn't tell its versions apart.
+    """
+    marks = [(name, getattr(c, "fingerprint", None) or str(c(F.col("text")))) for name, c in sorted(counters.items())]
+    return hashlib.sha256(repr(marks).encode("utf-8")).hexdigest()[:16]
+
+
 def tokenizer_counter(
     path: str,
     *,
@@ -138,11 +160,15 @@ def tokenizer_counter(
     def counter(text: Column) -> Column:
         return udf(text).alias(name)
 
-    return counter
+    return _named(counter, "tokenizers", payload.value, template, added, split_special_tokens)
 
 
 def sentencepiece_counter(path: str, *, add_eos: bool = True, name: str = "tokens") -> Counter:
-    """Counter for a SentencePiece model file; ``add_eos`` adds one ``</s>``."""
+    """Counter for a SentencePiece model file; ``add_eos`` adds one ``</s>``.
+
+    The model's special tokens, such as ``</s>``, count as one token each where
+    they stand in a text; spaces next to them don't count.
+    """
     payload = _broadcast_file(path)
     extra = 1 if add_eos else 0
 
@@ -150,14 +176,23 @@ def sentencepiece_counter(path: str, *, add_eos: bool = True, name: str = "token
         import sentencepiece
 
         sp = sentencepiece.SentencePieceProcessor(model_proto=payload.value)
-        yield from _memo_counts(batches, lambda texts: [len(ids) + extra for ids in sp.encode(texts, num_threads=1)])
+        special = [sp.id_to_piece(i) for i in range(sp.get_piece_size()) if sp.is_control(i) or sp.is_unknown(i)]
+        names = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
+        pattern = re.compile(f" *(?:{names}) *" if names else "(?!)")
+
+        def encode(texts: list[str]) -> list[int]:
+            parts = [pattern.split(text) for text in texts]
+            flat = iter(sp.encode([part for own in parts for part in own], num_threads=1))
+            return [sum(len(next(flat)) for _ in own) + len(own) - 1 + extra for own in parts]
+
+        yield from _memo_counts(batches, encode)
 
     udf = F.pandas_udf(count_batches, "int").asNondeterministic()
 
     def counter(text: Column) -> Column:
         return udf(text).alias(name)
 
-    return counter
+    return _named(counter, "sentencepiece", payload.value, add_eos)
 
 
 def regex_counter(pattern: str, specials: int = 0) -> Counter:

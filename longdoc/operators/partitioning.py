@@ -27,18 +27,22 @@ def partition_by_id(df: DataFrame, n: int = 500, key: str = "article_id") -> Dat
 # A key with at least this many rows on the left is spread over SALT_WAYS tasks.
 HOT_ROWS = 100_000
 SALT_WAYS = 64
-# At most this many keys are treated as hot, which bounds the broadcast list.
-MAX_HOT_KEYS = 10_000
+# A hot key holds at least this share of all rows too, so there are at most as many as its inverse.
+HOT_SHARE = 1 / 10_000
 
 
 def hot_keys(df: DataFrame, keys: list[str], hot_rows: int = HOT_ROWS, counts: DataFrame | None = None) -> DataFrame:
-    """Keys holding at least ``hot_rows`` rows: a list of at most ``MAX_HOT_KEYS``.
+    """Keys holding at least ``hot_rows`` rows and a 10,000th of all.
+
+    So at most 10,000 keys are hot, a list that may be broadcast.
 
     ``counts`` may give precomputed per-key row counts in a column ``_n``.
     """
     if counts is None:
         counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.where(F.col("_n") >= hot_rows).orderBy(F.col("_n").desc()).limit(MAX_HOT_KEYS).select(*keys)
+    total = counts.agg(F.sum("_n").alias("_total"))
+    many = counts.where(F.col("_n") >= hot_rows).crossJoin(F.broadcast(total))
+    return many.where(F.col("_n") >= F.col("_total") * HOT_SHARE).select(*keys)
 
 
 def salted_join(

@@ -64,7 +64,7 @@ def count_tokens(
     The counted table is written as Parquet to ``out`` (replacing it) and
     returned from there, so later steps never recount.
     """
-    out = out or storage.job_path(spark, "count_tokens", storage.scope_of(root), "counted")
+    out = out or storage.output_path(spark, "count_tokens", storage.scope_of(root), "counted")
     return materialize(counted_papers(spark, root, counters), out)
 
 

@@ -20,7 +20,7 @@ from longdoc.operators import ordering as oo
 from longdoc.operators import selection as so
 from longdoc.plans import counting
 from longdoc.plans.sql_parts import known_sql, position_sql, within_sql
-from longdoc.schema import PAPER_COLUMNS, PAPER_FIELDS, PAPER_SCHEMA, SPLITS
+from longdoc.schema import PAPER_COLUMNS, PAPER_FIELDS, PAPER_SCHEMA
 from longdoc.sources import jsonl, storage
 from longdoc.sources.tables import materialize, read_papers, read_table
 
@@ -95,7 +95,7 @@ def split_selection(
 
 def _write_split_outputs(df: DataFrame, out: str, schema: T.StructType) -> DataFrame:
     jsonl.write_splits(df, out)
-    return jsonl.read_splits(df.sparkSession, out, SPLITS, schema)
+    return jsonl.read_splits(df.sparkSession, out, schema=schema)
 
 
 def select_samples(
@@ -107,7 +107,7 @@ def select_samples(
     out: str | None = None,
 ) -> DataFrame:
     """Select samples from the counted papers and write them as JSON lines in position order."""
-    out = out or storage.job_path(spark, "select_samples", storage.scope_of(root), "selected")
+    out = out or storage.output_path(spark, "select_samples", storage.scope_of(root), "selected")
     counted = read_table(spark, root, "counted_papers")
     chosen = select_samples_df(counted, cap, k, seed).select(*PAPER_COLUMNS, "position")
     chosen.orderBy("position", "article_id").write.mode("overwrite").json(out)
@@ -116,7 +116,7 @@ def select_samples(
 
 def split_dataset(spark: SparkSession, root: str, seed: int = oo.DEFAULT_SEED, out: str | None = None) -> DataFrame:
     """Divide all papers into exact 80/10/10 train, val and test outputs by seeded order."""
-    out = out or storage.job_path(spark, "split_dataset", storage.scope_of(root), "splits")
+    out = out or storage.output_path(spark, "split_dataset", storage.scope_of(root), "splits")
     papers = read_papers(spark, root).withColumnRenamed("split", "source_split")
     labelled = oo.assign_splits(papers, seed=seed)
     schema = T.StructType(PAPER_FIELDS + [T.StructField("source_split", T.StringType()), POSITION_FIELD])
@@ -133,7 +133,7 @@ def select_and_split(
     out: str | None = None,
 ) -> DataFrame:
     """Select samples from the counted papers, then write exact train, val and test outputs."""
-    out = out or storage.job_path(spark, "select_and_split", storage.scope_of(root), "splits")
+    out = out or storage.output_path(spark, "select_and_split", storage.scope_of(root), "splits")
     counted = read_table(spark, root, "counted_papers")
     labelled = split_selection(counted, cap, k, seed).select(*PAPER_COLUMNS, "position", "split")
     written = _write_split_outputs(labelled, out, T.StructType(PAPER_FIELDS + [POSITION_FIELD]))
@@ -176,7 +176,7 @@ def curate(
     out: str | None = None,
 ) -> DataFrame:
     """The curation workflow end to end over the val and test papers."""
-    out = out or storage.job_path(spark, "curate_corpus", storage.scope_of(root))
+    out = out or storage.output_path(spark, "curate_corpus", storage.scope_of(root))
     pooled = counting.combine(
         read_papers(spark, root, ["test"]).drop("split"), read_papers(spark, root, ["val"]).drop("split")
     ).select(*PAPER_COLUMNS)
@@ -207,7 +207,7 @@ def flat_training_pairs(
     out: str | None = None,
 ) -> DataFrame:
     """Select and split the counted papers, then write them flattened, one folder per split."""
-    out = out or storage.job_path(spark, "flat_training_pairs", storage.scope_of(root), "splits")
+    out = out or storage.output_path(spark, "flat_training_pairs", storage.scope_of(root), "splits")
     counted = read_table(spark, root, "counted_papers")
     flat = flatten(split_selection(counted, cap, k, seed)).select(
         "article_id", "article_text", "abstract_text", "position", "split"
@@ -226,14 +226,14 @@ def flat_training_pairs(
 
 def clean_headings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Remove LaTeX section markers from every heading, one output per split."""
-    out = out or storage.job_path(spark, "clean_headings", storage.scope_of(root), "splits")
+    out = out or storage.output_path(spark, "clean_headings", storage.scope_of(root), "splits")
     papers = read_papers(spark, root).withColumn("section_names", hf.strip_heading_markers("section_names"))
     return _write_split_outputs(papers, out, PAPER_SCHEMA).select(*PAPER_COLUMNS, "split")
 
 
 def flatten_pairs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flatten every paper to article and abstract strings, one output folder per split."""
-    out = out or storage.job_path(spark, "flatten_pairs", storage.scope_of(root), "splits")
+    out = out or storage.output_path(spark, "flatten_pairs", storage.scope_of(root), "splits")
     flat = flatten(read_papers(spark, root))
     schema = T.StructType(
         [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from longdoc.operators import ordering as oo
 from longdoc.operators.partitioning import partition_by_id
 from longdoc.plans.counting import combine
-from longdoc.schema import PAPER_COLUMNS, PAPER_SCHEMA, PAPER_WITH_SPLIT_SCHEMA, SPLITS
+from longdoc.schema import PAPER_COLUMNS, PAPER_SCHEMA, PAPER_WITH_SPLIT_SCHEMA
 from longdoc.sources import jsonl, storage
 from longdoc.sources.tables import read_papers, read_split
 
@@ -28,17 +28,17 @@ FROM papers WHERE split IN ('val', 'test')"""
 
 def jsonl_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the papers as JSON lines and read them back with the paper schema."""
-    out = out or storage.job_path(spark, "jsonl_roundtrip", storage.scope_of(root), "papers")
+    out = out or storage.output_path(spark, "jsonl_roundtrip", storage.scope_of(root), "papers")
     jsonl.write_jsonl(read_papers(spark, root), out)
     return jsonl.read_jsonl(spark, out, PAPER_WITH_SPLIT_SCHEMA)
 
 
 def split_folders_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write one JSON-lines folder per split and read the root back with the split column."""
-    out = out or storage.job_path(spark, "split_folders_roundtrip", storage.scope_of(root), "splits")
+    out = out or storage.output_path(spark, "split_folders_roundtrip", storage.scope_of(root), "splits")
     papers = read_papers(spark, root)
     jsonl.write_splits(papers, out)
-    return jsonl.read_splits(spark, out, SPLITS, PAPER_SCHEMA)
+    return jsonl.read_splits(spark, out, schema=PAPER_SCHEMA)
 
 
 def single_file_export(
@@ -48,7 +48,7 @@ def single_file_export(
 
     Positions are computed within each split, so each file starts at 1.
     """
-    out = out or storage.job_path(spark, "single_file_export", storage.scope_of(root), "files")
+    out = out or storage.output_path(spark, "single_file_export", storage.scope_of(root), "files")
     ordered = oo.seeded_shuffle(read_papers(spark, root), seed=seed, within=("split",))
     jsonl.export_single_files(ordered.select(*PAPER_COLUMNS, "position", "split"), out, ["position", "article_id"])
     lines = jsonl.read_lines_numbered(spark, out)

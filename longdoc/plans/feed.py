@@ -113,7 +113,7 @@ FROM d"""
 
 def classified_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Every delivered line with split, status and parsed fields, written once."""
-    out = out or storage.job_path(spark, "feed", storage.scope_of(root), "classified")
+    out = out or storage.output_path(spark, "feed", storage.scope_of(root), "classified")
     feed = read_table(spark, root, "paper_feed")
     return materialize(fs.classify(feed).drop("raw_line"), out)
 
@@ -126,7 +126,7 @@ def feed_line_status(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Valid delivered records as a paper table; invalid lines go to a quarantine table."""
-    out = out or storage.job_path(spark, "parse_feed", storage.scope_of(root))
+    out = out or storage.output_path(spark, "parse_feed", storage.scope_of(root))
     lines = classified_lines(spark, root, f"{out}/classified")
     lines.where(F.col("status") != "ok").select("line_id", "status").write.mode("overwrite").parquet(f"{out}/quarantine")
     return materialize(lines.where(F.col("status") == "ok").select(*PARSED_COLUMNS), f"{out}/papers")
@@ -167,7 +167,7 @@ def current_corpus(lines: DataFrame) -> DataFrame:
 
 def current_feed_corpus(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The current paper set: each file's newest-written delivery replaces the older ones."""
-    out = out or storage.job_path(spark, "current_feed_corpus", storage.scope_of(root))
+    out = out or storage.output_path(spark, "current_feed_corpus", storage.scope_of(root))
     lines = classified_lines(spark, root, f"{out}/classified")
     return materialize(current_corpus(lines), f"{out}/papers")
 
@@ -184,7 +184,7 @@ def curate_from_feed(
     """The curation workflow over the current val and test records of the feed."""
     from longdoc.plans import curation
 
-    out = out or storage.job_path(spark, "curate_from_feed", storage.scope_of(root))
+    out = out or storage.output_path(spark, "curate_from_feed", storage.scope_of(root))
     corpus = current_feed_corpus(spark, root, f"{out}/current")
     rows = corpus.where(F.col("split").isin("val", "test")).select("line_id", *PAPER_COLUMNS)
     curated = curation.curate_rows(spark, rows, counters, cap, k, seed, f"{out}/curated")

@@ -26,9 +26,8 @@ from longdoc.schema import COUNTED_SCHEMA, PAPER_COLUMNS
 from longdoc.sources import storage
 from longdoc.sources.tables import read_split
 
-DEFAULT_CHUNKS = 16
-# Bodies per committed chunk below which fewer chunks are used.
-CHUNK_ROWS = 5000
+# Text counted between two commits, the most that an interrupted run repeats.
+CHUNK_BYTES = 4 << 30
 
 
 def body_key(body: Column) -> Column:
@@ -47,12 +46,12 @@ def update_counted_table(
     rows: DataFrame,
     table_root: str,
     counters: Mapping[str, tk.Counter],
-    chunks: int = DEFAULT_CHUNKS,
 ) -> DataFrame:
     """Bring the counted table at ``table_root`` up to date with ``rows``; returns it."""
     names = list(counters)
     schema = _cache_schema(names)
-    cache_root = f"{table_root}/cache"
+    # Other counters give other counts, so each set of counters has a cache of its own.
+    cache_root = f"{table_root}/cache-{tk.fingerprint(counters)}"
     body = tf.join_sentences("article_text")
     keyed = rows.withColumn("_key", body_key(body))
 
@@ -62,12 +61,12 @@ def update_counted_table(
     wanted = keyed.select("_key.sha", "_key.bytes", body.alias("_body")).dropDuplicates(["sha", "bytes"])
     pending = wanted.join(cached().select("sha", "bytes"), ["sha", "bytes"], "left_anti")
     staging = f"{table_root}/_pending/{uuid.uuid4().hex}"
-    pending.withColumn("_bucket", F.conv(F.substring("sha", 1, 2), 16, 10).cast("int")).write.parquet(staging)
-    staged = spark.read.parquet(staging)
-    n_pending = staged.count()
-    n_chunks = max(1, min(chunks, n_pending // CHUNK_ROWS))
-    for chunk in range(n_chunks if n_pending else 0):
-        part = spread_for_udf(staged.where(F.pmod(F.col("_bucket"), F.lit(n_chunks)) == chunk))
+    n_chunks = -(-(pending.agg(F.sum(F.col("bytes") + 1)).first()[0] or 0) // CHUNK_BYTES)
+    if n_chunks:
+        # One folder per chunk, so that counting a chunk reads only its own bodies.
+        pending.withColumn("_chunk", F.pmod(F.xxhash64("sha"), F.lit(n_chunks))).write.partitionBy("_chunk").parquet(staging)
+    for chunk in range(n_chunks):
+        part = spread_for_udf(spark.read.parquet(staging).where(F.col("_chunk") == chunk))
         counted = part.select("sha", "bytes", *[c(F.col("_body")).cast("int").alias(n) for n, c in counters.items()])
         counted.write.mode("append").parquet(f"{cache_root}/run={uuid.uuid4().hex}")
     storage.delete_own(spark, staging)

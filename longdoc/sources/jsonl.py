@@ -8,6 +8,7 @@ replace their target folder and never write over their input.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql import types as T
 from longdoc.schema import PAPER_SCHEMA, SPLITS
 from longdoc.sources import storage
 
+# Spark's folder name for rows whose partition value is null or empty.
+_NULL_SPLIT = "__HIVE_DEFAULT_PARTITION__"
+
 
 def read_jsonl(spark: SparkSession, path: str, schema: T.StructType | None = PAPER_SCHEMA) -> DataFrame:
     """Read one record per line, whatever the file extension.
@@ -48,24 +52,34 @@ def write_splits(df: DataFrame, root: str, split_col: str = "split") -> None:
     df.write.mode("overwrite").partitionBy(split_col).json(root)
 
 
+def _split_of(entry: str) -> str | None:
+    """The split that a folder or file under a root holds, or None for other entries."""
+    if entry.startswith("split="):
+        return unquote(entry[len("split=") :])
+    stem, dot, suffix = entry.rpartition(".")
+    return stem if dot and suffix in ("txt", "jsonl") and not stem.startswith(("_", ".")) else None
+
+
 def read_splits(
     spark: SparkSession,
     root: str,
-    splits: Iterable[str] = SPLITS,
+    splits: Iterable[str] | None = None,
     schema: T.StructType = PAPER_SCHEMA,
 ) -> DataFrame:
     """Read the splits under one root into one table with a ``split`` column.
 
     Both layouts are read: ``split=<name>/`` folders and ``<name>.txt`` files.
-    A missing split contributes no rows.
+    By default every split found is read, whatever its name; of the ``splits``
+    asked for, a missing one contributes no rows.
     """
-    names = set(storage.list_names(spark, root))
+    wanted = None if splits is None else set(splits)
     parts = []
-    for split in splits:
-        for entry in (f"split={split}", f"{split}.txt", f"{split}.jsonl"):
-            if entry in names:
-                part = read_jsonl(spark, f"{root.rstrip('/')}/{entry}", schema)
-                parts.append(part.withColumn("split", F.lit(split)))
+    for entry in sorted(storage.list_names(spark, root)):
+        split = _split_of(entry)
+        if split is not None and (wanted is None or split in wanted):
+            # The path holds escapes such as %20 as they are; only the value is unescaped.
+            part = read_jsonl(spark, f"{root.rstrip('/')}/{entry}", schema)
+            parts.append(part.withColumn("split", F.lit(None if split == _NULL_SPLIT else split).cast("string")))
     if not parts:
         return spark.createDataFrame([], T.StructType(schema.fields + [T.StructField("split", T.StringType())]))
     out = parts[0]

@@ -31,9 +31,24 @@ def work_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def home_dir(spark: SparkSession) -> str:
+    """The folder that outlives the session, where jobs keep outputs and progress.
+
+    ``spark.longdoc.home`` names it, else ``spark.checkpoint.dir`` does. (Spark
+    puts a new folder below the latter for each session; that one is no home.)
+    """
+    folder = spark.conf.get("spark.longdoc.home", None) or spark.conf.get("spark.checkpoint.dir", None)
+    return folder.rstrip("/") if folder else work_dir(spark)
+
+
 def job_path(spark: SparkSession, *parts: str) -> str:
-    """A stable output path for a named job under the work folder."""
-    return "/".join([work_dir(spark), _OUTPUT_SUBDIR, *parts])
+    """The path at which a named job finds its progress again, also in a later session."""
+    return "/".join([home_dir(spark), _OUTPUT_SUBDIR, *parts])
+
+
+def output_path(spark: SparkSession, *parts: str) -> str:
+    """A new path for one run's output; results of earlier runs stay readable."""
+    return job_path(spark, *parts, new_version())
 
 
 def scope_of(source: str) -> str:
@@ -67,6 +82,39 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def file_stamps(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and time of change of a file, or of each file directly inside a folder."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return {}
+    return {s.getPath().getName(): f"{s.getLen()}-{s.getModificationTime()}" for s in fs.listStatus(p)}
+
+
+def stream_path(spark: SparkSession, source: str, *parts: str) -> str:
+    """Where a stream over the files at ``source`` keeps its progress.
+
+    File streams remember names only. Where a file that an earlier run read has
+    been replaced or removed, the stream starts afresh at a new path.
+    """
+    import json
+
+    base = job_path(spark, *parts)
+    found = file_stamps(spark, source)
+    starts = sorted(n for n in list_names(spark, base) if n.startswith("v="))
+    if starts:
+        seen = json.loads(read_text_file(spark, f"{base}/{starts[-1]}/_files.json") or "{}")
+        if any(found.get(name) != stamp for name, stamp in seen.items()):
+            starts = []
+    path = f"{base}/{starts[-1] if starts else new_version()}"
+    write_text_file(spark, f"{path}/_files.json", json.dumps(found))
+    return path
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small text file (markers and pointers)."""
     fs, p = _fs(spark, path)

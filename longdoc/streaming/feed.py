@@ -31,6 +31,7 @@ from longdoc.operators import selection as so
 from longdoc.schema import FEED_SCHEMA, PAPER_COLUMNS
 from longdoc.sources import feed as fs
 from longdoc.sources import storage
+from longdoc.sources.tables import table_path
 from longdoc.streaming import state
 
 PARSED_COLUMNS = ["line_id", "delivery_id", "file_name", "split"] + PAPER_COLUMNS
@@ -59,9 +60,17 @@ def run_batches(
 
 
 def _registered_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The feed table as a stream, be it one file or a folder of part files."""
+    path = table_path(root, "paper_feed")
+    if storage.is_folder(spark, path):
+        return feed_stream(spark, path)
     return feed_stream(spark, root, glob="paper_feed.parquet")
 
 
+def _progress(spark: SparkSession, root: str, job: str) -> str:
+    return storage.stream_path(spark, table_path(root, "paper_feed"), job, storage.scope_of(root))
+
+
 # -- parse -------------------------------------------------------------------
 
 
@@ -81,7 +90,7 @@ def parse_batches(out: str) -> Callable[[DataFrame, int], None]:
 
 def stream_parse_feed(spark: SparkSession, root: str, out: str | None = None, stream: DataFrame | None = None) -> DataFrame:
     """Parse the feed as it arrives: valid records to a paper table, others to a quarantine."""
-    out = out or storage.job_path(spark, "stream_parse_feed", storage.scope_of(root))
+    out = out or _progress(spark, root, "stream_parse_feed")
     run_batches(stream if stream is not None else _registered_stream(spark, root), out, parse_batches(out))
     return spark.read.schema(_parsed_schema()).parquet(f"{out}/papers").select(*PARSED_COLUMNS)
 
@@ -115,7 +124,7 @@ def stream_feed_status_counts(
     publishes the complete, updated table as a new version. A restart resumes
     from the stored state, so no line is counted twice.
     """
-    out = out or storage.job_path(spark, "stream_feed_status_counts", storage.scope_of(root))
+    out = out or _progress(spark, root, "stream_feed_status_counts")
     table = f"{out}/counts"
     counts = status_counts_stream(stream if stream is not None else _registered_stream(spark, root))
 
@@ -159,7 +168,7 @@ def stream_count_tokens(
     stream: DataFrame | None = None,
 ) -> DataFrame:
     """LED and PEGASUS-X body counts of valid val and test lines as they arrive."""
-    out = out or storage.job_path(spark, "stream_count_tokens", storage.scope_of(root))
+    out = out or _progress(spark, root, "stream_count_tokens")
     counters = counters or tk.default_counters()
     run_batches(stream if stream is not None else _registered_stream(spark, root), out, count_batches(out, counters))
     schema = T.StructType(
@@ -250,12 +259,16 @@ def stream_length_profile(
     stream: DataFrame | None = None,
 ) -> DataFrame:
     """Running token-length profile of valid delivered records."""
-    out = out or storage.job_path(spark, "stream_length_profile", storage.scope_of(root))
+    out = out or _progress(spark, root, "stream_length_profile")
     counters = counters or tk.report_counters()
     run_batches(stream if stream is not None else _registered_stream(spark, root), out, profile_batches(out, counters))
     hist = state.read_current(spark, f"{out}/histogram", HIST_SCHEMA)
     ids = state.read_log(spark, f"{out}/ids", IDS_SCHEMA).groupBy("article_id").agg(F.sum("n").alias("n"))
-    return profile_from_histogram(hist, ids)
+    found = profile_from_histogram(hist, ids)
+    # A tokenizer and field without any length yet have a row too, as in the batch profile.
+    pairs = spark.createDataFrame(list(pr.length_columns(list(counters))), "tokenizer string, field string")
+    zero = {"n_ids": 0, "n_distinct_ids": 0}
+    return F.broadcast(pairs).join(found, ["tokenizer", "field"], "left").fillna(zero).select(*found.columns)
 
 
 # -- current corpus and curation ----------------------------------------------
@@ -347,7 +360,7 @@ def stream_current_corpus(
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """The current paper set, upserted file by file as deliveries stream in."""
-    out = out or storage.job_path(spark, "stream_current_corpus", storage.scope_of(root))
+    out = out or _progress(spark, root, "stream_current_corpus")
     run_batches(stream if stream is not None else _registered_stream(spark, root), out, corpus_batches(out, compact_every))
     return current_corpus_view(spark, out)
 
@@ -406,7 +419,7 @@ def stream_curate_feed(
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """The curated train, val and test selection, kept up to date as deliveries stream in."""
-    out = out or storage.job_path(spark, "stream_curate_feed", storage.scope_of(root))
+    out = out or _progress(spark, root, "stream_curate_feed")
     counters = counters or tk.default_counters()
     run_batches(
         stream if stream is not None else _registered_stream(spark, root), out, curate_batches(out, counters, cap, k, seed, compact_every)

@@ -9,6 +9,7 @@ from longdoc.plans import approx, estimate, incremental
 from longdoc.schema import PAPER_SCHEMA, PAPER_WITH_SPLIT_SCHEMA
 from longdoc.sources import jsonl
 from longdoc.sources.tables import read_papers, read_table
+from longdoc.functions import text as tf
 from longdoc.functions import tokens as tk
 
 
@@ -98,13 +99,43 @@ def test_incremental_counts_resume_and_reuse(spark, data_dir, out_dir):
     counters = {"LEDtextT": tk.regex_counter("[^ ]+", 2), "PXtextT": tk.regex_counter("[^ ]{1,6}", 1)}
     table = f"{out_dir}/counted"
     first = incremental.incremental_count_tokens(spark, root, counters, table)
-    cache_parts = len(os.listdir(f"{table}/cache"))
+    cache = f"{table}/cache-{tk.fingerprint(counters)}"
+    cache_parts = len(os.listdir(cache))
     second = incremental.incremental_count_tokens(spark, root, counters, table)
-    assert len(os.listdir(f"{table}/cache")) == cache_parts
+    assert len(os.listdir(cache)) == cache_parts
     want = sorted(map(tuple, first.select("article_id", "LEDtextT", "PXtextT").collect()))
     assert sorted(map(tuple, second.select("article_id", "LEDtextT", "PXtextT").collect())) == want
     n_input = read_papers(spark, root, ["val", "test"]).count()
     assert second.count() == n_input
+    other = counters | {"LEDtextT": tk.regex_counter("[^ ]", 0)}
+    third = incremental.incremental_count_tokens(spark, root, other, table)
+    letters = F.length(F.replace(tf.join_sentences("article_text"), F.lit(" "), F.lit("")))
+    assert third.where(F.col("LEDtextT") != letters).isEmpty()
+
+
+def test_every_split_survives_the_round_trip(spark, out_dir):
+    splits = ["train", "extra set", "a/b", None]
+    papers = odd_rows(spark).limit(1).drop("split").crossJoin(spark.createDataFrame([(s,) for s in splits], "split string"))
+    jsonl.write_splits(papers, f"{out_dir}/splits")
+    back = jsonl.read_splits(spark, f"{out_dir}/splits")
+    assert {r.split for r in back.collect()} == set(splits)
+    assert [r.split for r in jsonl.read_splits(spark, f"{out_dir}/splits", ["train", "none"]).collect()] == ["train"]
+
+
+def test_special_tokens_of_a_sentencepiece_model_are_whole(spark):
+    texts = ["a </s> b", "a b", "", "</s></s>", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    counts = dict(map(tuple, rows.select("i", tk.pegasus_x_counter()(F.col("t"))).collect()))
+    assert counts == {0: 4, 1: 3, 2: 1, 3: 3, 4: 1}
+
+
+def test_a_run_leaves_earlier_outputs_readable(spark, data_dir):
+    from longdoc.plans import curation
+
+    first = curation.clean_headings(spark, f"{data_dir}/odd")
+    n = first.count()
+    curation.clean_headings(spark, f"{data_dir}/odd")
+    assert len(first.collect()) == n
 
 
 def test_interrupted_incremental_run_resumes_without_recounting(spark, data_dir, out_dir, monkeypatch):
@@ -112,7 +143,7 @@ def test_interrupted_incremental_run_resumes_without_recounting(spark, data_dir,
 
     from longdoc.functions import text as tf
 
-    monkeypatch.setattr(incremental, "CHUNK_ROWS", 1)
+    monkeypatch.setattr(incremental, "CHUNK_BYTES", 100_000)
     root = f"{data_dir}/sf0.1"
     bodies = read_papers(spark, root, ["val", "test"]).select(tf.join_sentences("article_text").alias("b"))
     target = bodies.orderBy(F.length("b").desc()).first().b
@@ -125,11 +156,13 @@ def test_interrupted_incremental_run_resumes_without_recounting(spark, data_dir,
         return s.str.len()
 
     table = f"{out_dir}/counted"
+    # Both sets of counters pass for the same, so the second run may use what the first has counted.
+    monkeypatch.setattr(tk, "fingerprint", lambda counters: "same")
     broken = {"LEDtextT": lambda c: flaky(c), "PXtextT": lambda c: F.length(c)}
     with pytest.raises(Exception):
         incremental.incremental_count_tokens(spark, root, broken, table)
-    cache = f"{table}/cache"
-    done_before = spark.read.parquet(cache).count() if os.path.exists(cache) else 0
+    cache = f"{table}/cache-same"
+    done_before = spark.read.schema("sha string").parquet(cache).count() if os.path.exists(cache) else 0
     assert done_before < n_distinct
 
     working = {"LEDtextT": lambda c: F.length(c), "PXtextT": lambda c: F.length(c)}

@@ -109,3 +109,22 @@ def test_replayed_compaction_batch_is_idempotent(spark, data_dir, tmp_path):
     second = sorted(r.line_id for r in streaming.update_corpus(batch, 1, out, compact_every=2).collect())
     want = sorted(r.line_id for r in batch_feed.current_feed_corpus(spark, f"{data_dir}/sf0.1").collect())
     assert first == second == want
+
+
+def test_streams_read_a_feed_of_many_files_and_notice_replaced_ones(spark, data_dir, tmp_path):
+    root = tmp_path / "tables"
+    paths = write_arrival_files(str(root / "paper_feed.parquet"), f"{data_dir}/sf0.1/paper_feed.parquet", 3)
+    want = rows(feed.feed_status_counts(spark, f"{data_dir}/sf0.1"))
+    assert rows(streaming.stream_feed_status_counts(spark, str(root))) == want
+    assert rows(streaming.stream_feed_status_counts(spark, str(root))) == want
+    table = pq.read_table(paths[0])
+    pq.write_table(table.slice(0, 1), paths[0])
+    assert rows(streaming.stream_feed_status_counts(spark, str(root))) == rows(feed.feed_status_counts(spark, str(root)))
+
+
+def test_profile_of_a_feed_without_papers_has_four_rows(spark, data_dir, tmp_path):
+    source = pq.read_table(f"{data_dir}/sf0.001/paper_feed.parquet")
+    (tmp_path / "paper_feed.parquet").mkdir()
+    pq.write_table(source.slice(0, 0), tmp_path / "paper_feed.parquet" / "none.parquet")
+    got = streaming.stream_length_profile(spark, str(tmp_path)).collect()
+    assert [(r.n_ids, r["mean"]) for r in got] == [(0, None)] * 4
