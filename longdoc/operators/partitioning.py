@@ -40,9 +40,8 @@ def hot_keys(df: DataFrame, keys: list[str], hot_rows: int = HOT_ROWS, counts: D
     """
     if counts is None:
         counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    many = counts.where(F.col("_n") >= hot_rows).crossJoin(F.broadcast(total))
-    return many.where(F.col("_n") >= F.col("_total") * HOT_SHARE).select(*keys)
+    total = counts.agg(F.sum("_n")).scalar()
+    return counts.where((F.col("_n") >= hot_rows) & (F.col("_n") >= total * HOT_SHARE)).select(*keys)
 
 
 def salted_join(
