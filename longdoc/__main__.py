@@ -6,12 +6,18 @@
 Locally, ``python -m longdoc id_counts --tables <folder>`` does the same.
 
 Jobs read the tables folder, write their outputs under the session's
-``spark.checkpoint.dir`` and print (or write) the returned table.
+``spark.checkpoint.dir`` and print (or write) the returned table. The two jobs
+over JSON-lines text files take the files' folder instead:
+
+    python -m longdoc curate_text_files --tables /data/text --out /data/curated --cap 8192 -k 1000
+    python -m longdoc report_text_file --tables /data/curated --file train.txt --report-type train
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
+import os
 
 from longdoc.plans import (
     approx,
@@ -23,7 +29,9 @@ from longdoc.plans import (
     headings,
     incremental,
     ordering,
+    releases,
     reports,
+    text_files,
 )
 from longdoc.streaming import feed as streaming
 
@@ -35,7 +43,8 @@ JOBS = {
     "select_samples": curation.select_samples,
     "split_dataset": curation.split_dataset,
     "select_and_split": curation.select_and_split,
-    "curate_corpus": curation.curate_corpus,
+    "curate_corpus": curation.curate,
+    "curate_text_files": text_files.curate_text_files,
     "flat_training_pairs": curation.flat_training_pairs,
     "clean_headings": curation.clean_headings,
     "flatten_pairs": curation.flatten_pairs,
@@ -43,6 +52,8 @@ JOBS = {
     "length_report": reports.length_report,
     "length_report_flat": reports.length_report_flat,
     "split_reports": reports.split_reports,
+    "report_text_file": reports.report_text_file,
+    "section_length_profile": reports.section_length_profile,
     "id_counts": reports.id_counts,
     "repeated_ids": reports.repeated_ids,
     "split_overlap": reports.split_overlap,
@@ -77,6 +88,9 @@ JOBS = {
     "parse_feed": feed.parse_feed,
     "current_feed_corpus": feed.current_feed_corpus,
     "delivery_versions": feed.delivery_versions,
+    "delivery_changes": feed.delivery_changes,
+    "refresh_corpus": releases.refresh_corpus,
+    "extend_release": releases.extend_release,
     "curate_from_feed": feed.curate_from_feed,
     "stream_parse_feed": streaming.stream_parse_feed,
     "stream_current_corpus": streaming.stream_current_corpus,
@@ -88,18 +102,43 @@ JOBS = {
 }
 
 
+def job_options(job, args: argparse.Namespace) -> dict[str, object]:
+    """The given options that are parameters of the job; any other one is an error."""
+    common = ("job", "tables", "tokenizers", "show", "write")
+    given = {name: value for name, value in vars(args).items() if name not in common and value is not None}
+    unknown = sorted(given.keys() - inspect.signature(job).parameters.keys())
+    if unknown:
+        raise SystemExit(f"{args.job} has no option {', '.join(unknown)}")
+    return given
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="longdoc", description="Run one longdoc job.")
     parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("--tables", required=True, help="folder holding papers.parquet, counted_papers.parquet, ...")
+    parser.add_argument("--tables", required=True, help="folder holding papers.parquet, ... or a job's text files")
+    parser.add_argument("--tokenizers", help="folder of the tokenizer files (default: TOKENIZER_DIR)")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--write", help="also write the result as Parquet to this folder")
+    own = parser.add_argument_group("options of single jobs")
+    own.add_argument("--out", help="folder for the job's outputs")
+    own.add_argument("--cap", type=int, help="most tokens a selected body may have")
+    own.add_argument("-k", type=int, help="how many papers to select")
+    own.add_argument("--seed", type=int, help="seed of the shuffle order")
+    own.add_argument("--partitions", type=int, help="tasks that count tokens")
+    own.add_argument("--file", help="text file to report on")
+    own.add_argument("--report-type", help="name of the report's type, part of its file name")
+    own.add_argument("--text-column", help="column measured as the text")
+    own.add_argument("--summary-column", help="column measured as the summary")
     args = parser.parse_args(argv)
+    job = JOBS[args.job]
+    options = job_options(job, args)
+    if args.tokenizers:
+        os.environ["TOKENIZER_DIR"] = args.tokenizers
 
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"longdoc-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables)
+    result = job(spark, args.tables, **options)
     if args.write:
         result.write.mode("overwrite").parquet(args.write)
     result.show(args.show, truncate=80)

@@ -45,6 +45,17 @@ def as_text(df: DataFrame, name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def json_field_text(line: Column | str, name: str) -> Column:
+    """Text of one field of a JSON line that holds either a sentence list or a string.
+
+    Measured as in ``as_text``, but decided for every line by itself.
+    """
+    quoted = "`" + name.replace("`", "``") + "`"
+    sentences = F.from_json(_col(line), f"{quoted} array<string>").getField(name)
+    string = F.from_json(_col(line), f"{quoted} string").getField(name)
+    return F.when(sentences.isNotNull(), strip_sentence_tags(sentences)).otherwise(F.coalesce(string, F.lit("")))
+
+
 def word_count(text: Column | str) -> Column:
     """Number of maximal runs of non-white-space characters in a string."""
     return F.regexp_count(_col(text), F.lit("[^" + WHITESPACE_CLASS[1:-1] + "]+"))

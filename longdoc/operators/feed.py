@@ -63,10 +63,55 @@ def keep_current(lines: DataFrame, current: DataFrame, broadcast_limit: int = BR
     delivery holding a third of all lines never lands in one join task;
     beyond the limit the join is left to the shuffle (and AQE's skew split).
     """
-    ids = current.select("delivery_id")
-    if ids.count() <= broadcast_limit:
-        ids = F.broadcast(ids)
-    return lines.join(ids, "delivery_id", "left_semi")
+    return lines.join(small(current.select("delivery_id"), broadcast_limit), "delivery_id", "left_semi")
+
+
+def small(table: DataFrame, limit: int = BROADCAST_DELIVERIES) -> DataFrame:
+    """``table``, to be broadcast if it has at most ``limit`` rows."""
+    return F.broadcast(table) if table.count() <= limit else table
+
+
+def successions(delivery_table: DataFrame) -> DataFrame:
+    """Each delivery with those of the same file written just before and just after it."""
+    written = Window.partitionBy("file_name").orderBy("created_at", "delivery_id")
+    return delivery_table.select(
+        "delivery_id",
+        F.lag("delivery_id").over(written).alias("previous_delivery_id"),
+        F.lead("delivery_id").over(written).alias("next_delivery_id"),
+    )
+
+
+def changed_ids(records: DataFrame) -> DataFrame:
+    """Ids that a delivery added, removed or changed against the one before it.
+
+    ``records`` has a ``record`` (any value that is equal for equal records) per
+    line, with its ``article_id``, ``file_name`` and the columns of
+    ``successions``. Every record takes part in two comparisons, as the newer
+    side with the delivery before and as the older side with the one after.
+    Sets of records are compared record by record with mergeable aggregates, so
+    an id with very many lines isn't gathered anywhere.
+    """
+    newer = F.struct("delivery_id", "previous_delivery_id", F.lit(True).alias("newer"))
+    older = F.struct(
+        F.col("next_delivery_id").alias("delivery_id"),
+        F.col("delivery_id").alias("previous_delivery_id"),
+        F.lit(False).alias("newer"),
+    )
+    step = ["delivery_id", "previous_delivery_id", "file_name", "article_id"]
+    return (
+        records.select("file_name", "article_id", "record", F.inline(F.array(newer, older)))
+        .where("delivery_id is not null and previous_delivery_id is not null")
+        .groupBy(*step, "record")
+        .agg(F.bool_or("newer").alias("newer"), F.bool_or(~F.col("newer")).alias("older"))
+        .groupBy(*step)
+        .agg(
+            F.bool_or("newer").alias("newer"),
+            F.bool_or("older").alias("older"),
+            F.bool_or(F.col("newer") != F.col("older")).alias("differs"),
+        )
+        .where("differs")
+        .select(*step, F.when(~F.col("older"), "added").when(~F.col("newer"), "removed").otherwise("changed").alias("change"))
+    )
 
 
 def current_lines(lines: DataFrame, delivery_table: DataFrame | None = None) -> DataFrame:

@@ -139,10 +139,6 @@ def write_report(lines: DataFrame, folder: str, file_name: str) -> str:
     staging = f"{folder.rstrip('/')}/_staging_{file_name}"
     # One partition sorted locally: a global orderBy would sample, recomputing the lengths.
     lines.coalesce(1).sortWithinPartitions("line_no").select("line").write.mode("overwrite").text(staging)
-    part = [n for n in storage.list_names(spark, staging) if n.startswith("part-")][0]
     target = f"{folder.rstrip('/')}/{file_name}"
-    if storage.exists(spark, target):
-        raise FileExistsError(f"report {target} exists; write each report to a new folder")
-    storage.rename(spark, f"{staging}/{part}", target)
-    storage.delete_own(spark, staging)
+    storage.publish_part(spark, staging, target)
     return target

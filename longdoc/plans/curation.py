@@ -140,6 +140,26 @@ def select_and_split(
     return written.select("article_id", "position", "split")
 
 
+def counted_selection(
+    rows: DataFrame,
+    counters: Mapping[str, tk.Counter] | None = None,
+    cap: int = so.DEFAULT_CAP,
+    k: int = so.DEFAULT_K,
+    out: str | None = None,
+) -> DataFrame:
+    """Count paper rows and keep the k longest that fit and have a known heading.
+
+    Headings come back blanked and counts are dropped. The heading test runs
+    before counting (it needs no counts), so papers without a known heading are
+    never tokenized. The counted table is written once, to ``out``.
+    """
+    out = out or storage.run_path(rows.sparkSession, "counted")
+    blanked = rows.withColumn("section_names", hf.blank_heading_punctuation("section_names"))
+    known = blanked.where(hf.has_known_heading("section_names"))
+    counted = materialize(counting.with_token_counts(known, "article_text", counters or tk.default_counters()), out)
+    return so.drop_helpers(so.longest(eligible(counted, cap), k))
+
+
 def curate_rows(
     spark: SparkSession,
     rows: DataFrame,
@@ -151,17 +171,10 @@ def curate_rows(
 ) -> DataFrame:
     """Count, select, order and split paper rows; returns the written split outputs.
 
-    Extra columns of ``rows`` (such as a line id) are carried through. The
-    heading test runs before counting (it needs no counts), so papers without
-    a known heading are never tokenized. The counted table is written once and
-    the selection reads it back.
+    Extra columns of ``rows`` (such as a line id) are carried through.
     """
     out = out or storage.run_path(spark, "curate")
-    counters = counters or tk.default_counters()
-    blanked = rows.withColumn("section_names", hf.blank_heading_punctuation("section_names"))
-    known = blanked.where(hf.has_known_heading("section_names"))
-    counted = materialize(counting.with_token_counts(known, "article_text", counters), f"{out}/counted")
-    labelled = split_selection(counted, cap, k, seed)
+    labelled = oo.assign_splits(counted_selection(rows, counters, cap, k, f"{out}/counted"), seed=seed)
     schema = T.StructType([f for f in labelled.schema.fields if f.name != "split"])
     return _write_split_outputs(labelled, f"{out}/splits", schema)
 

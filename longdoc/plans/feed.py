@@ -111,11 +111,33 @@ SELECT d.delivery_id, d.file_name, timezone('UTC', d.created_at) AS created_at,
 FROM d"""
 
 
-def classified_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every delivered line with split, status and parsed fields, written once."""
-    out = out or storage.output_path(spark, "feed", storage.scope_of(root), "classified")
-    feed = read_table(spark, root, "paper_feed")
-    return materialize(fs.classify(feed).drop("raw_line"), out)
+DELIVERY_CHANGES_SQL = f"""WITH {_PARSED_CTE},
+d AS (SELECT delivery_id, any_value(file_name) AS file_name, max(created_at) AS created_at FROM paper_feed GROUP BY delivery_id),
+steps AS (
+  SELECT delivery_id, file_name,
+         lag(delivery_id) OVER (PARTITION BY file_name ORDER BY created_at, delivery_id) AS previous_delivery_id
+  FROM d),
+r AS (
+  SELECT delivery_id, p.article_id AS article_id, list_sort(list_distinct(list(CAST(to_json(p) AS VARCHAR)))) AS records
+  FROM parsed GROUP BY delivery_id, p.article_id),
+ids AS (
+  SELECT s.*, r.article_id FROM steps s JOIN r USING (delivery_id)
+  UNION
+  SELECT s.*, r.article_id FROM steps s JOIN r ON r.delivery_id = s.previous_delivery_id)
+SELECT i.delivery_id, i.previous_delivery_id, i.file_name, i.article_id,
+       CASE WHEN older.records IS NULL THEN 'added' WHEN newer.records IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM ids i
+LEFT JOIN r newer ON newer.delivery_id = i.delivery_id AND newer.article_id = i.article_id
+LEFT JOIN r older ON older.delivery_id = i.previous_delivery_id AND older.article_id = i.article_id
+WHERE i.previous_delivery_id IS NOT NULL AND newer.records IS DISTINCT FROM older.records"""
+
+REFRESHED_CORPUS_SQL = f"""WITH {_PARSED_CTE}, {_CURRENT_CTE},
+delivered AS (
+  SELECT p.article_id, p.article_text, p.abstract_text, p.labels, p.section_names, p.sections, split
+  FROM parsed WHERE delivery_id IN (SELECT delivery_id FROM cur))
+SELECT article_id, article_text, abstract_text, labels, section_names, sections, split
+FROM papers WHERE article_id NOT IN (SELECT article_id FROM delivered)
+UNION ALL SELECT * FROM delivered"""
 
 
 def feed_line_status(spark: SparkSession, root: str) -> DataFrame:
@@ -125,11 +147,13 @@ def feed_line_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Valid delivered records as a paper table; invalid lines go to a quarantine table."""
+    """Valid delivered records as a paper table; invalid lines are set aside with their reason."""
     out = out or storage.output_path(spark, "parse_feed", storage.scope_of(root))
-    lines = classified_lines(spark, root, f"{out}/classified")
-    lines.where(F.col("status") != "ok").select("line_id", "status").write.mode("overwrite").parquet(f"{out}/quarantine")
-    return materialize(lines.where(F.col("status") == "ok").select(*PARSED_COLUMNS), f"{out}/papers")
+    lines = fs.classify(read_table(spark, root, "paper_feed")).select(*PARSED_COLUMNS, "status")
+    lines = lines.withColumn("valid", F.col("status") == "ok")
+    # One write for both: valid=true holds the papers, valid=false the lines set aside with their reason.
+    lines.write.mode("overwrite").partitionBy("valid").parquet(out)
+    return spark.read.schema(lines.schema).parquet(out).where("valid").select(*PARSED_COLUMNS)
 
 
 def feed_status_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -159,17 +183,29 @@ def delivery_versions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def current_corpus(lines: DataFrame) -> DataFrame:
-    """Valid lines of each file's current delivery, from classified lines."""
-    table = fo.deliveries(lines.select("delivery_id", "file_name", "created_at", "received_at"))
-    return fo.current_lines(lines.where(F.col("status") == "ok"), table).select(*PARSED_COLUMNS)
+def delivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Papers that each redelivery of a file added, removed or changed against the delivery before it.
+
+    Only files delivered more than once are parsed.
+    """
+    feed = read_table(spark, root, "paper_feed")
+    steps = fo.successions(fo.deliveries(feed.select("delivery_id", "file_name", "created_at", "received_at")))
+    steps = steps.where("previous_delivery_id is not null or next_delivery_id is not null")
+    lines = feed.select("delivery_id", "file_name", "raw_line").join(fo.small(steps), "delivery_id")
+    # JSON text leaves out null fields but keeps empty lists, so the two differ.
+    record = F.sha2(F.to_json(F.struct(*PAPER_COLUMNS)), 256).alias("record")
+    valid = fs.classify(lines).where(F.col("status") == "ok")
+    return fo.changed_ids(valid.select(*steps.columns, "file_name", "article_id", record)).select(
+        "delivery_id", "previous_delivery_id", "file_name", "article_id", "change"
+    )
 
 
 def current_feed_corpus(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The current paper set: each file's newest-written delivery replaces the older ones."""
     out = out or storage.output_path(spark, "current_feed_corpus", storage.scope_of(root))
-    lines = classified_lines(spark, root, f"{out}/classified")
-    return materialize(current_corpus(lines), f"{out}/papers")
+    # Superseded deliveries are dropped before any line is parsed.
+    lines = fs.classify(fo.current_lines(read_table(spark, root, "paper_feed")))
+    return materialize(lines.where(F.col("status") == "ok").select(*PARSED_COLUMNS), f"{out}/papers")
 
 
 def curate_from_feed(

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from longdoc.functions import headings as hf
+from longdoc.functions import text as tf
 from longdoc.functions import tokens as tk
+from longdoc.operators import headings as ho
 from longdoc.operators import profile as pr
 from longdoc.operators import selection as so
+from longdoc.operators.partitioning import spread_for_udf
 from longdoc.plans.sql_parts import known_sql, within_sql
 from longdoc.schema import SPLITS
 from longdoc.sources import storage
@@ -87,10 +90,12 @@ LENGTH_HISTOGRAM_SQL = """SELECT counter, CAST(bucket_start AS INTEGER) AS bucke
 GROUP BY counter, bucket_start"""
 
 
-def _lengths(df: DataFrame, counters, text_col="article_text", sum_col="abstract_text") -> tuple[DataFrame, dict]:
+def _lengths(
+    df: DataFrame, counters, text_col="article_text", sum_col="abstract_text", text_of=None
+) -> tuple[DataFrame, dict]:
     counters = counters or tk.report_counters()
     names = pr.length_columns(list(counters))
-    return pr.with_lengths(df, text_col, sum_col, counters), names
+    return pr.with_lengths(df, text_col, sum_col, counters, text_of), names
 
 
 def length_profile(spark: SparkSession, root: str, counters: Mapping[str, tk.Counter] | None = None) -> DataFrame:
@@ -99,8 +104,8 @@ def length_profile(spark: SparkSession, root: str, counters: Mapping[str, tk.Cou
     return pr.profile(df, "article_id", names)
 
 
-def _report(spark, df, counters, input_name: str, report_type: str, out: str | None) -> DataFrame:
-    lengths, names = _lengths(df, counters)
+def _report(spark, df, counters, input_name: str, report_type: str, out: str | None, **texts) -> DataFrame:
+    lengths, names = _lengths(df, counters, **texts)
     lines = pr.report_lines(lengths, "article_id", names)
     folder = out or storage.run_path(spark, "length_report")
     path = pr.write_report(lines, folder, f"analysis_{report_type}_{input_name}")
@@ -133,6 +138,73 @@ def length_report_flat(
     return _report(spark, read_table(spark, root, "flat_pairs"), counters, "flat_pairs", report_type, out)
 
 
+def report_text_file(
+    spark: SparkSession,
+    data_root: str,
+    file: str,
+    report_type: str,
+    text_column: str = "article_text",
+    summary_column: str = "abstract_text",
+    counters: Mapping[str, tk.Counter] | None = None,
+) -> DataFrame:
+    """The 18-line report over a JSON-lines file, for the text and summary columns named.
+
+    A field may hold a list of sentences, which are joined and lose their
+    sentence tags, or a string, which is measured as it is; a missing one is
+    empty. The report goes to ``analysis/analysis_<type>_<file>`` below the root.
+    """
+    root = data_root.rstrip("/")
+    lines = spark.read.text(f"{root}/{file}")
+    entries = lines.select(F.from_json("value", "article_id string").article_id.alias("article_id"), "value")
+    return _report(
+        spark,
+        entries,
+        counters,
+        file,
+        report_type,
+        f"{root}/analysis",
+        text_col=text_column,
+        sum_col=summary_column,
+        text_of=lambda _, name: tf.json_field_text("value", name),
+    )
+
+
+def section_length_profile(
+    spark: SparkSession, root: str, counters: Mapping[str, tk.Counter] | None = None
+) -> DataFrame:
+    """Section lengths in tokens per section type and tokenizer, over all papers.
+
+    A section's type is the class of the last keyword in its heading, or
+    ``none``. All types appear; one without sections has null statistics.
+    """
+    counters = counters or tk.report_counters()
+    sections = spread_for_udf(read_papers(spark, root)).select("section_names", F.posexplode("sections").alias("pos", "section"))
+    classes = ho.hit_classes(F.array(F.get("section_names", F.col("pos"))))
+    texts = sections.select(
+        F.coalesce(F.try_element_at(classes, F.lit(-1)), F.lit("none")).alias("section_type"),
+        tf.strip_sentence_tags("section").alias("text"),
+    )
+    lengths = texts.select("section_type", *(count(F.col("text")).cast("int").alias(name) for name, count in counters.items()))
+    per_type = lengths.groupBy("section_type").agg(
+        F.count("*").alias("n"),
+        *(
+            F.struct(F.avg(c).alias("mean"), F.median(c).alias("median"), F.min(c).alias("min"), F.max(c).alias("max")).alias(name)
+            for name in counters
+            for c in [F.col(f"`{name}`")]
+        ),
+    )
+    types = spark.createDataFrame([(c,) for c in (*hf.CLASS_ORDER, "none")], "section_type string")
+    rows = [
+        F.struct(
+            F.lit(name).alias("tokenizer"),
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("n_sections"),
+            *(F.col(f"`{name}`")[s].alias(s) for s in ("mean", "median", "min", "max")),
+        )
+        for name in counters
+    ]
+    return types.join(per_type, "section_type", "left").select("section_type", F.inline(F.array(*rows)))
+
+
 def split_reports(
     spark: SparkSession,
     root: str,

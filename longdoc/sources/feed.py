@@ -75,7 +75,8 @@ def _classify_batch(lines: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"status": [p[0] for p in pairs], "record": [p[1] for p in pairs]})
 
 
-_classify = F.pandas_udf(_classify_batch, _CHECK_TYPE)
+# Marked non-deterministic so that a later filter on the status doesn't run it again.
+_classify = F.pandas_udf(_classify_batch, _CHECK_TYPE).asNondeterministic()
 
 
 def file_split(file_name: Column | str = "file_name") -> Column:

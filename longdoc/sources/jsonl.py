@@ -7,7 +7,7 @@ replace their target folder and never write over their input.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +47,23 @@ def write_jsonl(df: DataFrame, path: str, single_file: bool = False, order_by: l
     df.write.mode("overwrite").json(path)
 
 
+def write_file(df: DataFrame, path: str, order_by: Sequence[str] = (), columns: Sequence[str] = ()) -> None:
+    """Write ``columns`` (default: all) of the rows as one new JSON-lines file.
+
+    Null fields are written too, so every line names every column. One task
+    writes the file; without ``order_by`` it streams the rows, so hand over a
+    table that is already computed.
+    """
+    spark = df.sparkSession
+    if storage.exists(spark, path):
+        raise FileExistsError(f"{path} exists; write to a new file")
+    folder, _, name = path.rpartition("/")
+    staging = f"{folder}/_staging_{name}"
+    rows = df.repartition(1).sortWithinPartitions(*order_by) if order_by else df.coalesce(1)
+    rows.select(*(columns or df.columns)).write.option("ignoreNullFields", "false").json(staging)
+    storage.publish_part(spark, staging, path)
+
+
 def write_splits(df: DataFrame, root: str, split_col: str = "split") -> None:
     """Write one JSON-lines folder per split, ``<root>/split=<name>/``."""
     df.write.mode("overwrite").partitionBy(split_col).json(root)

@@ -148,6 +148,18 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, spark._jvm.org.apache.hadoop.fs.Path(dst)))
 
 
+def publish_part(spark: SparkSession, staging: str, target: str) -> None:
+    """Move the one part file this run wrote to ``staging`` to ``target``, which must be new."""
+    if exists(spark, target):
+        raise FileExistsError(f"{target} exists; write to a new file")
+    parts = [n for n in list_names(spark, staging) if n.startswith("part-")]
+    if parts:
+        rename(spark, f"{staging}/{parts[0]}", target)
+    else:
+        write_text_file(spark, target, "")
+    delete_own(spark, staging)
+
+
 def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (staging output)."""
     fs, p = _fs(spark, path)

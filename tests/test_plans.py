@@ -2,9 +2,11 @@
 
 import re
 
+from longdoc.operators import feed as fo
 from longdoc.operators import ordering as oo
 from longdoc.plans import counting, headings, ordering, reports
-from longdoc.sources.tables import read_papers
+from longdoc.sources import feed as fs
+from longdoc.sources.tables import read_papers, read_table
 
 
 def physical(df) -> str:
@@ -47,11 +49,8 @@ def test_no_unpartitioned_window_over_papers(spark, data_dir):
 
 
 def test_current_deliveries_are_broadcast_after_counting(spark, data_dir):
-    from longdoc.operators import feed as fo
-    from longdoc.plans import feed
-
     root = f"{data_dir}/sf0.01"
-    lines = feed.classified_lines(spark, root)
+    lines = read_table(spark, root, "paper_feed")
     plan = physical(fo.current_lines(lines))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert "SortMergeJoin" not in plan
@@ -62,3 +61,10 @@ def test_hot_ids_are_salted_in_the_position_join(spark):
     plan = physical(oo.seeded_shuffle(df, hot_rows=10, salt_ways=4))
     assert "_salt" in plan
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_feed_lines_are_checked_once_and_only_if_current(spark, data_dir):
+    lines = fs.classify(fo.current_lines(read_table(spark, f"{data_dir}/sf0.1", "paper_feed")))
+    plan = physical(lines.where("status = 'ok'").select("article_id"))
+    assert len(re.findall(r"ArrowEvalPython \[", plan)) == 1
+    assert plan.index("ArrowEvalPython") < plan.index("BroadcastHashJoin")

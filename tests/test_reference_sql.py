@@ -2,7 +2,7 @@
 
 import pytest
 
-from longdoc.plans import curation, datasets, feed, headings, ordering, reports
+from longdoc.plans import curation, datasets, feed, headings, ordering, releases, reports
 from tests.compare import assert_same
 
 CASES = [
@@ -43,6 +43,8 @@ CASES = [
     (feed.parse_feed, feed.PARSE_FEED_SQL),
     (feed.current_feed_corpus, feed.CURRENT_FEED_CORPUS_SQL),
     (feed.delivery_versions, feed.DELIVERY_VERSIONS_SQL),
+    (feed.delivery_changes, feed.DELIVERY_CHANGES_SQL),
+    (releases.refresh_corpus, feed.REFRESHED_CORPUS_SQL),
 ]
 
 
