@@ -99,10 +99,19 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _buckets(classes: DataFrame) -> DataFrame:
-    """One row per document class and hash table: (bucket, doc_id)."""
-    left = classes.select("doc_id", "rights", F.posexplode("lefts").alias("i", "left"))
-    both = left.select("doc_id", "i", "left", F.posexplode("rights").alias("j", "right"))
-    return both.select(F.xxhash64("i", "j", "left", "right").alias("bucket"), "doc_id")
+    """The buckets that a document class may share with others: (bucket, doc_id).
+
+    Classes can only agree on a key where they agree on its left half, so the
+    halves are compared first, and only those that several classes have are
+    combined with the right ones.
+    """
+    halves = classes.select("doc_id", F.posexplode("lefts").alias("i", "left")).select(
+        F.xxhash64("i", "left").alias("half"), "doc_id"
+    )
+    common = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
+    shared = halves.join(common, "half", "left_semi").join(classes.select("doc_id", "rights"), "doc_id")
+    keys = keep(shared, "halves").select("doc_id", "half", F.posexplode("rights").alias("j", "right"))
+    return keys.select(F.xxhash64("half", "j", "right").alias("bucket"), "doc_id")
 
 
 def _candidate_groups(classes: DataFrame) -> DataFrame:
