@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longdoc.llm.components import connected_components
-from longdoc.llm.tables import keep, read
+from longdoc.llm.tables import keep, marked, read
 from longdoc.llm.words import (
     BETWEEN_SPACES,
     distinct_per_text,
@@ -176,7 +176,9 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     fields = "doc_id long, component long, blocks int, block int, shingles array<long>"
     met = (
-        docs.join(members, "doc_id")
+        marked(docs, members, "candidate")
+        .where("candidate")
+        .join(members, "doc_id")
         .select("doc_id", "component", "blocks", "block", "text")
         .mapInArrow(_sets, fields)
         .withColumn("other", other)
@@ -239,8 +241,13 @@ def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     All columns pass through. Rows with equal id and text are one document.
     """
-    gone = near_duplicates(docs, percent).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    groups = near_duplicates(docs, percent).select("doc_id", "kept")
+    ids = keep(groups.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")).where("n > 1 or not kept"), "gone")
+    # Only rows whose id is to go or repeats need a closer look; the others stay where they are.
+    rows = marked(docs, ids, "_looked_at")
+    looked_at = rows.where("_looked_at").join(ids.where("not kept").select("doc_id"), "doc_id", "left_anti")
+    left = looked_at.select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return rows.where("not _looked_at").select(*docs.columns).unionByName(left)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from longdoc.sources.storage import run_path
 from longdoc.sources.tables import table_path
 
+# Words of 64 bits in the bitmap of marked documents.
+MARK_WORDS = 1 << 20
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
@@ -21,3 +25,20 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = run_path(df.sparkSession, "llm", name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def marked(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """Add a boolean column: true for every row whose ``doc_id`` is in ``ids``, and few others.
+
+    A join on ``ids`` can then leave most texts where they are instead of
+    shuffling them all. The ids are marked in a bitmap of 67 million bits, kept
+    as a table of at most ``MARK_WORDS`` rows, which is safe to broadcast. The
+    more ids there are, the more other rows are marked too; none is missed, so
+    an exact join must follow.
+    """
+    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * MARK_WORDS))
+    word, place = F.shiftright(bit, 6), F.pmod(bit, F.lit(64)).cast("int")
+    flag = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = ids.select(word.alias("_mark_word"), flag.alias("_mark")).groupBy("_mark_word").agg(F.bit_or("_mark").alias("_marks"))
+    rows = docs.join(F.broadcast(words), word == F.col("_mark_word"), "left")
+    return rows.select(*(docs[c] for c in docs.columns), F.coalesce(F.getbit("_marks", place) == 1, F.lit(False)).alias(name))
