@@ -5,6 +5,10 @@ of byte trigrams. A text is a mixture: expectation-maximisation estimates which
 share of its words each language wrote. Growing sets of languages are fitted,
 and a further language has to raise the likelihood by more than a penalty that
 grows with the logarithm of the word count.
+
+Shares only compare the languages with each other. Whether any of them fits is
+told by the mean log-likelihood per letter: in an unknown language or in
+gibberish it lies far below that of labelled texts.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from longdoc.llm.tables import read
 from longdoc.llm.words import text_slices
@@ -25,6 +29,11 @@ UNDETERMINED = "und"
 TRIGRAM_BUCKETS = 1 << 16
 MOST_LANGUAGES_PER_TEXT = 3
 MOST_LANGUAGES = 500
+# A text fits a language unless its letters are less likely than those of the language's labelled
+# texts by more than a factor of 4.5, five quartile distances and an allowance for the chance in short texts.
+_LEAST_GAP = 1.5
+_QUARTILE_DISTANCES = 5.0
+_SHORT_TEXT_GAP = 8.0
 _ROUNDS = 8
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[65:91] = _LETTER[97:123] = _LETTER[128:] = True
@@ -88,8 +97,11 @@ def learn_languages(labelled: DataFrame) -> tuple[list[str], np.ndarray]:
     return languages, np.log(table / table.sum(axis=0)).astype(np.float32)
 
 
-def _word_likelihoods(buckets: np.ndarray, starts: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Likelihood of every word under each language, relative to its best; one row per language."""
+def _word_likelihoods(buckets: np.ndarray, starts: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Likelihood of every word under each language, relative to its best, and the logarithm of that best.
+
+    The likelihoods have one row per language.
+    """
     logs = np.empty((table.shape[1], len(starts)), dtype=np.float32)
     ends = np.append(starts[1:], len(buckets))
     word = 0
@@ -99,7 +111,8 @@ def _word_likelihoods(buckets: np.ndarray, starts: np.ndarray, table: np.ndarray
         for k in range(table.shape[1]):
             logs[k, word:stop] = np.add.reduceat(table[:, k][own], starts[word:stop] - starts[word])
         word = stop
-    return np.exp(logs - logs.max(axis=0))
+    best = logs.max(axis=0)
+    return np.exp(logs - best), best
 
 
 def _fit(likelihoods: np.ndarray, sizes: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,13 +160,33 @@ def _shares(likelihoods: np.ndarray, first: np.ndarray) -> np.ndarray:
     return out
 
 
-def with_language(docs: DataFrame, languages: list[str], table: np.ndarray, name: str = "lang_pred", share: str = "score") -> DataFrame:
+def _letter_fit(likelihoods: np.ndarray, best: np.ndarray, first: np.ndarray, shares: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    """Mean log-likelihood per letter of each text under its mixture; 0 for a text without letters."""
+    mixed = (likelihoods * np.repeat(shares, np.diff(first), axis=1)).sum(axis=0)
+    sums = np.concatenate(([0.0], np.cumsum(np.log(np.maximum(mixed, np.float32(1e-30))) + best, dtype=np.float64)))
+    return (sums[first[1:]] - sums[first[:-1]]) / np.maximum(letters, 1)
+
+
+def with_language(
+    docs: DataFrame,
+    languages: list[str],
+    table: np.ndarray,
+    name: str = "lang_pred",
+    share: str = "score",
+    fit: str | None = None,
+    letters: str | None = None,
+) -> DataFrame:
     """Add the main language of each ``text`` and its share of the words (0 to 1).
 
     A text that is null or has no letter gets ``und`` and 0, as does every text
-    if no language was learned. Ties go to the first language in order. All
-    other columns pass through; columns of the two new names are replaced.
+    if no language was learned. Ties go to the first language in order. On
+    request, ``fit`` names a column for the mean log-likelihood per letter and
+    ``letters`` one for their number. All other columns pass through; columns
+    of the new names are replaced.
     """
+    new = [(name, StringType()), (share, DoubleType()), (fit, DoubleType()), (letters, LongType())]
+    added = [StructField(n, kind) for n, kind in new if n]
+    new_names = {f.name for f in added}
     model = docs.sparkSession.sparkContext.broadcast((languages, table))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,19 +198,25 @@ def with_language(docs: DataFrame, languages: list[str], table: np.ndarray, name
             known = pc.match_substring_regex(column, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
             choice = np.full(len(batch), len(languages))
             score = np.zeros(len(batch))
+            fits = np.zeros(len(batch))
+            lengths = np.zeros(len(batch), dtype=np.int64)
             if languages:
                 for row, data, offsets in text_slices(pc.utf8_lower(column), slice_bytes):
                     buckets, starts, first = _trigrams(data, offsets)
-                    shares = _shares(_word_likelihoods(buckets, starts, table), first)
+                    likelihoods, best = _word_likelihoods(buckets, starts, table)
+                    shares = _shares(likelihoods, first)
                     own = slice(row, row + len(offsets) - 1)
+                    lengths[own] = np.diff(np.append(starts, len(buckets))[first])
+                    if fit:
+                        fits[own] = _letter_fit(likelihoods, best, first, shares, lengths[own])
                     choice[own] = np.where(known[own], shares.argmax(axis=0), len(languages))
                     score[own] = np.where(known[own], np.minimum(shares.max(axis=0), 1), 0)
-            kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns, strict=True) if n not in (name, share)]
+            kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns, strict=True) if n not in new_names]
             found = [(name, pa.array(names[choice], type=pa.string())), (share, pa.array(score))]
+            found += [(n, pa.array(values)) for n, values in ((fit, fits), (letters, lengths)) if n]
             yield pa.RecordBatch.from_arrays([c for _, c in kept + found], names=[n for n, _ in kept + found])
 
-    fields = [f for f in docs.schema.fields if f.name not in (name, share)]
-    added = [StructField(name, StringType()), StructField(share, DoubleType())]
+    fields = [f for f in docs.schema.fields if f.name not in new_names]
     return docs.mapInArrow(predict, StructType(fields + added))
 
 
@@ -186,18 +225,40 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(True))
 
 
+def least_fits(labelled: DataFrame, languages: list[str], table: np.ndarray) -> dict[str, float]:
+    """Lowest mean log-likelihood per letter that a long text in each language may have.
+
+    Learned from ``labelled(text, lang)``, texts that didn't teach the
+    ``table``, as those fit it too well. Medians and quartiles keep mislabelled
+    texts from mattering. A language without such texts has no limit.
+    """
+    texts = labelled.where("text is not null and lang is not null").select("text", "lang")
+    judged = with_language(texts, languages, table, "_language", "_share", "_fit").where(F.col("_language") != UNDETERMINED)
+    quartiles = judged.groupBy("lang").agg(F.percentile_approx("_fit", [0.25, 0.5, 0.75], 1000).alias("q")).collect()
+    return {r["lang"]: r["q"][1] - _LEAST_GAP - _QUARTILE_DISTANCES * (r["q"][2] - r["q"][0]) for r in quartiles}
+
+
 def in_known_language(docs: DataFrame) -> DataFrame:
     """The documents written mainly in a language that the labelled ones teach.
 
     Texts without letters go, and so do those in which no language wrote a
-    third of the words. Without any labelled document nothing can be told and
-    all texts with letters stay.
+    third of the words and those that fit their main language far worse than
+    labelled texts do: other languages and gibberish. Texts of a few words
+    have to fit less well, as little can be told from them. Without any
+    labelled document nothing can be told and all texts with letters stay.
     """
-    languages, table = learn_languages(docs.where(~is_held_out(F.col("doc_id"))))
+    held_out = is_held_out(F.col("doc_id"))
+    languages, table = learn_languages(docs.where(~held_out))
     if not languages:
         return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    judged = with_language(docs, languages, table, "_language", "_share")
-    return judged.where((F.col("_language") != UNDETERMINED) & (F.col("_share") >= 1 / 3)).select(*docs.columns)
+    least = F.lit(None).cast("double")
+    limits = least_fits(docs.where(held_out), languages, table)
+    if limits:
+        least = F.create_map(*(F.lit(x) for pair in sorted(limits.items()) for x in pair))[F.col("_language")]
+    judged = with_language(docs, languages, table, "_language", "_share", "_fit", "_letters")
+    fits = F.col("_fit") >= least - _SHORT_TEXT_GAP / F.sqrt("_letters")
+    known = (F.col("_language") != UNDETERMINED) & (F.col("_share") >= 1 / 3) & F.coalesce(fits, F.lit(True))
+    return judged.where(known).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -178,6 +178,20 @@ def test_languages_on_held_out_documents(spark, data_dir):
     assert right > 0.97
 
 
+def test_only_known_languages_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    random = np.random.default_rng(4)
+    # Made-up gibberish: letters drawn at random.
+    noise = [" ".join("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz"), 6)) for _ in range(80)) for _ in range(20)]
+    gibberish = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(noise)], docs.schema)
+    # A few words can't tell a language.
+    unlearned = docs.where("lang = 'de' and length(text) > 100").withColumn("lang", F.lit(None).cast("string"))
+    kept = languages.in_known_language(docs.where("lang <> 'de'").unionByName(unlearned).unionByName(gibberish))
+    clean = docs.where(r"lang <> 'de' and text rlike '\\p{L}'").count()
+    assert kept.where("lang is not null").count() == clean
+    assert kept.where("lang is null").count() == 0
+
+
 def test_text_of_two_languages():
     likelihoods = np.array([[1.0] * 30 + [1e-3] * 10, [1e-3] * 30 + [1.0] * 10], dtype=np.float32)
     assert languages._shares(likelihoods, np.array([0, 40, 40]))[:, 0] == pytest.approx([0.75, 0.25], abs=0.02)
