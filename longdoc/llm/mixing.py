@@ -66,6 +66,7 @@ def mix_sources(
     share: float = SHARE,
     most: float = MOST_COPIES,
     seed: int = 17,
+    keys: tuple[str, ...] = (),
 ) -> DataFrame:
     """How often the mix takes each document of ``docs(doc_id, text, source)``.
 
@@ -74,32 +75,35 @@ def mix_sources(
     ``copies`` and ``taken`` (size times copies). Documents without a source
     form a source of their own, the last in order. A source without words has
     target 0 and gives no copies. The seed and the data decide alone, so reruns
-    agree; other columns are ignored.
+    agree. Columns named in ``keys`` come first in the result; others are
+    ignored.
     """
     source_key = F.when(F.col("source").isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), "source"))
-    sizes = keep(docs.select("doc_id", source_key.alias("source_key"), count_words(F.col("text")).alias("size")), "sizes")
+    size, text_hash = count_words(F.col("text")).alias("size"), F.xxhash64("text").alias("text_hash")
+    sizes = keep(docs.select(*keys, "doc_id", source_key.alias("source_key"), size, text_hash), "sizes")
     targets = source_targets(sizes, weights, share, most)
     # Sizes within about 4 % of each other share a step of the line.
     step = F.floor(F.log2(F.col("size") + 1) * 16)
-    ranked = with_rank(sizes, "source_key", [F.col("doc_id"), F.col("size")], "rank", coarse=step)
+    ranked = with_rank(sizes, "source_key", [F.col("doc_id"), F.col("size"), F.col("text_hash")], "rank", coarse=step)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     offset = (F.shiftrightunsigned(F.xxhash64("source_key", F.lit(seed)), 11)) / F.lit(float(1 << 53))
     crossed = F.floor((F.col("rank") + 1) * rate + offset) - F.floor(F.col("rank") * rate + offset)
     return (
         ranked.join(targets, "source_key")
         .withColumn("copies", F.least(crossed, F.ceil(F.lit(float(most)))).cast("long"))
-        .select("doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
+        .select(*keys, "doc_id", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken"))
     )
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document repeated as often as ``mix_sources`` takes it.
 
-    All columns pass through. A document without an id can't be looked up again
-    and is left out.
+    All columns pass through. Rows are told apart by a key written with them,
+    so documents without an id or with a repeated one get their own copies.
     """
-    copies = mix_sources(docs, **options).where("copies > 0").groupBy("doc_id").agg(F.min("copies").alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "mix_input")
+    copies = mix_sources(rows, **options, keys=("_row",)).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     return repeated.select(*docs.columns)
 
 

@@ -142,6 +142,15 @@ def test_mix_reaches_targets(spark):
     assert np.allclose(sources["taken"], sources.index, rtol=0.02)
 
 
+def test_mix_keeps_documents_without_an_id_of_their_own(spark):
+    rows = [(None if i % 2 else 7, f"{i} " + "w " * (i % 9), None, f"s{i % 3}") for i in range(600)]
+    docs = docs_of(spark, rows)
+    mix = mixing.mix_sources(docs, keys=("text",)).where("copies > 0").collect()
+    got = mixing.mixed_documents(docs).groupBy("doc_id", "text").count().collect()
+    assert {(r.doc_id, r.text): r["count"] for r in got} == {(r.doc_id, r.text): r.copies for r in mix}
+    assert {r.doc_id for r in got} == {None, 7}
+
+
 def test_new_shard_only_takes(spark):
     rows = [(i, "é" if i % 2 else None, None, None) for i in range(3000)] + [(None, "a", None, None)] * 2
     got = sharding.assign_shards(docs_of(spark, rows)).toPandas()
