@@ -151,8 +151,11 @@ class ItemIndex:
         starts, items = self.candidates(words)
         plausible = self._plausible(starts, items, words)
         starts, items = starts[plausible], items[plausible]
-        begin = np.maximum(starts, 0)
-        text = np.searchsorted(first, begin, side="right") - 1
+        # Where an item's first words are missing, its start lies in the text before. A text that holds enough
+        # of the item fills more than half of the words looked at, so it covers their middle.
+        most = (MOST_EDITS * self.lengths[items]).astype(np.int64)
+        low, high = np.maximum(starts - most, 0), np.minimum(starts + self.lengths[items] + most, len(words))
+        text = np.searchsorted(first, (low + high) // 2, side="right") - 1
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for at, item, t in zip(starts.tolist(), items.tolist(), text.tolist(), strict=True):
             wanted = self.items[item]

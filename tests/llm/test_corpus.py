@@ -116,6 +116,15 @@ def test_contamination_survives_edits_and_formatting(spark):
     assert sorted(r.doc_id for r in contamination.without_benchmark_text(docs, benchmark).collect()) == [100, 101, 102]
 
 
+def test_items_cut_off_at_the_edges_of_texts():
+    random = np.random.default_rng(8)
+    items = [random.integers(0, 1 << 63, 90).astype(np.uint64) for _ in range(40)]
+    texts = [part for item in items for part in (random.integers(0, 1 << 63, 60).astype(np.uint64), item[9:])]
+    first = np.cumsum([0, *map(len, texts)])
+    found = contamination.ItemIndex(items).hits(np.concatenate(texts), first)
+    assert {(text, item, edits) for text, item, edits, _ in found} == {(2 * k + 1, k, 9) for k in range(40)}
+
+
 def test_edit_distance_to_the_best_part():
     item = np.array([1, 2, 3, 4])
     assert contamination.edits_to_best_part(item, np.array([9, 1, 2, 3, 4, 9])) == 0
