@@ -141,6 +141,22 @@ def test_licenses(spark):
     assert got == {(k, k) for k in range(len(rows))}
 
 
+def test_common_notices_name_the_right_license(spark):
+    later = "as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    notices = {
+        "Licensed under the MIT License.": "MIT",
+        "This software is licensed under the MIT License.": "MIT",
+        f"you can redistribute it under the terms of the GNU General Public License {later.format(2)}": "GPL-2.0",
+        f"you can redistribute it under the terms of the GNU General Public License {later.format(3)}": "GPL-3.0",
+        f"you can modify it under the terms of the GNU Lesser General Public License {later.format(3)}": "LGPL-3.0",
+        f"you can modify it under the terms of the GNU Affero General Public License {later.format(3)}": "AGPL-3.0",
+        "The code is distributed under the BSD 3-Clause License": "BSD-3-Clause",
+    }
+    rows = [(k, f"{' '.join(words(40, k))} {text} {' '.join(words(40, 70 + k))}", None, None) for k, text in enumerate(notices)]
+    got = sorted((r.doc_id, r.license) for r in licenses.find_licenses(docs_of(spark, rows)).collect())
+    assert got == list(enumerate(notices.values()))
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, " ".join(["w"] * (1 + i % 50)), None, f"s{i % 3}" if i % 10 else None) for i in range(2000)]
     mix = mixing.mix_sources(docs_of(spark, rows)).toPandas()
