@@ -1,7 +1,8 @@
 """Leaked credentials in documents, with a random forest against false alarms.
 
-Long runs of key-like characters that hold a digit are candidates. Most are
-harmless: checksums, commit ids, paths, placeholders, long names. A forest
+Long runs of key-like characters are candidates, and so is whatever is assigned
+to or follows a word such as password, secret, token or key. Most are harmless:
+checksums, commit ids, paths, placeholders, names, plain words. A forest
 trained on labelled findings tells them apart by the candidate's length and
 make-up, by how much of it is dictionary words, by whether it is part of a path
 and by the words around it.
@@ -39,7 +40,7 @@ DICTIONARY = (
     "session setting snapshot source static style summary table template test text token update user value version your"
 ).split()
 SECRET_WORDS = (
-    "access api apikey auth authorization bearer client credential credentials key passwd password private pwd "
+    "access api apikey auth authorization bearer client credential credentials key passcode passphrase passwd password private pwd "
     "secret signing token"
 ).split()
 HARMLESS_WORDS = (
@@ -50,8 +51,14 @@ HARMLESS_WORDS = (
 _FEATURES = "doc_id long, start int, length int, features array<double>"
 _KEY_BYTES = np.zeros(256, dtype=bool)
 _KEY_BYTES[[*range(48, 58), *range(65, 91), *range(97, 123), *b"+/=_-."]] = True
-_DIGIT = np.zeros(256, dtype=bool)
-_DIGIT[48:58] = True
+_LETTER_OR_DIGIT = np.zeros(256, dtype=bool)
+_LETTER_OR_DIGIT[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+# A value in quotes or up to the next space; the bound keeps unclosed quotes from costing much.
+_NAMED = re.compile(
+    rb"""(?i)(?:pass(?:word|wd|phrase|code)|pwd|secret|token|key|credential)\w*+(?=[\s"'`\]:=])"""
+    rb"""(?=["'`\]]*+\s{0,3}+(?:(?::=|=>|={1,3}|:|is\s|was\s)\s{0,3}+)?+"""
+    rb"""(?:"([^"\n]{1,4096})"|'([^'\n]{1,4096})'|`([^`\n]{1,4096})`|([^\s"'`]\S{0,4095})))"""
+)
 _KNOWN = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 _WORD = re.compile(r"[a-z]+[0-9]*")
 
@@ -88,8 +95,23 @@ def features(found: str, before: str, after: str) -> list[float]:
     ]
 
 
+def _named_values(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(text, first byte, end) of values that a word for credentials announces."""
+    held = data.tobytes()
+    for text, (low, high) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+        for match in _NAMED.finditer(held, low, high):
+            start, end = match.span(match.lastindex)
+            if match.lastindex == 4:
+                end = start + len(match[4].rstrip(b".,;:)]}>\"'`"))
+            if end > start:
+                yield text, start, end
+
+
 def _candidates(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(text, first byte, end) of long key-like runs with a digit."""
+    """(text, first byte, end) of announced values and of other long key-like runs."""
+    named = sorted(set(_named_values(data, offsets)))
+    yield from named
+    ends_at = {end: start for _, start, end in named}
     key = _KEY_BYTES[data]
     change = np.empty(len(data) + 1, dtype=bool)
     change[0] = change[-1] = True
@@ -99,8 +121,13 @@ def _candidates(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, in
     starts, ends = cuts[:-1], cuts[1:]
     long = key[starts] & (ends - starts >= LEAST_LENGTH)
     for start, end in zip(starts[long].tolist(), ends[long].tolist(), strict=True):
-        if _DIGIT[data[start:end]].any():
-            yield int(np.searchsorted(offsets, start, side="right")) - 1, start, end
+        own = np.flatnonzero(_LETTER_OR_DIGIT[data[start:end]])
+        # Rules of dashes hold no key; a run that ends in an announced value, like password=..., is that value.
+        if len(own) and not any(ends_at.get(e, -1) >= start for e in range(start + int(own[-1]) + 1, end + 1)):
+            run = data[start:end].tobytes()
+            bare = run.strip(b".=-")
+            start += run.index(bare)
+            yield int(np.searchsorted(offsets, start, side="right")) - 1, start, start + len(bare)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,11 +141,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 before, found, after = (
                     data[a:b].tobytes().decode("utf-8", "ignore") for a, b in ((low, start), (start, end), (end, high))
                 )
-                bare = found.strip(".=-") or found
-                character = int(((data[offsets[text] : start] & 0xC0) != 0x80).sum()) + found.index(bare)
+                character = int(((data[offsets[text] : start] & 0xC0) != 0x80).sum())
                 texts.append(row + text)
-                places.append((character, len(bare)))
-                seen.append(features(bare, before, after))
+                places.append((character, len(found)))
+                seen.append(features(found, before, after))
             if texts:
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -242,6 +242,15 @@ def test_credentials_are_told_from_checksums(spark):
     assert [(r.doc_id, r.start, r.length) for r in credentials.find_credentials(docs, forest).collect()] == [(1, 11, 40)]
 
 
+def test_short_and_digit_free_credentials_are_candidates(spark):
+    # Made-up credentials.
+    texts = {'password = "hunter2"': "hunter2", "the password is ab@cd!ef": "ab@cd!ef", "x QWERTZUIOPASDFGHJKLY y": "QWERTZUIOPASDFGHJKLY"}
+    texts |= {"{'secret_key': 'é b'}": "é b", "password=abcdefgh12345678": "abcdefgh12345678"}
+    rows = [(k, text, None, None) for k, text in enumerate([*texts, "no candidate ------------------ here"])]
+    got = [(r.doc_id, rows[r.doc_id][1][r.start :][: r.length]) for r in credentials.describe_candidates(docs_of(spark, rows)).collect()]
+    assert sorted(got) == list(enumerate(texts.values()))
+
+
 def test_neighbours_recall_and_odd_vectors(spark):
     random = np.random.default_rng(0)
     points = random.normal(size=(5000, 16))
