@@ -157,7 +157,7 @@ def embedding_components(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     explained = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
     white = vectors.select("vec_id", _deviation(F.col("x"), model.rows, model.sums).alias("deviation"), model.apply(F.col("x")).alias("white"))
-    return white.select("vec_id", "deviation", F.posexplode("white").alias("place", "whitened")).select(
+    return white.select("vec_id", "deviation", F.posexplode_outer("white").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),
         F.lit(model.rows).cast("long").alias("n"),
