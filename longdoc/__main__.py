@@ -6,10 +6,13 @@
 Locally, ``python -m longdoc id_counts --tables <folder>`` does the same.
 
 Jobs read the tables folder, write their outputs under the session's
-``spark.checkpoint.dir`` and print (or write) the returned table. The two jobs
-over JSON-lines text files take the files' folder instead:
+``spark.checkpoint.dir`` and print (or write) the returned table. The jobs over
+JSON-lines text files take the files' folder instead:
 
     python -m longdoc curate_text_files --tables /data/text --out /data/curated --cap 8192 -k 1000
+    python -m longdoc select_text_file --tables /data/curated --out /data/smaller -k 500
+    python -m longdoc clean_text_files --tables /data/text --out /data/cleaned --partitions 200
+    python -m longdoc flatten_text_files --tables /data/cleaned
     python -m longdoc report_text_file --tables /data/curated --file train.txt --report-type train
 """
 
@@ -45,6 +48,9 @@ JOBS = {
     "select_and_split": curation.select_and_split,
     "curate_corpus": curation.curate,
     "curate_text_files": text_files.curate_text_files,
+    "select_text_file": text_files.select_text_file,
+    "clean_text_files": text_files.clean_text_files,
+    "flatten_text_files": text_files.flatten_text_files,
     "flat_training_pairs": curation.flat_training_pairs,
     "clean_headings": curation.clean_headings,
     "flatten_pairs": curation.flatten_pairs,
@@ -124,7 +130,8 @@ def main(argv: list[str] | None = None) -> None:
     own.add_argument("--cap", type=int, help="most tokens a selected body may have")
     own.add_argument("-k", type=int, help="how many papers to select")
     own.add_argument("--seed", type=int, help="seed of the shuffle order")
-    own.add_argument("--partitions", type=int, help="tasks that count tokens")
+    own.add_argument("--partitions", type=int, help="tasks that parse lines and count tokens")
+    own.add_argument("--step", choices=["select", "split"], help="run only this step of a selection")
     own.add_argument("--file", help="text file to report on")
     own.add_argument("--report-type", help="name of the report's type, part of its file name")
     own.add_argument("--text-column", help="column measured as the text")

@@ -7,6 +7,7 @@ shipped:
   loaded from a model file, inside an iterator pandas UDF. The file's bytes are
   broadcast once and the tokenizer is built once per task; texts are encoded in
   Arrow batches and counted whole, with truncation and padding off.
+  ``with_counts`` runs several of them in one UDF.
 * ``regex_counter`` counts regular-expression matches in the JVM. It is a cheap
   stand-in for quick estimates and checks, never a model count.
 
@@ -27,7 +28,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # UDF bodies of this module travel by value, so executors need not install the package.
@@ -50,32 +51,65 @@ ENCODE_CHUNK = 32
 MEMO_CHARS = 64_000_000
 
 
-def _memo_counts(batches, encode_many):
-    """Count a stream of text batches, encoding each distinct text once per task.
+def _memo_counts(batches, encoders):
+    """Count a stream of batches of text columns, encoding each distinct text once per task.
 
-    ``encode_many(texts)`` returns one count per text. Remembered texts are
-    evicted oldest first once their total length passes ``MEMO_CHARS``.
+    Every encoder maps texts to one count per text. Yields a frame per batch
+    with all counts of the first column, then those of the next. Remembered
+    texts are evicted oldest first once their total length passes ``MEMO_CHARS``.
     """
     from collections import OrderedDict
 
     memo: OrderedDict = OrderedDict()
     held = 0
-    for texts in batches:
-        values = texts.fillna("").tolist()
-        todo = [t for t in dict.fromkeys(values) if t not in memo]
-        for start in range(0, len(todo), ENCODE_CHUNK):
-            chunk = todo[start : start + ENCODE_CHUNK]
-            for text, n in zip(chunk, encode_many(chunk)):
-                memo[text] = n
-                held += len(text)
-        counts = []
-        for v in values:
-            memo.move_to_end(v)
-            counts.append(memo[v])
-        while held > MEMO_CHARS and len(memo) > 1:
-            old, _ = memo.popitem(last=False)
-            held -= len(old)
-        yield pd.Series(counts, dtype="int32")
+    for columns in batches:
+        frame = {}
+        for c, texts in enumerate(columns):
+            values = texts.fillna("").tolist()
+            todo = [t for t in dict.fromkeys(values) if t not in memo]
+            for start in range(0, len(todo), ENCODE_CHUNK):
+                chunk = todo[start : start + ENCODE_CHUNK]
+                for text, *counts in zip(chunk, *(encode(chunk) for encode in encoders)):
+                    memo[text] = counts
+                    held += len(text)
+            for v in values:
+                memo.move_to_end(v)
+            for k in range(len(encoders)):
+                frame[f"c{c}_{k}"] = pd.Series([memo[v][k] for v in values], dtype="int32")
+            while held > MEMO_CHARS and len(memo) > 1:
+                old, _ = memo.popitem(last=False)
+                held -= len(old)
+        yield pd.DataFrame(frame)
+
+
+def _counting_udf(starts, n_columns: int):
+    """A UDF over text columns that gives a struct with every encoder's count of every column."""
+
+    def count_batches(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+        # A single column comes as it is, several as a tuple.
+        columns = ((batch,) if isinstance(batch, pd.Series) else batch for batch in batches)
+        return _memo_counts(columns, [start() for start in starts])
+
+    fields = ", ".join(f"c{c}_{k} int" for c in range(n_columns) for k in range(len(starts)))
+    return F.pandas_udf(count_batches, fields).asNondeterministic()
+
+
+def with_counts(df: DataFrame, texts: Mapping[str, Column], counters: Mapping[str, Counter], name: Callable[[str, str], str]) -> DataFrame:
+    """Add the count of every text under every counter, as ``name(counter, text)``.
+
+    All tokenizers share one UDF, so each text is built once and goes to Python
+    once, however many of them count it.
+    """
+    inputs = {f"_text_{t}": column for t, column in texts.items()}
+    df = df.withColumns(inputs)
+    tokenizers = [c for c, counter in counters.items() if hasattr(counter, "start")]
+    counts = {name(c, t): counter(F.col(f"_text_{t}")).cast("int") for c, counter in counters.items() for t in texts if c not in tokenizers}
+    if tokenizers:
+        udf = _counting_udf([counters[c].start for c in tokenizers], len(texts))
+        df = df.withColumn("_counts", udf(*inputs))
+        counts |= {name(c, t): F.col(f"_counts.c{i}_{k}") for k, c in enumerate(tokenizers) for i, t in enumerate(texts)}
+    ordered = [name(c, t) for c in counters for t in texts]
+    return df.withColumns({n: counts[n] for n in ordered}).drop(*inputs, "_counts")
 
 
 def _broadcast_file(path: str):
@@ -87,8 +121,17 @@ def _broadcast_file(path: str):
     return spark.sparkContext.broadcast(payload)
 
 
-def _named(counter: Counter, *parts: object) -> Counter:
-    """Mark a counter with a digest of all that its counts depend on."""
+def _tokenizer_counter(start: Callable[[], Callable[[list[str]], list[int]]], name: str, *parts: object) -> Counter:
+    """A counter that runs a tokenizer, which ``start`` loads once per task.
+
+    It is marked with a digest of all that its counts depend on.
+    """
+    udf = _counting_udf([start], 1)
+
+    def counter(text: Column) -> Column:
+        return udf(text)["c0_0"].alias(name)
+
+    counter.start = start
     digest = hashlib.sha256()
     for part in parts:
         digest.update(part if isinstance(part, bytes) else repr(part).encode("utf-8"))
@@ -127,7 +170,7 @@ def tokenizer_counter(
     payload = _broadcast_file(path)
     added = tuple(added_tokens)
 
-    def count_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start() -> Callable[[list[str]], list[int]]:
         import os as _os
 
         # Spark already runs one task per core; a thread pool per task would oversubscribe.
@@ -153,14 +196,9 @@ def tokenizer_counter(
                 pairs.append((piece, tid))
             tok.post_processor = TemplateProcessing(single=template, special_tokens=pairs)
 
-        yield from _memo_counts(batches, lambda texts: [len(e.ids) for e in tok.encode_batch(texts, add_special_tokens=True)])
+        return lambda texts: [len(e.ids) for e in tok.encode_batch(texts, add_special_tokens=True)]
 
-    udf = F.pandas_udf(count_batches, "int").asNondeterministic()
-
-    def counter(text: Column) -> Column:
-        return udf(text).alias(name)
-
-    return _named(counter, "tokenizers", payload.value, template, added, split_special_tokens)
+    return _tokenizer_counter(start, name, "tokenizers", payload.value, template, added, split_special_tokens)
 
 
 def sentencepiece_counter(path: str, *, add_eos: bool = True, name: str = "tokens") -> Counter:
@@ -172,7 +210,7 @@ def sentencepiece_counter(path: str, *, add_eos: bool = True, name: str = "token
     payload = _broadcast_file(path)
     extra = 1 if add_eos else 0
 
-    def count_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def start() -> Callable[[list[str]], list[int]]:
         import sentencepiece
 
         sp = sentencepiece.SentencePieceProcessor(model_proto=payload.value)
@@ -185,14 +223,9 @@ def sentencepiece_counter(path: str, *, add_eos: bool = True, name: str = "token
             flat = iter(sp.encode([part for own in parts for part in own], num_threads=1))
             return [sum(len(next(flat)) for _ in own) + len(own) - 1 + extra for own in parts]
 
-        yield from _memo_counts(batches, encode)
-
-    udf = F.pandas_udf(count_batches, "int").asNondeterministic()
-
-    def counter(text: Column) -> Column:
-        return udf(text).alias(name)
+        return encode
 
-    return _named(counter, "sentencepiece", payload.value, add_eos)
+    return _tokenizer_counter(start, name, "sentencepiece", payload.value, add_eos)
 
 
 def regex_counter(pattern: str, specials: int = 0) -> Counter:

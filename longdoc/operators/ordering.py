@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from longdoc.operators.fetching import are_few, marked
 from longdoc.operators.partitioning import HOT_ROWS, SALT_WAYS, hot_keys, salted_join
 
 DEFAULT_SEED = 42
@@ -29,12 +30,14 @@ def seed_hash(key: Column | str = "article_id", seed: int | str = DEFAULT_SEED)
     return F.md5(F.concat(F.lit(f"{seed}:"), col))
 
 
+def known_id(key: str = "article_id") -> Column:
+    """The id; a null one raises."""
+    return F.when(F.col(key).isNull(), F.raise_error(F.lit(f"null {key} cannot be ordered"))).otherwise(F.col(key))
+
+
 def id_counts(df: DataFrame, key: str = "article_id", within: tuple[str, ...] = ()) -> DataFrame:
     """Rows per id (per ``within`` group) as ``_n``; a null id raises."""
-    checked = F.when(F.col(key).isNull(), F.raise_error(F.lit(f"null {key} cannot be ordered"))).otherwise(
-        F.col(key)
-    )
-    return df.select(*within, checked.alias(key)).groupBy(*within, key).agg(F.count(F.lit(1)).alias("_n"))
+    return df.select(*within, known_id(key).alias(key)).groupBy(*within, key).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def id_positions(
@@ -84,11 +87,13 @@ def seeded_shuffle(
     within: tuple[str, ...] = (),
     hot_rows: int = HOT_ROWS,
     salt_ways: int = SALT_WAYS,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``position``: the row's place in the seeded order, copies sharing one.
 
     Positions have one row per id; they are joined back with hot ids salted,
-    so an id holding a third of the rows is spread over many tasks.
+    so an id holding a third of the rows is spread over many tasks. ``counts``
+    may give the rows per id, as ``id_counts`` does.
     """
     from longdoc.sources.storage import work_dir
 
@@ -96,7 +101,7 @@ def seeded_shuffle(
     # The per-id counts feed the hot-id list, the bucket totals and the ranks:
     # cut them to the shared checkpoint folder once instead of recounting.
     work_dir(df.sparkSession)
-    counts = id_counts(df, key, within).checkpoint()
+    counts = id_counts(df, key, within).checkpoint() if counts is None else counts
     positions = id_positions(df, key, seed, bucket_digits, within, counts=counts)
     hot = hot_keys(df, keys, hot_rows, counts=counts)
     out = salted_join(df, positions, keys, "inner", hot=hot, ways=salt_ways)
@@ -140,7 +145,40 @@ def assign_splits(
     )
 
 
+def split_of(
+    counts: DataFrame,
+    key: str = "article_id",
+    seed: int | str = DEFAULT_SEED,
+    train: float = 0.8,
+    val_of_rest: float = 0.5,
+) -> Column:
+    """The split that ``assign_splits`` gives a row, told from its id alone.
+
+    The seeded order is cut in two places. ``counts`` (rows per id) tells the
+    last id of train and of val; a row's split follows from comparing its own
+    (hash, id) with those two, so labelling whole papers moves none of them.
+    """
+    label = split_label(F.col("position"), F.col("n_total"), train, val_of_rest)
+    place = F.struct(seed_hash(key, seed).alias("hash"), F.col(key).alias("id"))
+    last = id_positions(counts, key, seed, counts=counts).select(label.alias("split"), place.alias("place")).groupBy("split").agg(F.max("place").alias("place"))
+    cuts = {row.split: F.struct(F.lit(row.place.hash).alias("hash"), F.lit(row.place.id).alias("id")) for row in last.collect()}
+    split = F.lit("test")
+    for name in ("val", "train"):
+        if name in cuts:
+            split = F.when(place <= cuts[name], name).otherwise(split)
+    return split
+
+
 def exclude_ids(df: DataFrame, taken: DataFrame, key: str = "article_id", hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Rows whose id occurs nowhere in ``taken`` (an equi anti-join, hot ids salted)."""
+    """Rows whose id occurs nowhere in ``taken``.
+
+    A short list of taken ids is broadcast. With a longer one, only rows whose id
+    may be on it are shuffled (hot ids salted); all others stay where they are.
+    """
     ids = taken.select(key).where(F.col(key).isNotNull()).distinct()
-    return salted_join(df, ids, [key], "left_anti", hot_rows=hot_rows)
+    if are_few(ids):
+        return df.join(F.broadcast(ids), key, "left_anti").select(*df.columns)
+    flagged = marked(df, ids, [key], "_maybe_taken")
+    kept = flagged.where("not _maybe_taken").select(*df.columns)
+    doubtful = flagged.where("_maybe_taken").select(*df.columns)
+    return kept.unionByName(salted_join(doubtful, ids, [key], "left_anti", hot_rows=hot_rows))

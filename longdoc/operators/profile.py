@@ -36,16 +36,14 @@ def with_lengths(
 ) -> DataFrame:
     """Add one length column per (tokenizer, field); ``text_of(df, name)`` gives the text."""
     from longdoc.functions.text import as_text
-
+    from longdoc.functions.tokens import with_counts
     from longdoc.operators.partitioning import spread_for_udf
 
     text_of = text_of or as_text
     df = spread_for_udf(df)
     texts = {"summary": text_of(df, sum_col), "text": text_of(df, text_col)}
-    cols = {}
-    for (tok, field), name in length_columns(list(counters)).items():
-        cols[name] = counters[tok](texts[field]).cast("int")
-    return df.withColumns(cols)
+    names = length_columns(list(counters))
+    return with_counts(df, texts, counters, lambda counter, text: names[counter, text])
 
 
 def _wide_profile(df: DataFrame, key: str, names: Mapping[tuple[str, str], str]) -> DataFrame:

@@ -34,10 +34,9 @@ def combine(*dfs: DataFrame) -> DataFrame:
 def with_token_counts(df: DataFrame, col: str, counters: Mapping[str, tk.Counter]) -> DataFrame:
     """Add one count column per counter over the joined sentences of ``col``.
 
-    The join is computed once; each counter is one Arrow-batched UDF evaluation.
+    The text is joined once and handed to all tokenizers together.
     """
-    out = spread_for_udf(df).withColumn("_text", tf.join_sentences(col))
-    return out.withColumns({name: counter(F.col("_text")).cast("int") for name, counter in counters.items()}).drop("_text")
+    return tk.with_counts(spread_for_udf(df), {"text": tf.join_sentences(col)}, counters, lambda counter, _: counter)
 
 
 def annotate(df: DataFrame, counters: Mapping[str, tk.Counter]) -> DataFrame:
@@ -81,15 +80,8 @@ def count_tokens_with_tokenizer(spark: SparkSession, root: str, tokenizer_file:
 def field_lengths(spark: SparkSession, root: str, counters: Mapping[str, tk.Counter] | None = None) -> DataFrame:
     """Summary and body token lengths of every paper under both report tokenizers."""
     counters = counters or tk.report_counters()
-    papers = spread_for_udf(read_papers(spark, root))
-    summary = tf.strip_sentence_tags("abstract_text")
-    text = tf.strip_sentence_tags("article_text")
-    led, px = counters["LED"], counters["Pegasus-X"]
-    return papers.select(
-        "article_id",
-        "split",
-        led(summary).cast("int").alias("LEDsum"),
-        led(text).cast("int").alias("LEDtext"),
-        px(summary).cast("int").alias("PXsum"),
-        px(text).cast("int").alias("PXtext"),
-    )
+    papers = read_papers(spark, root).select("article_id", "split", "article_text", "abstract_text")
+    texts = {"sum": tf.strip_sentence_tags("abstract_text"), "text": tf.strip_sentence_tags("article_text")}
+    short = {"LED": "LED", "Pegasus-X": "PX"}
+    measured = tk.with_counts(spread_for_udf(papers), texts, counters, lambda counter, text: short[counter] + text)
+    return measured.select("article_id", "split", "LEDsum", "LEDtext", "PXsum", "PXtext")

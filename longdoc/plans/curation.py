@@ -3,6 +3,7 @@
 The curation workflow is: count the val and test papers, keep those within
 the token budget that have a known heading, take the longest k, order them by
 a seeded hash and split them into exact 80/10/10 train, val and test outputs.
+Papers are chosen on narrow rows and read whole only once they are chosen.
 Every job writes its outputs apart from its input and returns what it wrote.
 """
 
@@ -10,7 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from longdoc.functions import headings as hf
@@ -18,6 +20,7 @@ from longdoc.functions import text as tf
 from longdoc.functions import tokens as tk
 from longdoc.operators import ordering as oo
 from longdoc.operators import selection as so
+from longdoc.operators.fetching import LOCATOR, fetch, located
 from longdoc.plans import counting
 from longdoc.plans.sql_parts import known_sql, position_sql, within_sql
 from longdoc.schema import PAPER_COLUMNS, PAPER_FIELDS, PAPER_SCHEMA
@@ -77,23 +80,30 @@ def eligible(df: DataFrame, cap: int = so.DEFAULT_CAP) -> DataFrame:
     return df.where(so.within_budget(cap=cap) & hf.has_known_heading("section_names"))
 
 
-def select_samples_df(
-    df: DataFrame, cap: int = so.DEFAULT_CAP, k: int = so.DEFAULT_K, seed: int = oo.DEFAULT_SEED
-) -> DataFrame:
-    """The k longest eligible papers, without counts, with their seeded ``position``."""
-    chosen = so.longest(eligible(df, cap), k)
-    return oo.seeded_shuffle(so.drop_helpers(chosen), seed=seed)
+def choose(counted: DataFrame, path: str, cap: int = so.DEFAULT_CAP, k: int = so.DEFAULT_K, seed: int = oo.DEFAULT_SEED) -> DataFrame:
+    """The k longest papers within the budget, with their seeded position and exact 80/10/10 split.
+
+    ``counted`` names papers by their locator (or other columns that identify a
+    row) beside ``article_id`` and the counts, which don't come back. The k rows
+    are so narrow that one task can order them; they are written to ``path``.
+    """
+    names = [c for c in counted.columns if c not in so.COUNT_COLUMNS]
+    order = so.longest_order() + [F.col(c) for c in names if c != "article_id"]
+    best = so.within_token_budget(counted, cap=cap).orderBy(*order).limit(k)
+    position = F.rank().over(Window.orderBy(oo.seed_hash(oo.known_id(), seed), "article_id")).cast("bigint")
+    ordered = best.select(*names, position.alias("position"), F.count("*").over(Window.partitionBy()).alias("n"))
+    return materialize(ordered.select(*names, "position", oo.split_label(F.col("position"), F.col("n")).alias("split")), path)
 
 
-def split_selection(
-    df: DataFrame, cap: int = so.DEFAULT_CAP, k: int = so.DEFAULT_K, seed: int = oo.DEFAULT_SEED
+def choose_counted(
+    counted: DataFrame, path: str, cap: int = so.DEFAULT_CAP, k: int = so.DEFAULT_K, seed: int = oo.DEFAULT_SEED
 ) -> DataFrame:
-    """Select as ``select_samples_df``, then label exact 80/10/10 splits."""
-    chosen = so.drop_helpers(so.longest(eligible(df, cap), k))
-    return oo.assign_splits(chosen, seed=seed)
+    """``choose`` among the papers of a counted table that have a known heading."""
+    known = so.with_known_section(located(counted))
+    return choose(known.select(*LOCATOR, "article_id", *so.COUNT_COLUMNS), path, cap, k, seed)
 
 
-def _write_split_outputs(df: DataFrame, out: str, schema: T.StructType) -> DataFrame:
+def _write_split_outputs(df: DataFrame, out: str, schema: T.StructType = PAPER_SCHEMA) -> DataFrame:
     jsonl.write_splits(df, out)
     return jsonl.read_splits(df.sparkSession, out, schema=schema)
 
@@ -109,19 +119,25 @@ def select_samples(
     """Select samples from the counted papers and write them as JSON lines in position order."""
     out = out or storage.output_path(spark, "select_samples", storage.scope_of(root), "selected")
     counted = read_table(spark, root, "counted_papers")
-    chosen = select_samples_df(counted, cap, k, seed).select(*PAPER_COLUMNS, "position")
-    chosen.orderBy("position", "article_id").write.mode("overwrite").json(out)
+    chosen = choose_counted(counted, f"{out}-chosen", cap, k, seed)
+    papers = fetch(counted, chosen).select(*PAPER_COLUMNS, "position")
+    papers.orderBy("position", "article_id").write.mode("overwrite").json(out)
     return jsonl.read_jsonl(spark, out, T.StructType(PAPER_FIELDS + [POSITION_FIELD]))
 
 
 def split_dataset(spark: SparkSession, root: str, seed: int = oo.DEFAULT_SEED, out: str | None = None) -> DataFrame:
-    """Divide all papers into exact 80/10/10 train, val and test outputs by seeded order."""
+    """Divide all papers into exact 80/10/10 train, val and test outputs by seeded order.
+
+    A paper's split follows from its id and two cut points, so papers are written
+    from where they are read.
+    """
     out = out or storage.output_path(spark, "split_dataset", storage.scope_of(root), "splits")
-    papers = read_papers(spark, root).withColumnRenamed("split", "source_split")
-    labelled = oo.assign_splits(papers, seed=seed)
-    schema = T.StructType(PAPER_FIELDS + [T.StructField("source_split", T.StringType()), POSITION_FIELD])
-    written = _write_split_outputs(labelled, out, schema)
-    return written.select("article_id", "source_split", "position", "split")
+    storage.work_dir(spark)
+    ids = read_papers(spark, root).select("article_id", F.col("split").alias("source_split"))
+    counts = oo.id_counts(ids).checkpoint()
+    split = oo.split_of(counts, seed=seed)
+    jsonl.write_splits(read_papers(spark, root).withColumn("split", split), out)
+    return oo.seeded_shuffle(ids, seed=seed, counts=counts).select("article_id", "source_split", "position", split.alias("split"))
 
 
 def select_and_split(
@@ -135,48 +151,46 @@ def select_and_split(
     """Select samples from the counted papers, then write exact train, val and test outputs."""
     out = out or storage.output_path(spark, "select_and_split", storage.scope_of(root), "splits")
     counted = read_table(spark, root, "counted_papers")
-    labelled = split_selection(counted, cap, k, seed).select(*PAPER_COLUMNS, "position", "split")
-    written = _write_split_outputs(labelled, out, T.StructType(PAPER_FIELDS + [POSITION_FIELD]))
-    return written.select("article_id", "position", "split")
+    chosen = choose_counted(counted, f"{out}-chosen", cap, k, seed)
+    jsonl.write_splits(fetch(counted, chosen).select(*PAPER_COLUMNS, "split"), out)
+    return chosen.select("article_id", "position", "split")
 
 
-def counted_selection(
-    rows: DataFrame,
-    counters: Mapping[str, tk.Counter] | None = None,
-    cap: int = so.DEFAULT_CAP,
-    k: int = so.DEFAULT_K,
-    out: str | None = None,
-) -> DataFrame:
-    """Count paper rows and keep the k longest that fit and have a known heading.
+def count_known(papers: DataFrame, path: str, counters: Mapping[str, tk.Counter] | None = None) -> DataFrame:
+    """Count the bodies of the papers that have a known heading.
 
-    Headings come back blanked and counts are dropped. The heading test runs
-    before counting (it needs no counts), so papers without a known heading are
-    never tokenized. The counted table is written once, to ``out``.
+    The heading test needs no counts, so other papers are never tokenized. Of
+    the paper columns only ``article_id`` is kept, beside all others and the
+    counts, in a narrow table at ``path``.
     """
-    out = out or storage.run_path(rows.sparkSession, "counted")
-    blanked = rows.withColumn("section_names", hf.blank_heading_punctuation("section_names"))
-    known = blanked.where(hf.has_known_heading("section_names"))
-    counted = materialize(counting.with_token_counts(known, "article_text", counters or tk.default_counters()), out)
-    return so.drop_helpers(so.longest(eligible(counted, cap), k))
+    names = [c for c in papers.columns if c not in PAPER_COLUMNS]
+    known = papers.where(hf.has_known_heading(hf.blank_heading_punctuation("section_names")))
+    bodies = known.select(*names, "article_id", tf.join_sentences("article_text").alias("body"))
+    return materialize(counting.with_token_counts(bodies, "body", counters or tk.default_counters()).drop("body"), path)
 
 
-def curate_rows(
-    spark: SparkSession,
-    rows: DataFrame,
+def with_blanked_headings(papers: DataFrame) -> DataFrame:
+    return papers.withColumn("section_names", hf.blank_heading_punctuation("section_names"))
+
+
+def curate_papers(
+    papers: DataFrame,
+    out: str,
     counters: Mapping[str, tk.Counter] | None = None,
     cap: int = so.DEFAULT_CAP,
     k: int = so.DEFAULT_K,
     seed: int = oo.DEFAULT_SEED,
-    out: str | None = None,
 ) -> DataFrame:
-    """Count, select, order and split paper rows; returns the written split outputs.
+    """Count, select, order and split the papers of a Parquet table.
 
-    Extra columns of ``rows`` (such as a line id) are carried through.
+    Counting and choosing keep narrow rows; only the chosen papers are then read
+    whole and written to ``<out>/splits``, headings blanked. Returns the chosen
+    rows: what ``papers`` has beside the paper columns, ``article_id``,
+    ``position`` and ``split``.
     """
-    out = out or storage.run_path(spark, "curate")
-    labelled = oo.assign_splits(counted_selection(rows, counters, cap, k, f"{out}/counted"), seed=seed)
-    schema = T.StructType([f for f in labelled.schema.fields if f.name != "split"])
-    return _write_split_outputs(labelled, f"{out}/splits", schema)
+    chosen = choose(count_known(located(papers), f"{out}/counts", counters), f"{out}/chosen", cap, k, seed)
+    jsonl.write_splits(with_blanked_headings(fetch(papers, chosen)).select(*PAPER_COLUMNS, "split"), f"{out}/splits")
+    return chosen.drop(*LOCATOR)
 
 
 def curate(
@@ -188,17 +202,16 @@ def curate(
     seed: int = oo.DEFAULT_SEED,
     out: str | None = None,
 ) -> DataFrame:
-    """The curation workflow end to end over the val and test papers."""
+    """The curation workflow end to end over the val and test papers; returns the written papers."""
     out = out or storage.output_path(spark, "curate_corpus", storage.scope_of(root))
-    pooled = counting.combine(
-        read_papers(spark, root, ["test"]).drop("split"), read_papers(spark, root, ["val"]).drop("split")
-    ).select(*PAPER_COLUMNS)
-    return curate_rows(spark, pooled, counters, cap, k, seed, out)
+    curate_papers(read_papers(spark, root, ["val", "test"]).select(*PAPER_COLUMNS), out, counters, cap, k, seed)
+    return jsonl.read_splits(spark, f"{out}/splits")
 
 
 def curate_corpus(spark: SparkSession, root: str, counters: Mapping[str, tk.Counter] | None = None) -> DataFrame:
     """Curated papers with their seeded position and split."""
-    return curate(spark, root, counters).select("article_id", "position", "split")
+    papers = read_papers(spark, root, ["val", "test"]).select(*PAPER_COLUMNS)
+    return curate_papers(papers, storage.output_path(spark, "curate_corpus", storage.scope_of(root)), counters)
 
 
 def flatten(df: DataFrame) -> DataFrame:
@@ -222,7 +235,8 @@ def flat_training_pairs(
     """Select and split the counted papers, then write them flattened, one folder per split."""
     out = out or storage.output_path(spark, "flat_training_pairs", storage.scope_of(root), "splits")
     counted = read_table(spark, root, "counted_papers")
-    flat = flatten(split_selection(counted, cap, k, seed)).select(
+    chosen = choose_counted(counted, f"{out}-chosen", cap, k, seed)
+    flat = flatten(fetch(counted, chosen)).select(
         "article_id", "article_text", "abstract_text", "position", "split"
     )
     schema = T.StructType(
@@ -241,7 +255,7 @@ def clean_headings(spark: SparkSession, root: str, out: str | None = None) -> Da
     """Remove LaTeX section markers from every heading, one output per split."""
     out = out or storage.output_path(spark, "clean_headings", storage.scope_of(root), "splits")
     papers = read_papers(spark, root).withColumn("section_names", hf.strip_heading_markers("section_names"))
-    return _write_split_outputs(papers, out, PAPER_SCHEMA).select(*PAPER_COLUMNS, "split")
+    return _write_split_outputs(papers, out).select(*PAPER_COLUMNS, "split")
 
 
 def flatten_pairs(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -223,5 +223,4 @@ def curate_from_feed(
     out = out or storage.output_path(spark, "curate_from_feed", storage.scope_of(root))
     corpus = current_feed_corpus(spark, root, f"{out}/current")
     rows = corpus.where(F.col("split").isin("val", "test")).select("line_id", *PAPER_COLUMNS)
-    curated = curation.curate_rows(spark, rows, counters, cap, k, seed, f"{out}/curated")
-    return curated.select("line_id", "article_id", "position", "split")
+    return curation.curate_papers(rows, f"{out}/curated", counters, cap, k, seed)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from longdoc.functions import tokens as tk
 from longdoc.operators import ordering as oo
 from longdoc.operators import selection as so
+from longdoc.operators.fetching import fetch, located
 from longdoc.plans import curation, feed
 from longdoc.schema import PAPER_COLUMNS
 from longdoc.sources import jsonl, storage
@@ -51,13 +52,13 @@ def extend_release(
     out = out or storage.output_path(spark, "extend_release", storage.scope_of(root))
     if released is None:
         released = curation.curate(spark, root, counters, cap, k, seed, f"{out}/released")
-    former = released.groupBy("article_id").agg(F.min("split").alias("split"))
-    corpus = refresh_corpus(spark, root, f"{out}/corpus").where(F.col("split").isin("val", "test"))
-    chosen = curation.counted_selection(corpus.select(*PAPER_COLUMNS), counters, cap, k, f"{out}/counted")
-    # Written once: which of several papers tied at the cut are chosen must not change between reads.
-    chosen = materialize(chosen.join(former, "article_id", "left"), f"{out}/selected")
-    kept = chosen.where(F.col("split").isNotNull()).withColumn("is_new", F.lit(False))
-    added = oo.assign_splits(chosen.where(F.col("split").isNull()).drop("split"), seed=seed).drop("position")
-    rows = kept.unionByName(added.withColumn("is_new", F.lit(True)))
-    jsonl.write_splits(rows.drop("is_new"), f"{out}/splits")
+    former = released.groupBy("article_id").agg(F.min("split").alias("former"))
+    papers = refresh_corpus(spark, root, f"{out}/corpus").where(F.col("split").isin("val", "test")).select(*PAPER_COLUMNS)
+    chosen = curation.choose(curation.count_known(located(papers), f"{out}/counts", counters), f"{out}/chosen", cap, k, seed)
+    known = chosen.drop("position", "split").join(former, "article_id", "left")
+    added = oo.assign_splits(known.where("former is null").drop("former"), seed=seed).drop("position")
+    kept = known.where("former is not null").withColumnRenamed("former", "split")
+    rows = kept.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
+    rows = materialize(rows, f"{out}/labels")
+    jsonl.write_splits(curation.with_blanked_headings(fetch(papers, rows)).select(*PAPER_COLUMNS, "split"), f"{out}/splits")
     return rows.select("article_id", "split", "is_new")

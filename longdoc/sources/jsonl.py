@@ -47,16 +47,37 @@ def write_jsonl(df: DataFrame, path: str, single_file: bool = False, order_by: l
     df.write.mode("overwrite").json(path)
 
 
-def write_file(df: DataFrame, path: str, order_by: Sequence[str] = (), columns: Sequence[str] = ()) -> None:
+def read_split_lines(spark: SparkSession, root: str, splits: Iterable[str]) -> DataFrame:
+    """The lines of the splits' text files, or folders of part files, as they are: (split, file_name, line).
+
+    Only a line feed ends a line. A split without a file contributes none.
+    """
+    wanted = set(splits)
+    out = spark.createDataFrame([], "split string, file_name string, line string")
+    for entry in sorted(storage.list_names(spark, root)):
+        if _split_of(entry) in wanted:
+            lines = spark.read.option("lineSep", "\n").text(f"{root.rstrip('/')}/{entry}")
+            out = out.unionByName(lines.select(F.lit(_split_of(entry)).alias("split"), F.lit(entry).alias("file_name"), F.col("value").alias("line")))
+    return out
+
+
+def write_file(
+    df: DataFrame, path: str, order_by: Sequence[str] = (), columns: Sequence[str] = (), one_file: bool = True
+) -> None:
     """Write ``columns`` (default: all) of the rows as one new JSON-lines file.
 
     Null fields are written too, so every line names every column. One task
     writes the file; without ``order_by`` it streams the rows, so hand over a
-    table that is already computed.
+    table that is already computed. Where that is too much for one task,
+    ``one_file=False`` writes a folder of part files under the same name.
     """
     spark = df.sparkSession
     if storage.exists(spark, path):
         raise FileExistsError(f"{path} exists; write to a new file")
+    if not one_file:
+        rows = df.orderBy(*order_by) if order_by else df
+        rows.select(*(columns or df.columns)).write.option("ignoreNullFields", "false").json(path)
+        return
     folder, _, name = path.rpartition("/")
     staging = f"{folder}/_staging_{name}"
     rows = df.repartition(1).sortWithinPartitions(*order_by) if order_by else df.coalesce(1)

@@ -1,6 +1,7 @@
 """Jobs over JSON-lines text files."""
 
 import collections
+import hashlib
 import json
 import os
 import re
@@ -10,9 +11,9 @@ import pytest
 from longdoc.functions.headings import KEYWORD_CLASSES, PUNCT
 from longdoc.functions.tokens import regex_counter, stand_in_counters
 from longdoc.plans import curation, reports, text_files
-from longdoc.schema import SPLITS
+from longdoc.schema import PAPER_COLUMNS, SPLITS
 from longdoc.sources import jsonl
-from longdoc.sources.tables import read_papers
+from longdoc.sources.tables import read_papers, read_table
 
 WORDS = {"LED": regex_counter("[^ ]+"), "Pegasus-X": regex_counter("[^ ]")}
 
@@ -103,3 +104,76 @@ def test_section_lengths_equal_plain_python(spark, data_dir, scale):
             assert row.mean == pytest.approx(sum(own) / len(own))
         if not own:
             assert (row.mean, row.median, row.min, row.max) == (None,) * 4
+
+
+# Made-up lines: two papers, and lines that are cut off, empty or no paper at all.
+MIXED_LINES = [
+    '{"article_id": "a", "section_names": ["[sec:level2]Results*", null], "article_text": ["x", null, "", "y"], "abstract_text": ["<S> z </S>"]}',
+    '{"article_id": "b", "article_text": ["cut o',
+    "",
+    "[1, 2]",
+    '{"article_id": 5}',
+    '{"article_id": "b\\u2028", "labels": "1 0"}\r',
+]
+
+
+def broken_lines(out):
+    parts = [f"{out}/broken_lines/{n}" for n in os.listdir(f"{out}/broken_lines") if n.startswith("part-")]
+    found = [json.loads(line) for part in parts for line in open(part)]
+    return sorted((r["file_name"], r["status"], r["line"]) for r in found)
+
+
+@pytest.fixture()
+def mixed_root(out_dir):
+    with open(f"{out_dir}/val.txt", "w", newline="") as f:
+        f.write("\n".join(MIXED_LINES) + "\n")
+    open(f"{out_dir}/test.txt", "w").close()
+    return out_dir
+
+
+BROKEN = [("val.txt", status, MIXED_LINES[i]) for status, i in (("bad_id", 4), ("empty", 2), ("malformed", 1), ("not_object", 3))]
+
+
+def test_broken_lines_are_set_aside_not_cleaned(spark, mixed_root):
+    got = text_files.clean_text_files(spark, mixed_root, f"{mixed_root}/new", partitions=2)
+    rows = {r.article_id: r for r in got.collect()}
+    assert set(rows) == {"a", "b\u2028"} and {r.split for r in rows.values()} == {"val"}
+    assert rows["a"].section_names == ["Results", None] and rows["a"].article_text == ["x", None, "", "y"]
+    assert rows["b\u2028"].labels == "1 0" and rows["b\u2028"].section_names is None
+    assert broken_lines(f"{mixed_root}/new") == BROKEN
+    assert all(os.path.getsize(f"{mixed_root}/new/{split}.txt") == 0 for split in ("train", "test"))
+
+
+def test_flattened_files(spark, mixed_root):
+    got = text_files.flatten_text_files(spark, mixed_root)
+    assert sorted(map(tuple, got.collect())) == [("a", "x  y", "<S> z </S>", "val"), ("b\u2028", "", "", "val")]
+    out = f"{mixed_root}/processed/basic"
+    assert broken_lines(out) == BROKEN
+    keys = {key for n in os.listdir(f"{out}/val") if n.startswith("part-") for line in open(f"{out}/val/{n}") for key in json.loads(line)}
+    assert keys == {"article_id", "article_text", "abstract_text"}
+
+
+def test_broken_lines_are_no_papers_to_count(spark, mixed_root):
+    text_files.curate_text_files(spark, mixed_root, f"{mixed_root}/new", stand_in_counters())
+    counted = [json.loads(line) for line in open(f"{mixed_root}/new/countedTokens.txt")]
+    assert sorted(r["article_id"] for r in counted) == ["a", "b\u2028"]
+    assert broken_lines(f"{mixed_root}/new") == BROKEN
+
+
+def test_selection_in_one_or_two_steps_equals_that_of_the_table(spark, data_dir, out_dir):
+    counted = read_table(spark, f"{data_dir}/sf0.1", "counted_papers")
+    jsonl.write_file(counted, f"{out_dir}/table/countedTokens.txt")
+    with open(f"{out_dir}/countedTokens.txt", "w") as f:
+        f.write(open(f"{out_dir}/table/countedTokens.txt").read())
+        f.write('{"article_id": "cut", "LEDtextT": 9, "PXtextT": 9, "section_n')  # made up: a line cut off
+    want = curation.select_and_split(spark, f"{data_dir}/sf0.1", cap=9000, k=30, seed=3)
+    labels = lambda df: collections.Counter((r.article_id, r.split) for r in df.collect())
+    both = text_files.select_text_file(spark, out_dir, f"{out_dir}/both", cap=9000, k=30, seed=3)
+    assert labels(both) == labels(want) and both.columns == [*PAPER_COLUMNS, "split"]
+    text_files.select_text_file(spark, out_dir, f"{out_dir}/one", cap=9000, k=30, seed=3, step="select")
+    assert {n for n in os.listdir(f"{out_dir}/one") if not n.startswith(".")} == {"selectedSamples.txt", "broken_lines"}
+    two = text_files.select_text_file(spark, f"{out_dir}/one", f"{out_dir}/two", seed=3, step="split", one_file=False)
+    assert labels(two) == labels(want)
+    for name in ("selectedSamples", "val"):
+        ids = [json.loads(line)["article_id"] for line in open(f"{out_dir}/both/{name}.txt")]
+        assert ids == sorted(ids, key=lambda i: (hashlib.md5(f"3:{i}".encode()).hexdigest(), i))

@@ -101,8 +101,8 @@ def test_memo_encodes_each_distinct_text_once(monkeypatch):
         calls.extend(texts)
         return [len(t) for t in texts]
 
-    batches = [pd.Series(["aa", "b", "aa", None]), pd.Series(["b", "ccc", "aa"])]
-    out = [list(s) for s in tk._memo_counts(iter(batches), encode_many)]
+    batches = [(pd.Series(["aa", "b", "aa", None]),), (pd.Series(["b", "ccc", "aa"]),)]
+    out = [list(frame["c0_0"]) for frame in tk._memo_counts(iter(batches), [encode_many])]
     assert out == [[2, 1, 2, 0], [1, 3, 2]]
     assert sorted(calls) == ["", "aa", "b", "ccc"]
 
@@ -117,8 +117,8 @@ def test_memo_evicts_oldest_beyond_its_budget(monkeypatch):
         calls.extend(texts)
         return [len(t) for t in texts]
 
-    batches = [pd.Series(["aaa"]), pd.Series(["bbb"]), pd.Series(["aaa"])]
-    assert [list(s) for s in tk._memo_counts(iter(batches), encode_many)] == [[3], [3], [3]]
+    batches = [(pd.Series(["aaa"]),), (pd.Series(["bbb"]),), (pd.Series(["aaa"]),)]
+    assert [list(frame["c0_0"]) for frame in tk._memo_counts(iter(batches), [encode_many])] == [[3], [3], [3]]
     assert calls == ["aaa", "bbb", "aaa"]
 
 
