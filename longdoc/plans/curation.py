@@ -156,17 +156,17 @@ def select_and_split(
     return chosen.select("article_id", "position", "split")
 
 
-def count_known(papers: DataFrame, path: str, counters: Mapping[str, tk.Counter] | None = None) -> DataFrame:
-    """Count the bodies of the papers that have a known heading.
+def known_counts(papers: DataFrame, counters: Mapping[str, tk.Counter] | None = None) -> DataFrame:
+    """Body counts of the papers that have a known heading, as narrow rows.
 
     The heading test needs no counts, so other papers are never tokenized. Of
     the paper columns only ``article_id`` is kept, beside all others and the
-    counts, in a narrow table at ``path``.
+    counts.
     """
     names = [c for c in papers.columns if c not in PAPER_COLUMNS]
     known = papers.where(hf.has_known_heading(hf.blank_heading_punctuation("section_names")))
     bodies = known.select(*names, "article_id", tf.join_sentences("article_text").alias("body"))
-    return materialize(counting.with_token_counts(bodies, "body", counters or tk.default_counters()).drop("body"), path)
+    return counting.with_token_counts(bodies, "body", counters or tk.default_counters()).drop("body")
 
 
 def with_blanked_headings(papers: DataFrame) -> DataFrame:
@@ -188,7 +188,8 @@ def curate_papers(
     rows: what ``papers`` has beside the paper columns, ``article_id``,
     ``position`` and ``split``.
     """
-    chosen = choose(count_known(located(papers), f"{out}/counts", counters), f"{out}/chosen", cap, k, seed)
+    counted = materialize(known_counts(located(papers), counters), f"{out}/counts")
+    chosen = choose(counted, f"{out}/chosen", cap, k, seed)
     jsonl.write_splits(with_blanked_headings(fetch(papers, chosen)).select(*PAPER_COLUMNS, "split"), f"{out}/splits")
     return chosen.drop(*LOCATOR)
 

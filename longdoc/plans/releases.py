@@ -54,7 +54,8 @@ def extend_release(
         released = curation.curate(spark, root, counters, cap, k, seed, f"{out}/released")
     former = released.groupBy("article_id").agg(F.min("split").alias("former"))
     papers = refresh_corpus(spark, root, f"{out}/corpus").where(F.col("split").isin("val", "test")).select(*PAPER_COLUMNS)
-    chosen = curation.choose(curation.count_known(located(papers), f"{out}/counts", counters), f"{out}/chosen", cap, k, seed)
+    counted = materialize(curation.known_counts(located(papers), counters), f"{out}/counts")
+    chosen = curation.choose(counted, f"{out}/chosen", cap, k, seed)
     known = chosen.drop("position", "split").join(former, "article_id", "left")
     added = oo.assign_splits(known.where("former is null").drop("former"), seed=seed).drop("position")
     kept = known.where("former is not null").withColumnRenamed("former", "split")

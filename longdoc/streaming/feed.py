@@ -15,6 +15,7 @@ no line is lost or written twice. The registered jobs run with an
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,8 @@ from longdoc.operators import feed as fo
 from longdoc.operators import ordering as oo
 from longdoc.operators import profile as pr
 from longdoc.operators import selection as so
+from longdoc.operators.fetching import fetch
+from longdoc.plans import curation
 from longdoc.schema import FEED_SCHEMA, PAPER_COLUMNS
 from longdoc.sources import feed as fs
 from longdoc.sources import storage
@@ -67,8 +70,12 @@ def _registered_stream(spark: SparkSession, root: str) -> DataFrame:
     return feed_stream(spark, root, glob="paper_feed.parquet")
 
 
-def _progress(spark: SparkSession, root: str, job: str) -> str:
-    return storage.stream_path(spark, table_path(root, "paper_feed"), job, storage.scope_of(root))
+def _progress(spark: SparkSession, root: str, job: str, **settings: object) -> str:
+    """Where a job keeps its progress: with other settings it starts afresh, as its old results don't hold."""
+    parts = [storage.scope_of(root)]
+    if settings:
+        parts.append("set-" + hashlib.sha256(repr(sorted(settings.items())).encode("utf-8")).hexdigest()[:16])
+    return storage.stream_path(spark, table_path(root, "paper_feed"), job, *parts)
 
 
 # -- parse -------------------------------------------------------------------
@@ -151,10 +158,8 @@ def stream_feed_status_counts(
 def count_batches(out: str, counters: Mapping[str, tk.Counter]) -> Callable[[DataFrame, int], None]:
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = fs.classify(batch).where((F.col("status") == "ok") & F.col("split").isin("val", "test"))
-        body = tf.join_sentences("article_text")
-        counted = valid.select(
-            "line_id", "article_id", *[c(body).cast("int").alias(name) for name, c in counters.items()]
-        )
+        bodies = valid.select("line_id", "article_id", tf.join_sentences("article_text").alias("body"))
+        counted = tk.with_counts(bodies, {"body": F.col("body")}, counters, lambda counter, _: counter).drop("body")
         counted.write.mode("overwrite").parquet(f"{out}/counts/batch={batch_id}")
 
     return handle
@@ -168,8 +173,8 @@ def stream_count_tokens(
     stream: DataFrame | None = None,
 ) -> DataFrame:
     """LED and PEGASUS-X body counts of valid val and test lines as they arrive."""
-    out = out or _progress(spark, root, "stream_count_tokens")
     counters = counters or tk.default_counters()
+    out = out or _progress(spark, root, "stream_count_tokens", counters=tk.fingerprint(counters))
     run_batches(stream if stream is not None else _registered_stream(spark, root), out, count_batches(out, counters))
     schema = T.StructType(
         [T.StructField("line_id", T.LongType()), T.StructField("article_id", T.StringType())]
@@ -259,8 +264,8 @@ def stream_length_profile(
     stream: DataFrame | None = None,
 ) -> DataFrame:
     """Running token-length profile of valid delivered records."""
-    out = out or _progress(spark, root, "stream_length_profile")
     counters = counters or tk.report_counters()
+    out = out or _progress(spark, root, "stream_length_profile", counters=tk.fingerprint(counters))
     run_batches(stream if stream is not None else _registered_stream(spark, root), out, profile_batches(out, counters))
     hist = state.read_current(spark, f"{out}/histogram", HIST_SCHEMA)
     ids = state.read_log(spark, f"{out}/ids", IDS_SCHEMA).groupBy("article_id").agg(F.sum("n").alias("n"))
@@ -300,28 +305,32 @@ def _parsed_schema() -> T.StructType:
 COMPACT_EVERY = 16
 
 
-def current_corpus_view(
-    spark: SparkSession, out: str, upto: int | None = None, base_upto: int | None = None
+def _current_rows(
+    spark: SparkSession, out: str, log: str, base: str, schema: T.StructType, upto: int | None, base_upto: int | None = None
 ) -> DataFrame:
-    """Valid lines of each file's current delivery, as of micro-batch ``upto``.
+    """Rows of each file's current delivery in a table kept as a log, as of micro-batch ``upto``.
 
-    The paper table is merged on read: the newest compacted version plus the
-    line log written since, semi-joined to the current deliveries. Lines of a
-    superseded delivery can never become current again, so compaction drops
-    them for good. ``base_upto`` caps the compacted version used (a
-    compaction reads only older versions, never the one it rewrites).
+    The table is merged on read: the newest compacted version below ``base``
+    plus the log written since, semi-joined to the current deliveries. Rows of a
+    superseded delivery can never become current again, so compaction drops them
+    for good. ``base_upto`` caps the compacted version used (a compaction reads
+    only older versions, never the one it rewrites).
     """
     delivery_version = state.latest_version_upto(spark, f"{out}/deliveries", upto)
     if delivery_version is None:
-        return spark.createDataFrame([], _parsed_schema())
+        return spark.createDataFrame([], schema)
     deliveries = spark.read.schema(DELIVERY_SCHEMA).parquet(state.version_path(f"{out}/deliveries", delivery_version))
-    base_version = state.latest_version_upto(spark, f"{out}/corpus", upto if base_upto is None else base_upto)
+    base_version = state.latest_version_upto(spark, f"{out}/{base}", upto if base_upto is None else base_upto)
     after = -1 if base_version is None else base_version
-    lines = state.read_log(spark, f"{out}/lines", _parsed_schema(), after=after, upto=upto)
+    rows = state.read_log(spark, f"{out}/{log}", schema, after=after, upto=upto)
     if base_version is not None:
-        base = spark.read.schema(_parsed_schema()).parquet(state.version_path(f"{out}/corpus", base_version))
-        lines = base.unionByName(lines)
-    return fo.keep_current(lines, fo.current_deliveries(deliveries)).select(*PARSED_COLUMNS)
+        rows = spark.read.schema(schema).parquet(state.version_path(f"{out}/{base}", base_version)).unionByName(rows)
+    return fo.keep_current(rows, fo.current_deliveries(deliveries)).select(*schema.names)
+
+
+def current_corpus_view(spark: SparkSession, out: str, upto: int | None = None, base_upto: int | None = None) -> DataFrame:
+    """Valid lines of each file's current delivery, as of micro-batch ``upto``."""
+    return _current_rows(spark, out, "lines", "corpus", _parsed_schema(), upto, base_upto)
 
 
 def update_corpus(batch: DataFrame, batch_id: int, out: str, compact_every: int = COMPACT_EVERY) -> DataFrame:
@@ -365,48 +374,57 @@ def stream_current_corpus(
     return current_corpus_view(spark, out)
 
 
+# One narrow row per line that may be selected.
 COUNT_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("article_id", T.StringType()),
         T.StructField("LEDtextT", T.IntegerType()),
         T.StructField("PXtextT", T.IntegerType()),
     ]
 )
+CHOSEN_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("article_id", T.StringType()),
+        T.StructField("position", T.LongType()),
+        T.StructField("split", T.StringType()),
+    ]
+)
 
 
 def curate_batches(
     out: str, counters: Mapping[str, tk.Counter], cap: int, k: int, seed: int, compact_every: int = COMPACT_EVERY
 ) -> Callable[[DataFrame, int], None]:
-    from longdoc.functions import headings as hf
+    """Keep the selection current, batch by batch.
+
+    Each batch counts only its own lines, into one narrow row each. The selection
+    is made from those rows; papers are fetched and written only if it changes.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         corpus = update_corpus(batch, batch_id, out, compact_every)
-        rows = corpus.where(F.col("split").isin("val", "test")).withColumn(
-            "section_names", hf.blank_heading_punctuation("section_names")
-        )
-        known = rows.where(hf.has_known_heading("section_names"))
-        before = state.read_log(spark, f"{out}/counts", COUNT_SCHEMA, upto=batch_id - 1)
-        todo = known.join(before.select("line_id"), "line_id", "left_anti")
-        body = tf.join_sentences("article_text")
-        fresh = todo.select("line_id", *[c(body).cast("int").alias(n) for n, c in counters.items()])
-        state.append_batch(fresh, f"{out}/counts", batch_id)
-        counts = state.read_log(spark, f"{out}/counts", COUNT_SCHEMA, upto=batch_id)
-        counted = known.join(counts, "line_id")
-        chosen = so.drop_helpers(_select(counted, cap, k))
-        labelled = oo.assign_splits(chosen, seed=seed).select("line_id", *PAPER_COLUMNS, "position", "split")
-        path = state.version_path(f"{out}/curated", batch_id)
-        labelled.write.mode("overwrite").partitionBy("split").parquet(path)
-        storage.commit_pointer(spark, f"{out}/curated", f"v={batch_id:012d}")
+        arrived = state.read_log(spark, f"{out}/lines", _parsed_schema(), after=batch_id - 1, upto=batch_id)
+        papers = arrived.where(F.col("split").isin("val", "test")).drop("file_name", "split")
+        state.append_batch(curation.known_counts(papers, counters).select(*COUNT_SCHEMA.names), f"{out}/counts", batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            compacted = _current_rows(spark, out, "counts", "counted", COUNT_SCHEMA, batch_id, batch_id - 1)
+            state.commit(spark, compacted, f"{out}/counted", batch_id)
+        counted = _current_rows(spark, out, "counts", "counted", COUNT_SCHEMA, batch_id).drop("delivery_id")
+        before = state.previous(spark, f"{out}/chosen", batch_id, CHOSEN_SCHEMA)
+        chosen = curation.choose(counted, f"{out}/candidates", cap, k, seed).select(*CHOSEN_SCHEMA.names)
+        if batch_id and chosen.exceptAll(before).isEmpty() and before.exceptAll(chosen).isEmpty():
+            return
+        papers = fetch(corpus.drop("split"), chosen, on=("line_id",))
+        written = curation.with_blanked_headings(papers).select("line_id", *PAPER_COLUMNS, "split")
+        written.write.mode("overwrite").partitionBy("split").parquet(state.version_path(f"{out}/curated", batch_id))
+        state.commit(spark, chosen, f"{out}/chosen", batch_id)
 
     return handle
 
 
-def _select(counted: DataFrame, cap: int, k: int) -> DataFrame:
-    eligible = counted.where(so.within_budget(cap=cap))
-    return so.longest(eligible, k)
-
-
 def stream_curate_feed(
     spark: SparkSession,
     root: str,
@@ -419,15 +437,9 @@ def stream_curate_feed(
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """The curated train, val and test selection, kept up to date as deliveries stream in."""
-    out = out or _progress(spark, root, "stream_curate_feed")
     counters = counters or tk.default_counters()
+    out = out or _progress(spark, root, "stream_curate_feed", counters=tk.fingerprint(counters), cap=cap, k=k, seed=seed)
     run_batches(
         stream if stream is not None else _registered_stream(spark, root), out, curate_batches(out, counters, cap, k, seed, compact_every)
     )
-    version = storage.current_version(spark, f"{out}/curated")
-    schema = T.StructType(
-        [T.StructField("line_id", T.LongType()), T.StructField("article_id", T.StringType()), T.StructField("position", T.LongType()), T.StructField("split", T.StringType())]
-    )
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{out}/curated/{version}").select("line_id", "article_id", "position", "split")
+    return state.read_current(spark, f"{out}/chosen", CHOSEN_SCHEMA)

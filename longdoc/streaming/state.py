@@ -8,6 +8,8 @@ neither lose nor repeat rows. Readers follow the pointer.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -29,11 +31,24 @@ def previous(spark: SparkSession, table_root: str, batch_id: int, schema: T.Stru
     return spark.createDataFrame([], schema)
 
 
+# Versions of a table that a running stream leaves in place, so that readers can finish.
+KEPT_VERSIONS = 4
+# Versions that this process has written, by table.
+_written: dict[str, list[int]] = defaultdict(list)
+
+
 def commit(spark: SparkSession, df: DataFrame, table_root: str, batch_id: int) -> None:
-    """Write ``df`` as version ``batch_id`` and point the table at it."""
-    path = version_path(table_root, batch_id)
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as version ``batch_id`` and point the table at it.
+
+    Of the versions that this process wrote, all but the newest few are removed.
+    """
+    df.write.mode("overwrite").parquet(version_path(table_root, batch_id))
     storage.commit_pointer(spark, table_root, f"v={batch_id:012d}")
+    own = _written[table_root]
+    if batch_id not in own:
+        own.append(batch_id)
+    while len(own) > KEPT_VERSIONS:
+        storage.delete_own(spark, version_path(table_root, own.pop(0)))
 
 
 def read_current(spark: SparkSession, table_root: str, schema: T.StructType) -> DataFrame:

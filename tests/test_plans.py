@@ -95,12 +95,13 @@ def shuffles(df) -> list[str]:
     return [line for line in physical(df).split("\n") if re.search(r"\bExchange ", line)]
 
 
-def test_counting_and_labelling_leave_texts_in_place(papers_in_files, no_broadcasts, out_dir):
+def test_counting_and_labelling_leave_texts_in_place(papers_in_files, no_broadcasts):
     papers = fetching.located(papers_in_files)
     assert shuffles(counting.with_token_counts(papers, "article_text", stand_in_counters())) == []
     split = oo.split_of(oo.id_counts(papers_in_files))
     assert shuffles(papers_in_files.withColumn("split", split)) == []
-    counted = curation.count_known(papers, f"{out_dir}/counts", stand_in_counters())
+    counted = curation.known_counts(papers, stand_in_counters())
+    assert shuffles(counted) == []
     assert counted.columns == [*fetching.LOCATOR, "article_id", "LEDtextT", "PXtextT"]
 
 

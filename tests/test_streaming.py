@@ -1,10 +1,14 @@
 """Streaming jobs: stopped and restarted runs end equal to the batch jobs."""
 
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
 
+from longdoc.functions import text as tf
+from longdoc.functions import tokens as tk
+from longdoc.operators import profile as pr
 from longdoc.plans import feed
 from longdoc.streaming import feed as streaming
 
@@ -84,9 +88,6 @@ def test_compacted_corpus_equals_batch(spark, data_dir, staged_feed):
 
 
 def test_stream_length_profile_equals_batch_profile(spark, data_dir, staged_feed):
-    from longdoc.functions import tokens as tk
-    from longdoc.operators import profile as pr
-
     tmp_path, paths = staged_feed
     # Cheap stand-in counters keep the check fast; the streaming path is the same.
     counters = {"LED": tk.regex_counter("[^ ]+", 2), "Pegasus-X": tk.regex_counter("[^ ]{1,6}", 1)}
@@ -128,3 +129,50 @@ def test_profile_of_a_feed_without_papers_has_four_rows(spark, data_dir, tmp_pat
     pq.write_table(source.slice(0, 0), tmp_path / "paper_feed.parquet" / "none.parquet")
     got = streaming.stream_length_profile(spark, str(tmp_path)).collect()
     assert [(r.n_ids, r["mean"]) for r in got] == [(0, None)] * 4
+
+
+def test_streams_respect_changed_settings(spark, data_dir, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    shutil.copy(f"{data_dir}/sf0.1/paper_feed.parquet", root)
+    counters = tk.stand_in_counters()
+    for options in ({}, {"k": 3}, {"cap": 2000}, {"seed": 7}):
+        got = streaming.stream_curate_feed(spark, root, counters, **options)
+        assert rows(got) == rows(feed.curate_from_feed(spark, root, counters, **options))
+    # With settings seen before, nothing is left to do.
+    monkeypatch.setattr(streaming, "update_corpus", None)
+    assert streaming.stream_curate_feed(spark, root, counters, k=3).count() == 3
+
+
+def test_outputs_are_rewritten_only_when_the_selection_changes(spark, data_dir, tmp_path):
+    lines = spark.read.parquet(f"{data_dir}/sf0.1/paper_feed.parquet")
+    handle = streaming.curate_batches(str(tmp_path), tk.stand_in_counters(), 16384, 20, 42)
+    for batch_id, batch in enumerate([lines, lines.limit(0), lines.where("file_name like 'train/%'").limit(5)]):
+        handle(batch, batch_id)
+    assert [n for n in os.listdir(tmp_path / "curated") if n.startswith("v=")] == ["v=000000000000"]
+    written = spark.read.parquet(str(tmp_path / "curated" / "v=000000000000"))
+    chosen = streaming.state.read_current(spark, str(tmp_path / "chosen"), streaming.CHOSEN_SCHEMA)
+    assert rows(written.select("line_id", "article_id", "split")) == rows(chosen.select("line_id", "article_id", "split"))
+    assert written.count() == 20
+
+
+def test_old_versions_are_removed_by_the_run_that_wrote_them(spark, tmp_path):
+    table = str(tmp_path / "table")
+    for batch_id in range(8):
+        streaming.state.commit(spark, spark.range(batch_id), table, batch_id)
+    left = sorted(n for n in os.listdir(table) if n.startswith("v="))
+    assert left == [f"v={i:012d}" for i in range(4, 8)]
+    assert streaming.state.read_current(spark, table, spark.range(1).schema).count() == 7
+
+
+def test_stream_profiles_follow_their_counters(spark, data_dir, tmp_path):
+    shutil.copy(f"{data_dir}/sf0.1/paper_feed.parquet", tmp_path / "paper_feed.parquet")
+    valid = feed.parse_feed(spark, str(tmp_path))
+    for pattern in ("[^ ]+", "[^ ]{1,3}"):
+        counters = {"LED": tk.regex_counter(pattern), "Pegasus-X": tk.regex_counter("[a-z]+")}
+        lengths = pr.with_lengths(valid, "article_text", "abstract_text", counters)
+        want = pr.profile(lengths, "article_id", pr.length_columns(list(counters)))
+        assert rows(streaming.stream_length_profile(spark, str(tmp_path), counters)) == rows(want)
+        assert {(r.line_id, r.LED) for r in streaming.stream_count_tokens(spark, str(tmp_path), counters).collect()} == {
+            (r.line_id, r.LED)
+            for r in valid.where("split in ('val', 'test')").select("line_id", counters["LED"](tf.join_sentences("article_text")).alias("LED")).collect()
+        }
