@@ -107,12 +107,28 @@ def test_incremental_counts_resume_and_reuse(spark, data_dir, out_dir):
     assert sorted(map(tuple, second.select("article_id", "LEDtextT", "PXtextT").collect())) == want
     n_input = read_papers(spark, root, ["val", "test"]).count()
     assert second.count() == n_input
+    # The input hasn't changed, so the second run found all it needs in the table's own version.
+    assert len([n for n in os.listdir(table) if n.startswith("v=")]) == 1
     other = counters | {"LEDtextT": tk.regex_counter("[^ ]", 0)}
     third = incremental.incremental_count_tokens(spark, root, other, table)
     letters = F.length(F.replace(tf.join_sentences("article_text"), F.lit(" "), F.lit("")))
     assert third.where(F.col("LEDtextT") != letters).isEmpty()
 
 
+def test_incremental_counts_follow_a_changed_input(spark, data_dir, out_dir):
+    counters = {"LEDtextT": tk.regex_counter("[^ ]+"), "PXtextT": tk.regex_counter("[^ ]")}
+    papers = read_table(spark, f"{data_dir}/sf0.01", "papers").where("split <> 'train'").checkpoint()
+    made = []
+    for part in (papers.where("split = 'val'"), papers, papers.where("split = 'test'")):
+        part.write.mode("overwrite").parquet(f"{out_dir}/papers.parquet")
+        got = incremental.incremental_count_tokens(spark, out_dir, counters, f"{out_dir}/table")
+        assert got.count() == part.count()
+        assert got.where(F.col("PXtextT") != F.length(F.replace(tf.join_sentences("article_text"), F.lit(" "), F.lit("")))).isEmpty()
+        made.append(len(os.listdir(f"{out_dir}/table/cache-{tk.fingerprint(counters)}")))
+    # The last input held only bodies counted before.
+    assert made[0] < made[1] == made[2]
+
+
 def test_every_split_survives_the_round_trip(spark, out_dir):
     splits = ["train", "extra set", "a/b", None]
     papers = odd_rows(spark).limit(1).drop("split").crossJoin(spark.createDataFrame([(s,) for s in splits], "split string"))
