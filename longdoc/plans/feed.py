@@ -10,15 +10,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from longdoc.functions import tokens as tk
 from longdoc.operators import feed as fo
 from longdoc.operators import ordering as oo
 from longdoc.operators import selection as so
-from longdoc.schema import PAPER_COLUMNS
+from longdoc.schema import PAPER_COLUMNS, PAPER_FIELDS, SPLIT_FIELD
 from longdoc.sources import feed as fs
 from longdoc.sources import storage
-from longdoc.sources.tables import materialize, read_table
+from longdoc.sources.tables import materialize, read_table, table_path
 
 LINE_META = ("line_id", "delivery_id", "file_name")
 PARSED_COLUMNS = list(LINE_META) + ["split"] + PAPER_COLUMNS
@@ -200,12 +201,61 @@ def delivery_changes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Which parsed lines are current: the deliveries held and the run that parsed each.
+HELD_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("n_lines", T.LongType()),
+        T.StructField("digest", T.LongType()),
+        T.StructField("run", T.StringType()),
+    ]
+)
+
+
+def update_current_corpus(feed: DataFrame, table_root: str, state: str = "") -> None:
+    """Bring the current paper set at ``table_root`` up to date with a feed.
+
+    Valid lines are kept per run that parsed them; a version of the table lists
+    the current deliveries and their runs. An update parses only deliveries
+    that the last version doesn't hold as they are now, so superseded ones are
+    never parsed and others only once. ``state`` names the state of the feed.
+    """
+    spark = feed.sparkSession
+    version = storage.current_version(spark, table_root)
+    held = spark.read.schema(HELD_SCHEMA).parquet(f"{table_root}/{version}") if version else spark.createDataFrame([], HELD_SCHEMA)
+    digest = F.bit_xor(F.xxhash64("line_id", "raw_line"))
+    current = fo.current_lines(feed).groupBy("delivery_id").agg(F.count("*").alias("n_lines"), digest.alias("digest"))
+    run = storage.new_version().removeprefix("v=")
+    now = current.join(held, ["delivery_id", "n_lines", "digest"], "left").withColumn("run", F.coalesce("run", F.lit(run)))
+    new_version = f"v={run}"
+    now = materialize(now.select(*HELD_SCHEMA.names), f"{table_root}/{new_version}")
+    lines = fs.classify(fo.keep_current(feed, now.where(F.col("run") == run)))
+    lines.where(F.col("status") == "ok").select(*PARSED_COLUMNS).write.mode("overwrite").parquet(f"{table_root}/lines/run={run}")
+    storage.write_text_file(spark, f"{table_root}/{new_version}/_state", state)
+    storage.commit_pointer(spark, table_root, new_version)
+
+
+def read_current_corpus(spark: SparkSession, table_root: str) -> DataFrame:
+    """The lines of the table that ``update_current_corpus`` keeps, as of its last version."""
+    held = spark.read.schema(HELD_SCHEMA).parquet(f"{table_root}/{storage.current_version(spark, table_root)}")
+    fields = [T.StructField("line_id", T.LongType()), T.StructField("delivery_id", T.LongType()), T.StructField("file_name", T.StringType())]
+    schema = T.StructType([*fields, SPLIT_FIELD, *PAPER_FIELDS, T.StructField("run", T.StringType())])
+    lines = spark.read.schema(schema).parquet(f"{table_root}/lines")
+    return lines.join(fo.small(held), ["run", "delivery_id"], "left_semi").select(*PARSED_COLUMNS)
+
+
 def current_feed_corpus(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """The current paper set: each file's newest-written delivery replaces the older ones."""
-    out = out or storage.output_path(spark, "current_feed_corpus", storage.scope_of(root))
-    # Superseded deliveries are dropped before any line is parsed.
-    lines = fs.classify(fo.current_lines(read_table(spark, root, "paper_feed")))
-    return materialize(lines.where(F.col("status") == "ok").select(*PARSED_COLUMNS), f"{out}/papers")
+    """The current paper set: each file's newest-written delivery replaces the older ones.
+
+    The set is one table that every run updates; a feed whose files haven't
+    changed leaves it as it is.
+    """
+    out = out or storage.job_path(spark, "current_feed_corpus", storage.scope_of(root))
+    state = storage.input_state(spark, table_path(root, "paper_feed"))
+    version = storage.current_version(spark, out)
+    if not version or storage.read_text_file(spark, f"{out}/{version}/_state") != state:
+        update_current_corpus(read_table(spark, root, "paper_feed"), out, state)
+    return read_current_corpus(spark, out)
 
 
 def curate_from_feed(
@@ -221,6 +271,6 @@ def curate_from_feed(
     from longdoc.plans import curation
 
     out = out or storage.output_path(spark, "curate_from_feed", storage.scope_of(root))
-    corpus = current_feed_corpus(spark, root, f"{out}/current")
+    corpus = current_feed_corpus(spark, root)
     rows = corpus.where(F.col("split").isin("val", "test")).select("line_id", *PAPER_COLUMNS)
     return curation.curate_papers(rows, f"{out}/curated", counters, cap, k, seed)

@@ -12,8 +12,6 @@ changed needs none of this.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import uuid
 from collections.abc import Mapping
 
@@ -126,7 +124,6 @@ def incremental_count_tokens(
     """The counted val and test table, counting only bodies not counted before."""
     table_root = table_root or storage.job_path(spark, "incremental_count_tokens", storage.scope_of(root))
     counters = counters or tk.default_counters()
-    stamps = storage.file_stamps(spark, table_path(root, "papers"))
-    state = hashlib.sha256(json.dumps(stamps, sort_keys=True).encode("utf-8")).hexdigest()
+    state = storage.input_state(spark, table_path(root, "papers"))
     rows = read_papers(spark, root, ["test", "val"]).select(*PAPER_COLUMNS)
     return update_counted_table(spark, rows, table_root, counters, state)

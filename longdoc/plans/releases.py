@@ -26,7 +26,7 @@ def refresh_corpus(spark: SparkSession, root: str, out: str | None = None) -> Da
     """
     out = out or storage.output_path(spark, "refresh_corpus", storage.scope_of(root))
     columns = [*PAPER_COLUMNS, "split"]
-    delivered = feed.current_feed_corpus(spark, root, f"{out}/delivered").select(*columns)
+    delivered = feed.current_feed_corpus(spark, root).select(*columns)
     kept = oo.exclude_ids(read_papers(spark, root), delivered)
     return materialize(kept.select(*columns).unionByName(delivered), f"{out}/papers")
 

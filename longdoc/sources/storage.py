@@ -90,6 +90,13 @@ def file_stamps(spark: SparkSession, path: str) -> dict[str, str]:
     return {s.getPath().getName(): f"{s.getLen()}-{s.getModificationTime()}" for s in fs.listStatus(p)}
 
 
+def input_state(spark: SparkSession, path: str) -> str:
+    """A digest of the input's files, which changes when one is added, replaced or removed."""
+    import hashlib
+
+    return hashlib.sha256(repr(sorted(file_stamps(spark, path).items())).encode("utf-8")).hexdigest()
+
+
 def stream_path(spark: SparkSession, source: str, *parts: str) -> str:
     """Where a stream over the files at ``source`` keeps its progress.
 

@@ -2,6 +2,7 @@
 
 import collections
 import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -60,6 +61,27 @@ def test_current_corpus_equals_brute_force(spark, data_dir, scale):
     assert got == brute_current(folder)
 
 
+def test_later_deliveries_update_the_current_corpus(spark, data_dir, out_dir, monkeypatch):
+    lines = pq.read_table(f"{data_dir}/sf0.1/paper_feed.parquet").sort_by("received_at")
+    os.mkdir(f"{out_dir}/paper_feed.parquet")
+    table = f"{out_dir}/table"
+    for part in range(4):
+        step = -(-lines.num_rows // 4)
+        pq.write_table(lines.slice(part * step, step), f"{out_dir}/paper_feed.parquet/{part}.parquet")
+        pq.write_table(lines.slice(0, (part + 1) * step), f"{out_dir}/so_far.parquet")
+        got = sorted(r.line_id for r in feed.current_feed_corpus(spark, out_dir, table).collect())
+        os.makedirs(f"{out_dir}/{part}")
+        os.rename(f"{out_dir}/so_far.parquet", f"{out_dir}/{part}/paper_feed.parquet")
+        assert got == brute_current(f"{out_dir}/{part}")
+    # A delivery is parsed again only if more of its lines arrive.
+    parsed = spark.read.parquet(f"{table}/lines").groupBy("run", "delivery_id").count().groupBy("delivery_id").count()
+    split_up = {r.delivery_id for r in parsed.where("count > 1").collect()}
+    ids = lines.column("delivery_id").to_pylist()
+    assert all(len({i // step for i, d in enumerate(ids) if d == own}) > 1 for own in split_up)
+    monkeypatch.setattr(feed, "update_current_corpus", None)
+    assert sorted(r.line_id for r in feed.current_feed_corpus(spark, out_dir, table).collect()) == got
+
+
 def test_status_matches_line_helper(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     rows = pq.read_table(f"{folder}/paper_feed.parquet").to_pylist()
