@@ -36,6 +36,7 @@ from longdoc.plans import (
     reports,
     text_files,
 )
+from longdoc.sources import storage
 from longdoc.streaming import feed as streaming
 
 JOBS = {
@@ -145,10 +146,11 @@ def main(argv: list[str] | None = None) -> None:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"longdoc-{args.job}").getOrCreate()
-    result = job(spark, args.tables, **options)
-    if args.write:
-        result.write.mode("overwrite").parquet(args.write)
-    result.show(args.show, truncate=80)
+    with storage.scratch(spark):
+        result = job(spark, args.tables, **options)
+        if args.write:
+            result.write.mode("overwrite").parquet(args.write)
+        result.show(args.show, truncate=80)
 
 
 if __name__ == "__main__":

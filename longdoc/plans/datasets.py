@@ -46,11 +46,11 @@ def single_file_export(
 ) -> DataFrame:
     """Publish each split as one JSON-lines file in seeded order; returns its lines.
 
-    Positions are computed within each split, so each file starts at 1.
+    Sorting a file by hash and id gives that order, so positions aren't computed.
     """
     out = out or storage.output_path(spark, "single_file_export", storage.scope_of(root), "files")
-    ordered = oo.seeded_shuffle(read_papers(spark, root), seed=seed, within=("split",))
-    jsonl.export_single_files(ordered.select(*PAPER_COLUMNS, "position", "split"), out, ["position", "article_id"])
+    hashed = read_papers(spark, root).withColumn("hash", oo.seed_hash(oo.known_id(), seed))
+    jsonl.export_single_files(hashed, out, ["hash", "article_id"], columns=PAPER_COLUMNS)
     lines = jsonl.read_lines_numbered(spark, out)
     return lines.select(
         "split",

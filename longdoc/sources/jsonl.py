@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -132,8 +132,9 @@ def export_single_files(
     order_cols: list[str],
     splits: Iterable[str] = SPLITS,
     split_col: str = "split",
+    columns: Sequence[str] = (),
 ) -> None:
-    """Write each split as exactly one JSON-lines file, rows in ``order_cols`` order.
+    """Write each split as exactly one JSON-lines file of ``columns`` (default: all), in ``order_cols`` order.
 
     Every row of a split goes to one task (hash partitioning on the split), so
     this is meant for published outputs of bounded size. A split without rows
@@ -142,6 +143,7 @@ def export_single_files(
     (
         df.repartition(F.col(split_col))
         .sortWithinPartitions(split_col, *order_cols)
+        .select(*(columns or [c for c in df.columns if c != split_col]), split_col)
         .write.mode("overwrite")
         .partitionBy(split_col)
         .json(root)
@@ -157,24 +159,20 @@ def export_single_files(
 def read_lines_numbered(spark: SparkSession, root: str, split_col: str = "split") -> DataFrame:
     """Read exported files back as (split, line_no, value) in file order.
 
-    Line numbers come from each file's block offset and the row order within
-    the block, so they hold however the file is split into read partitions.
+    A file may be read in several blocks. The lines of each are counted first,
+    which tells how many come before it; within a block, lines are read in
+    order. So no line moves to be numbered.
     """
-    lines = (
-        spark.read.text(root)
-        .select(
-            F.col("value"),
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
-        .withColumn(split_col, F.regexp_extract("_file", f"{split_col}=([^/]+)/", 1))
-    )
-    from pyspark.sql.window import Window
-
-    w = Window.partitionBy("_file").orderBy("_block", "_row")
-    return lines.select(
-        split_col,
-        F.row_number().over(w).cast("bigint").alias("line_no"),
-        "value",
+    lines = spark.read.text(root).select(
+        F.regexp_extract("_metadata.file_path", f"{split_col}=([^/]+)/", 1).alias(split_col),
+        F.col("value"),
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
     )
+    blocks = lines.groupBy("_file", "_block").agg(F.min("_row").alias("_first"), F.count("*").alias("_lines"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block of a file, so safe to broadcast.
+    starts = blocks.select("_file", "_block", (F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    numbered = lines.join(F.broadcast(starts), ["_file", "_block"])
+    return numbered.select(split_col, (F.col("_row") + F.col("_shift")).cast("bigint").alias("line_no"), "value")

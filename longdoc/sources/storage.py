@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -58,9 +60,31 @@ def scope_of(source: str) -> str:
     return "in-" + hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+# Paths handed out inside the open ``scratch`` blocks, one list per block.
+_scratch: list[list[str]] = []
+
+
 def run_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh path for one run of a job."""
-    return job_path(spark, *parts, uuid.uuid4().hex)
+    """A fresh path for what one run of a job needs on the way."""
+    path = job_path(spark, *parts, uuid.uuid4().hex)
+    if _scratch:
+        _scratch[-1].append(path)
+    return path
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that jobs make inside this block at its end.
+
+    Results are computed only when they are used, and may read those tables: write
+    or collect them inside the block. Outputs of jobs stay.
+    """
+    _scratch.append([])
+    try:
+        yield
+    finally:
+        for path in _scratch.pop():
+            delete_own(spark, path)
 
 
 def _fs(spark: SparkSession, path: str):

@@ -54,6 +54,35 @@ def test_single_file_export_keeps_order_and_writes_empty_files(spark, out_dir):
     assert got == [("train", 1, "0704.0010"), ("val", 1, "dup"), ("val", 2, "dup"), ("val", 3, "704.001")]
 
 
+def test_lines_are_numbered_across_blocks(spark, out_dir):
+    for split, n in (("a", 5000), ("b", 3)):
+        os.makedirs(f"{out_dir}/split={split}")
+        with open(f"{out_dir}/split={split}/part-0.json", "w") as f:
+            f.writelines(f"{i} {'x' * (i % 90)}\n" for i in range(1, n + 1))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        lines = jsonl.read_lines_numbered(spark, out_dir)
+        assert lines.rdd.getNumPartitions() > 5
+        got = lines.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(got) == 5003 and all(r.value.startswith(f"{r.line_no} ") for r in got)
+
+
+def test_scratch_tables_go_when_their_block_ends(spark):
+    from longdoc.sources import storage
+
+    paths = []
+    with storage.scratch(spark):
+        paths += [storage.run_path(spark, "made"), storage.run_path(spark, "made")]
+        spark.range(3).write.parquet(paths[0])
+        with storage.scratch(spark):
+            inner = storage.run_path(spark, "made")
+            spark.range(3).write.parquet(inner)
+        assert storage.exists(spark, paths[0]) and not storage.exists(spark, inner)
+    assert not any(storage.exists(spark, path) for path in paths)
+
+
 def test_led_estimate_quality(spark, data_dir):
     counted = read_table(spark, f"{data_dir}/sf0.1", "counted_papers")
     model = estimate.fit_led_model(counted)
