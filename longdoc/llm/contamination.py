@@ -6,8 +6,8 @@ that: at each step the word under the walker decides, by one of its hash bits,
 whether the walker moves on. The words seen form a longer sequence. Two texts a
 few edits apart see the same words at most steps, since the walkers fall into
 step again after an edit. Tables keyed by the words at a few sampled steps then
-bring an item and its edited copies together; several tables with different
-steps make sure of it. A hit counts once the exact edit distance confirms it.
+bring an item and its edited copies together; tables with different
+steps are added until nearly all edited copies are found. A hit counts once the exact edit distance confirms it.
 """
 
 from __future__ import annotations
@@ -26,10 +26,12 @@ from longdoc.llm.words import LETTERS_AND_DIGITS, mix, text_slices, word_hashes
 
 LEAST_WORDS = 8
 MOST_EDITS = 0.2
-TABLES = 8
-SAMPLED_STEPS = 4
-_LONGEST_WINDOW = 31
-_STEPS_PER_WORD = 1.5
+# Share of copies with as many edits as allowed that the tables have to find.
+RECALL = 0.97
+MOST_TABLES = 32
+_TRIED_COPIES = 200
+# Ranges of item lengths by their least, and how many steps of a walk make a key.
+_LENGTHS = ((0, 3), (6, 4), (12, 5), (20, 6))
 _BLOCK_BYTES = 2 << 20
 _MARKS = 1024
 
@@ -47,9 +49,18 @@ def _walk(words: np.ndarray, n: int, steps: int) -> np.ndarray:
     return moved
 
 
+def _edited(words: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
+    """A copy of ``words`` with random words replaced, dropped and put in."""
+    copy = words.tolist()
+    for kind in random.integers(0, 3, edits):
+        at, new = int(random.integers(0, len(copy))), int(random.integers(0, 1 << 63))
+        copy[at : at + (kind != 1)] = [new] if kind != 2 else []
+    return np.array(copy, dtype=np.uint64)
+
+
 @dataclass
 class _Table:
-    """Items of one window size, keyed by the words at the sampled steps."""
+    """Items keyed by the words at the sampled steps of the walks that start inside them."""
 
     steps: np.ndarray
     keys: np.ndarray
@@ -68,7 +79,7 @@ def _key(columns: list[np.ndarray]) -> np.ndarray:
 class ItemIndex:
     """Hash tables over benchmark items given as arrays of word hashes."""
 
-    def __init__(self, items: list[np.ndarray], seed: int = 5) -> None:
+    def __init__(self, items: list[np.ndarray], least_words: int = LEAST_WORDS, seed: int = 5) -> None:
         self.items = items
         self.lengths = np.array([len(words) for words in items], dtype=np.int64)
         # For each item, which of a thousand hash values its words have.
@@ -76,40 +87,63 @@ class ItemIndex:
         for k, words in enumerate(items):
             self.marks[k, words % np.uint64(_MARKS)] = True
         random = np.random.default_rng(seed)
-        windows: dict[int, list[tuple[int, int, np.ndarray]]] = {}
-        for k, words in enumerate(items):
-            if len(words) < LEAST_WORDS:
-                continue
-            # Items beyond the longest window are looked up by equal parts of it.
-            parts = np.array_split(words, -(-len(words) // _LONGEST_WINDOW))
-            offsets = np.cumsum([0, *map(len, parts)])
-            for offset, part in zip(offsets, parts, strict=False):
-                windows.setdefault(len(part).bit_length() - 1, []).append((k, int(offset), part))
         self.tables: list[_Table] = []
         self.steps = 0
-        for size, held in sorted(windows.items()):
-            steps = int(_STEPS_PER_WORD * (1 << size))
-            self.steps = max(self.steps, steps)
-            pad = np.zeros(_LONGEST_WINDOW + steps, dtype=np.uint64)
-            padded = [np.concatenate((part, pad)) for _, _, part in held]
-            moved = np.stack([_walk(p, 1, steps)[:, 0] for p in padded]).astype(np.int64)
-            for _ in range(TABLES):
-                # Edits disturb the walk for a while, so steps near each other tend to stay right together;
-                # two or three steps apart, the walker has mostly reached another word.
-                ahead = np.cumsum(random.integers(2, 4, SAMPLED_STEPS - 1))
-                sampled = np.concatenate(([0], ahead))
-                sampled += random.integers(0, steps - sampled[-1])
-                columns = [np.array([p[m[s]] for p, m in zip(padded, moved, strict=True)]) for s in sampled]
-                keys = _key(columns)
-                order = np.argsort(keys, kind="stable")
-                table = _Table(
-                    sampled, keys[order], np.array([h[0] for h in held])[order], np.array([h[1] for h in held])[order]
-                )
-                for column in columns:
-                    seen = np.zeros(1 << 16, dtype=bool)
-                    seen[column >> np.uint64(48)] = True
-                    table.seen.append(seen)
-                self.tables.append(table)
+        sought = [k for k, words in enumerate(items) if len(words) >= max(1, least_words)]
+        # Short items have few words to go by, so each range of lengths gets tables of its own.
+        for (low, samples), (high, _) in zip(_LENGTHS, [*_LENGTHS[1:], (np.inf, 0)], strict=True):
+            own = [k for k in sought if low <= len(items[k]) < high]
+            if own:
+                self._add_tables(own, samples, random)
+
+    def _add_tables(self, own: list[int], samples: int, random: np.random.Generator) -> None:
+        """Add tables for some items until these find nearly all of some made-up copies.
+
+        A walk starts at every word of an item, so an edit only spoils the walks
+        that come across it.
+        """
+        most_steps = 3 * samples
+        self.steps = max(self.steps, most_steps)
+        filler = np.zeros(most_steps, dtype=np.uint64)
+        words = np.concatenate([part for k in own for part in (self.items[k], filler)])
+        lengths = self.lengths[own]
+        begins = np.cumsum(lengths + most_steps) - lengths - most_steps
+        offset = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        at = np.repeat(begins, lengths) + offset
+        item = np.repeat(np.array(own), lengths)
+        moved = _walk(words, len(words) - most_steps, most_steps)
+
+        # The hardest to find are those with the fewest words to an edit.
+        edits = (MOST_EDITS * lengths).astype(np.int64)
+        hardest = np.argsort(lengths / (edits + 1), kind="stable")[:_TRIED_COPIES]
+        tried = np.array(own)[hardest]
+        copies = [_edited(self.items[k], n, random) for k, n in zip(tried, edits[hardest], strict=True)]
+        copied = np.concatenate([part for copy in copies for part in (copy, filler)])
+        copy_of = np.repeat(np.arange(len(copies)), [len(copy) + most_steps for copy in copies])[: len(copied) - most_steps]
+        walked = _walk(copied, len(copy_of), most_steps)
+        found = np.zeros(len(copies), dtype=bool)
+        everywhere = np.arange(len(copy_of))
+        for _ in range(MOST_TABLES):
+            # One or two steps apart, the walker has mostly reached another word.
+            sampled = np.cumsum(np.concatenate((random.integers(0, 2, 1), random.integers(1, 4, samples - 1))))
+            sampled = np.minimum(sampled, most_steps - 1)
+            # Walks that leave the item tell nothing about it.
+            inside = np.flatnonzero(offset + moved[sampled[-1]][at] < self.lengths[item])
+            columns = [words[at[inside] + moved[step][at[inside]]] for step in sampled]
+            keys = _key(columns)
+            order = np.argsort(keys, kind="stable")
+            table = _Table(sampled, keys[order], item[inside][order], offset[inside][order])
+            for column in columns:
+                seen = np.zeros(1 << 16, dtype=bool)
+                seen[column >> np.uint64(48)] = True
+                table.seen.append(seen)
+            self.tables.append(table)
+            seen_keys = _key([copied[everywhere + walked[step]] for step in sampled])
+            # A copy counts as found where it shares a key with its own item.
+            hit = np.isin(mix(seen_keys + tried[copy_of].astype(np.uint64)), mix(keys + item[inside].astype(np.uint64)))
+            found |= np.bincount(copy_of[hit], minlength=len(copies)).astype(bool)
+            if found.mean() >= RECALL:
+                break
 
     def candidates(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(word at which an item may start, item) over a run of texts, each pair once."""
@@ -192,7 +226,7 @@ def _words(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield row, hashes, first
 
 
-def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], ItemIndex]]:
+def _item_blocks(benchmark: DataFrame, least_words: int) -> Iterator[tuple[list[int], ItemIndex]]:
     """Indexes over the benchmark, each over about 2 MB of its texts."""
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -202,25 +236,25 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[list[int], ItemIndex]]:
         hashes: list[np.ndarray] = []
         for _, words, first in _words(part.column("text").combine_chunks()):
             hashes += [words[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
-        yield part.column("item_id").to_pylist(), ItemIndex(hashes)
+        yield part.column("item_id").to_pylist(), ItemIndex(hashes, least_words)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Benchmark items that occur in documents, in full and nearly word for word.
 
     ``docs(doc_id, text)`` is searched for every item of
     ``benchmark(item_id, text)``. Returns ``doc_id``, ``item_id``, ``edits`` (of
     words, at most a fifth of the item's) and ``at_word`` (about where in the
     document), once for each document row and item. Words are runs of letters
-    and digits; case and punctuation don't count. Items of fewer than eight
-    words occur by chance and are not searched for; null texts hold nothing.
+    and digits; case and punctuation don't count. Items of fewer than
+    ``least_words`` words occur by chance and are not searched for; null texts hold nothing.
     Other columns are ignored. The benchmark travels to the tasks in blocks of
     bounded size, one pass over the documents for each.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id long, item_id long, edits int, at_word int"
     found = docs.sparkSession.createDataFrame([], schema)
-    for ids, index in _item_blocks(benchmark):
+    for ids, index in _item_blocks(benchmark, least_words):
         shared = docs.sparkSession.sparkContext.broadcast((ids, index))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -244,12 +278,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return found
 
 
-def without_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def without_benchmark_text(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents that hold no benchmark item; all columns pass through.
 
     Rows are judged where they are read, so nothing is shuffled.
     """
-    for _, index in _item_blocks(benchmark):
+    for _, index in _item_blocks(benchmark, least_words):
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -161,11 +161,12 @@ def describe_candidates(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_describe, _FEATURES)
 
 
-def train_forest(findings: DataFrame, seed: int = 1) -> RandomForestClassificationModel:
+def train_forest(findings: DataFrame, seed: int = 1) -> RandomForestClassificationModel | None:
     """Learn from ``findings(text, is_secret)``, texts that hold one labelled candidate each.
 
     Rows without text or label teach nothing; of a text with several
-    candidates, each gets the row's label.
+    candidates, each gets the row's label. Without any candidate labelled as a
+    credential there is nothing to learn: None.
     """
     labelled = findings.where("text is not null and is_secret is not null")
     labelled = labelled.orderBy(F.xxhash64("text"), "text").limit(MOST_FINDINGS)
@@ -173,16 +174,22 @@ def train_forest(findings: DataFrame, seed: int = 1) -> RandomForestClassificati
     rows = describe_candidates(coded).select(
         F.col("doc_id").cast("double").alias("label"), array_to_vector("features").alias("features")
     )
-    return RandomForestClassifier(numTrees=TREES, maxDepth=8, seed=seed).fit(keep(rows, "findings"))
+    rows = keep(rows, "findings")
+    if rows.where("label = 1").isEmpty():
+        return None
+    return RandomForestClassifier(numTrees=TREES, maxDepth=8, seed=seed).fit(rows)
 
 
-def find_credentials(docs: DataFrame, forest: RandomForestClassificationModel, least: float = 0.5) -> DataFrame:
+def find_credentials(docs: DataFrame, forest: RandomForestClassificationModel | None, least: float = 0.5) -> DataFrame:
     """Candidates in ``docs(doc_id, text)`` that the forest takes for credentials.
 
     Returns ``doc_id``, ``start`` (character), ``length`` and ``score`` (0 to
     1, at least ``least``), never the credential itself. Null and empty texts
     hold none; repeated rows are reported each; other columns are ignored.
+    Without a forest nothing is known to be a credential.
     """
+    if forest is None:
+        return docs.sparkSession.createDataFrame([], "doc_id long, start int, length int, score double")
     described = describe_candidates(docs).withColumn("features", array_to_vector("features"))
     judged = forest.transform(described).withColumn("score", vector_to_array("probability")[1])
     return judged.where(F.col("score") >= least).select("doc_id", "start", "length", "score")

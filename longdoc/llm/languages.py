@@ -22,12 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from longdoc.llm.tables import read
+from longdoc.llm.tables import read, unused
 from longdoc.llm.words import text_slices
 
 UNDETERMINED = "und"
 TRIGRAM_BUCKETS = 1 << 16
-MOST_LANGUAGES_PER_TEXT = 3
 MOST_LANGUAGES = 500
 # A text fits a language unless its letters are less likely than those of the language's labelled
 # texts by more than a factor of 4.5, five quartile distances and an allowance for the chance in short texts.
@@ -138,7 +137,7 @@ def _shares(likelihoods: np.ndarray, first: np.ndarray) -> np.ndarray:
     everything, most = _fit(likelihoods, sizes, np.full((n_languages, len(texts)), 1 / n_languages, dtype=np.float32))
     place = np.argsort(np.argsort(-everything, axis=0, kind="stable"), axis=0, kind="stable")
     best = np.full(len(texts), -np.inf)
-    for k in range(1, min(MOST_LANGUAGES_PER_TEXT, n_languages) + 1):
+    for k in range(1, n_languages + 1):
         penalty = (k - 1) * (1 + np.log(sizes))
         # All languages together fit best; where even that gain is below the penalty, larger sets can't win.
         open_ = np.flatnonzero(most + 1e-3 * sizes - penalty > best)
@@ -251,13 +250,14 @@ def in_known_language(docs: DataFrame) -> DataFrame:
     languages, table = learn_languages(docs.where(~held_out))
     if not languages:
         return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    main, share, fit, letters = (unused(docs, name) for name in ("_language", "_share", "_fit", "_letters"))
     least = F.lit(None).cast("double")
     limits = least_fits(docs.where(held_out), languages, table)
     if limits:
-        least = F.create_map(*(F.lit(x) for pair in sorted(limits.items()) for x in pair))[F.col("_language")]
-    judged = with_language(docs, languages, table, "_language", "_share", "_fit", "_letters")
-    fits = F.col("_fit") >= least - _SHORT_TEXT_GAP / F.sqrt("_letters")
-    known = (F.col("_language") != UNDETERMINED) & (F.col("_share") >= 1 / 3) & F.coalesce(fits, F.lit(True))
+        least = F.create_map(*(F.lit(x) for pair in sorted(limits.items()) for x in pair))[F.col(main)]
+    judged = with_language(docs, languages, table, main, share, fit, letters)
+    fits = F.col(fit) >= least - _SHORT_TEXT_GAP / F.sqrt(letters)
+    known = (F.col(main) != UNDETERMINED) & (F.col(share) >= 1 / 3) & F.coalesce(fits, F.lit(True))
     return judged.where(known).select(*docs.columns)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from longdoc.llm.ranks import with_rank
-from longdoc.llm.tables import keep, read
+from longdoc.llm.tables import keep, numbered, read, unused
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -98,12 +98,13 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document repeated as often as ``mix_sources`` takes it.
 
-    All columns pass through. Rows are told apart by a key written with them,
+    All columns pass through. Rows are told apart by their place in the table,
     so documents without an id or with a repeated one get their own copies.
     """
-    rows = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "mix_input")
-    copies = mix_sources(rows, **options, keys=("_row",)).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    repeated = rows.join(copies, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    row, times = unused(docs, "_row"), unused(docs, "_times")
+    rows = numbered(docs, row)
+    copies = mix_sources(rows, **options, keys=(row,)).where("copies > 0").select(row, F.col("copies").alias(times))
+    repeated = rows.join(copies, row).select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(times).cast("int"))).alias(times))
     return repeated.select(*docs.columns)
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longdoc.llm.components import connected_components
-from longdoc.llm.tables import keep, marked, read
+from longdoc.llm.tables import keep, numbered, read, unused
 from longdoc.llm.words import (
     BETWEEN_SPACES,
     distinct_per_text,
@@ -36,6 +36,8 @@ from longdoc.llm.words import (
     text_slices,
     word_hashes,
 )
+from longdoc.operators.fetching import marked
+from longdoc.operators.ordering import exclude_ids
 
 SHINGLE_WORDS = 5
 HALVES = 8
@@ -176,7 +178,7 @@ def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     fields = "doc_id long, component long, blocks int, block int, shingles array<long>"
     met = (
-        marked(docs, members, "candidate")
+        marked(docs, members, ["doc_id"], "candidate")
         .where("candidate")
         .join(members, "doc_id")
         .select("doc_id", "component", "blocks", "block", "text")
@@ -239,15 +241,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The documents that stay when each near-duplicate group keeps one.
 
-    All columns pass through. Rows with equal id and text are one document.
+    All columns pass through. Every row is judged by its own text, so rows that
+    share an id stay if their texts differ; of similar rows the first in the
+    table stays. Rows without an id always stay.
     """
-    groups = near_duplicates(docs, percent).select("doc_id", "kept")
-    ids = keep(groups.groupBy("doc_id").agg(F.bool_and("kept").alias("kept"), F.count("*").alias("n")).where("n > 1 or not kept"), "gone")
-    # Only rows whose id is to go or repeats need a closer look; the others stay where they are.
-    rows = marked(docs, ids, "_looked_at")
-    looked_at = rows.where("_looked_at").join(ids.where("not kept").select("doc_id"), "doc_id", "left_anti")
-    left = looked_at.select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return rows.where("not _looked_at").select(*docs.columns).unionByName(left)
+    row = unused(docs, "_row")
+    rows = numbered(docs, row)
+    own = F.when(F.col("doc_id").isNotNull(), F.col(row))
+    groups = near_duplicates(rows.select(own.alias("doc_id"), "text"), percent)
+    gone = keep(groups.where("not kept").select(F.col("doc_id").alias(row)), "gone")
+    return exclude_ids(rows, gone, row).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from longdoc.sources.storage import run_path
 from longdoc.sources.tables import table_path
 
-# Words of 64 bits in the bitmap of marked documents.
-MARK_WORDS = 1 << 20
-
-
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
@@ -27,18 +24,29 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def marked(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
-    """Add a boolean column: true for every row whose ``doc_id`` is in ``ids``, and few others.
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one where ``df`` has a column of that name."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: a whole number of its own for every row.
 
-    A join on ``ids`` can then leave most texts where they are instead of
-    shuffling them all. The ids are marked in a bitmap of 67 million bits, kept
-    as a table of at most ``MARK_WORDS`` rows, which is safe to broadcast. The
-    more ids there are, the more other rows are marked too; none is missed, so
-    an exact join must follow.
+    It follows from the row's file and place in it, so it is the same whenever
+    the table is read. Rows that aren't read straight from Parquet files are
+    written first.
     """
-    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * MARK_WORDS))
-    word, place = F.shiftright(bit, 6), F.pmod(bit, F.lit(64)).cast("int")
-    flag = F.call_function("shiftleft", F.lit(1).cast("long"), place)
-    words = ids.select(word.alias("_mark_word"), flag.alias("_mark")).groupBy("_mark_word").agg(F.bit_or("_mark").alias("_marks"))
-    rows = docs.join(F.broadcast(words), word == F.col("_mark_word"), "left")
-    return rows.select(*(docs[c] for c in docs.columns), F.coalesce(F.getbit("_marks", place) == 1, F.lit(False)).alias(name))
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        docs = keep(docs, "rows")
+    path, number = unused(docs, "_file_path"), unused(docs, "_file_number")
+    # One row per file, so safe to order in one task and to broadcast.
+    files = docs.select(F.col("_metadata.file_path").alias(path)).distinct()
+    files = files.withColumn(number, F.row_number().over(Window.orderBy(path)).cast("long"))
+    rows = docs.select("*", F.col("_metadata.file_path").alias(path), F.col("_metadata.row_index").alias(name))
+    rows = rows.join(F.broadcast(files), path)
+    return rows.select(*docs.columns, (F.shiftleft(number, 40) + F.col(name)).alias(name))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,6 +24,8 @@ from longdoc.llm.tables import read
 # The pattern by which the byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# The encoder can't take much longer runs of white space in one piece.
+LONGEST_SPACE = 500_000
 
 
 @lru_cache(maxsize=4)
@@ -43,6 +46,16 @@ def _line_starts(data: np.ndarray) -> np.ndarray:
     return np.concatenate(([0], breaks[breaks < len(data)]))
 
 
+def _pieces(text: str) -> Iterator[str]:
+    """The text in one piece, or cut inside each run of white space that is too long for the encoder."""
+    at = 0
+    for run in re.finditer(rf"\s{{{LONGEST_SPACE},}}", text):
+        for cut in range(run.start() + LONGEST_SPACE, run.end(), LONGEST_SPACE):
+            yield text[at:cut]
+            at = cut
+    yield text[at:]
+
+
 def section_tokens(text: str, starts: list[int] | None, ranks: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, tokens, tokens that reach into a later section) of each section.
 
@@ -58,7 +71,8 @@ def section_tokens(text: str, starts: list[int] | None, ranks: bytes) -> tuple[n
     else:
         starts_out = np.unique(np.clip(np.array([*starts, 0], dtype=np.int64), 0, len(characters) - 1))
         at = characters[starts_out]
-    ends = np.cumsum(lengths[np.array(encoder.encode_ordinary(text), dtype=np.int64)])
+    tokens = [token for piece in _pieces(text) for token in encoder.encode_ordinary(piece)]
+    ends = np.cumsum(lengths[np.array(tokens, dtype=np.int64)])
     begins = np.concatenate(([0], ends[:-1])) if len(ends) else ends
     section = np.searchsorted(at, begins, side="right") - 1
     last = np.searchsorted(at, ends - 1, side="right") - 1
@@ -76,7 +90,8 @@ def count_section_tokens(docs: DataFrame, vocabulary: str, sections: str | None
     (character), ``tokens`` and ``crossing`` (those of its tokens that reach
     into the next section). The tokens of a text's sections add up to its own.
     Null and empty texts have one section without tokens; repeated rows are
-    counted each; other columns are ignored.
+    counted each; other columns are ignored. White space of over half a million
+    characters in a row is encoded in pieces.
     """
     with open(vocabulary, "rb") as file:
         ranks = docs.sparkSession.sparkContext.broadcast(file.read())

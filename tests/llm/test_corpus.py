@@ -61,6 +61,17 @@ def test_near_duplicates_equal_brute_force(spark, odd_docs):
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 4, 5, 6, 8, 9]
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark, out_dir):
+    a, b, c = (" ".join(words(80, k)) for k in (11, 12, 13))
+    rows = [(1, a, None, None), (5, a, None, None), (5, b, None, None), (5, c, None, None), (5, c, None, None), (None, a, None, None)]
+    docs = docs_of(spark, rows).withColumn("_row", F.lit("own"))
+    docs.coalesce(1).write.parquet(f"{out_dir}/docs")
+    for table in (docs, spark.read.parquet(f"{out_dir}/docs")):
+        kept = near.without_near_duplicates(table)
+        assert kept.columns == docs.columns and {r._row for r in kept.collect()} == {"own"}
+        assert sorted((r.doc_id or 0, "abc"[[a, b, c].index(r.text)]) for r in kept.collect()) == [(0, "a"), (1, "a"), (5, "b"), (5, "c")]
+
+
 def test_blocks_of_a_large_group_give_the_same_components(spark, monkeypatch):
     base = words(200, 5)
     rows = []
@@ -125,6 +136,29 @@ def test_items_cut_off_at_the_edges_of_texts():
     assert {(text, item, edits) for text, item, edits, _ in found} == {(2 * k + 1, k, 9) for k in range(40)}
 
 
+def test_edited_items_of_every_length_are_found():
+    random = np.random.default_rng(6)
+    # A skewed vocabulary, as in real texts.
+    vocabulary, weights = random.integers(0, 1 << 63, 3000).astype(np.uint64), 1 / np.arange(1, 3001)
+    draw = lambda n: random.choice(vocabulary, n, p=weights / weights.sum())
+    lengths = np.repeat([8, 9, 10, 11, 13, 15, 16, 19, 20, 25, 31, 32, 45, 70], 100)
+    items = [draw(n) for n in lengths]
+    copies = [contamination._edited(item, len(item) // 5, random) for item in items]
+    texts = [np.concatenate((draw(20), copy, draw(20))) for copy in copies]
+    found = contamination.ItemIndex(items).hits(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+    own = np.zeros(len(items))
+    own[[text for text, item, _, _ in found if text == item]] = 1
+    for n in np.unique(lengths):
+        assert own[lengths == n].mean() >= 0.9, n
+
+
+def test_the_least_length_of_items_is_a_parameter(spark):
+    benchmark = spark.createDataFrame([(1, "five words of an item"), (2, "two words")], "item_id long, text string")
+    docs = docs_of(spark, [(7, "so five words of an item here and two words", None, None)])
+    assert contamination.contaminated(docs, benchmark).count() == 0
+    assert [r.item_id for r in contamination.contaminated(docs, benchmark, least_words=5).collect()] == [1]
+
+
 def test_edit_distance_to_the_best_part():
     item = np.array([1, 2, 3, 4])
     assert contamination.edits_to_best_part(item, np.array([9, 1, 2, 3, 4, 9])) == 0
@@ -226,6 +260,22 @@ def test_only_known_languages_stay(spark, data_dir):
     assert kept.where("lang is null").count() == 0
 
 
+def test_own_columns_survive_the_language_filter(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    for name in ("_share", "_language", "_fit", "_letters"):
+        docs = docs.withColumn(name, F.lit("own"))
+    kept = languages.in_known_language(docs)
+    assert kept.columns == docs.columns
+    assert {tuple(r) for r in kept.select("_share", "_language", "_fit", "_letters").distinct().collect()} == {("own",) * 4}
+
+
+def test_text_of_many_languages():
+    likelihoods = np.full((6, 250), 1e-4, dtype=np.float32)
+    for k in range(5):
+        likelihoods[k, 50 * k : 50 * k + 50] = 1
+    assert languages._shares(likelihoods, np.array([0, 250]))[:, 0] == pytest.approx([0.2] * 5 + [0], abs=0.02)
+
+
 def test_text_of_two_languages():
     likelihoods = np.array([[1.0] * 30 + [1e-3] * 10, [1e-3] * 30 + [1.0] * 10], dtype=np.float32)
     assert languages._shares(likelihoods, np.array([0, 40, 40]))[:, 0] == pytest.approx([0.75, 0.25], abs=0.02)
@@ -242,6 +292,13 @@ def test_credentials_are_told_from_checksums(spark):
     assert [(r.doc_id, r.start, r.length) for r in credentials.find_credentials(docs, forest).collect()] == [(1, 11, 40)]
 
 
+def test_without_labelled_credentials_nothing_is_reported(spark, odd_docs):
+    # Made-up findings, all of them harmless.
+    harmless = spark.createDataFrame([(f"commit {hashlib.sha1(bytes([i])).hexdigest()}", False) for i in range(9)], "text string, is_secret boolean")
+    for findings in (harmless, harmless.limit(0)):
+        assert credentials.find_credentials(odd_docs, credentials.train_forest(findings)).count() == 0
+
+
 def test_short_and_digit_free_credentials_are_candidates(spark):
     # Made-up credentials.
     texts = {'password = "hunter2"': "hunter2", "the password is ab@cd!ef": "ab@cd!ef", "x QWERTZUIOPASDFGHJKLY y": "QWERTZUIOPASDFGHJKLY"}
@@ -268,6 +325,13 @@ def test_neighbours_recall_and_odd_vectors(spark):
     assert found >= 0.9 * 10 * 50
 
 
+def test_very_long_white_space_is_counted(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_spans.VOCABULARY)
+    docs = docs_of(spark, [(1, f"a{' ' * 1_200_000}b\nc", None, None)])
+    got = token_spans.count_section_tokens(docs, path).orderBy("section").collect()
+    assert [r.start for r in got] == [0, 1_200_003] and got[0].tokens > 2 and got[1].tokens == 1
+
+
 def test_section_tokens_add_up(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_spans.VOCABULARY)
     with open(path, "rb") as file:
