@@ -16,7 +16,8 @@ from longdoc.llm.languages import in_known_language
 from longdoc.llm.mixing import mixed_documents
 from longdoc.llm.near_duplicates import without_near_duplicates
 from longdoc.llm.sharding import SHARDS, shard_of
-from longdoc.llm.tables import keep, read
+from longdoc.llm.tables import read
+from longdoc.sources import storage
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +51,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a folder."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply all stages to the ``documents`` table of a folder.
+
+    Each stage's output is written once; it goes, with all that the stage wrote
+    on the way, as soon as the next stage has its own. The last one stays.
+    """
+    docs, done = read(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = keep(stage(spark, docs, sf_dir), name)
+        path = storage.output_path(spark, "pipeline", name)
+        with storage.scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if done:
+            storage.delete_own(spark, done)
+        docs, done = spark.read.parquet(path), path
     return docs
