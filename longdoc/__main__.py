@@ -53,11 +53,14 @@ JOBS = {
     "clean_text_files": text_files.clean_text_files,
     "flatten_text_files": text_files.flatten_text_files,
     "flat_training_pairs": curation.flat_training_pairs,
+    "section_training_pairs": curation.section_training_pairs,
+    "repair_splits": curation.repair_splits,
     "clean_headings": curation.clean_headings,
     "flatten_pairs": curation.flatten_pairs,
     "length_profile": reports.length_profile,
     "length_report": reports.length_report,
     "length_report_flat": reports.length_report_flat,
+    "summary_novelty": reports.summary_novelty,
     "split_reports": reports.split_reports,
     "report_text_file": reports.report_text_file,
     "section_length_profile": reports.section_length_profile,

@@ -48,6 +48,13 @@ def hit_classes(col: Column | str) -> Column:
     return F.coalesce(F.flatten(per_heading), F.array().cast("array<string>"))
 
 
+def section_type(section_no: Column | str, headings: Column | str = "section_names") -> Column:
+    """Class of the last keyword in the heading at a section's place, or ``none``."""
+    names = F.col(headings) if isinstance(headings, str) else headings
+    number = F.col(section_no) if isinstance(section_no, str) else section_no
+    return F.coalesce(F.try_element_at(hit_classes(F.array(F.get(names, number))), F.lit(-1)), F.lit("none"))
+
+
 def with_last_keyword_class(df: DataFrame, col: str = "section_names") -> DataFrame:
     """Add the class of the last keyword hit, the number of hits and the flag."""
     hits = hit_classes(col)

@@ -18,12 +18,15 @@ from pyspark.sql import types as T
 from longdoc.functions import headings as hf
 from longdoc.functions import text as tf
 from longdoc.functions import tokens as tk
+from longdoc.functions.alignment import section_of_sentences
+from longdoc.operators import headings as ho
 from longdoc.operators import ordering as oo
 from longdoc.operators import selection as so
 from longdoc.operators.fetching import LOCATOR, fetch, located
+from longdoc.operators.partitioning import salted_join, spread_for_udf
 from longdoc.plans import counting
 from longdoc.plans.sql_parts import known_sql, position_sql, within_sql
-from longdoc.schema import PAPER_COLUMNS, PAPER_FIELDS, PAPER_SCHEMA
+from longdoc.schema import PAPER_COLUMNS, PAPER_FIELDS, PAPER_SCHEMA, SPLITS
 from longdoc.sources import jsonl, storage
 from longdoc.sources.tables import materialize, read_papers, read_table
 
@@ -252,6 +255,58 @@ def flat_training_pairs(
     return written.select("article_id", "split", "position", "article_text", "abstract_text")
 
 
+def section_training_pairs(
+    spark: SparkSession,
+    root: str,
+    cap: int = so.DEFAULT_CAP,
+    k: int = so.DEFAULT_K,
+    seed: int = oo.DEFAULT_SEED,
+    out: str | None = None,
+) -> DataFrame:
+    """Training pairs for summarizing papers section by section.
+
+    The selected and split papers' sections, each with the abstract sentences
+    that match it best; sections that match none are left out. Writes one folder
+    per split.
+    """
+    out = out or storage.output_path(spark, "section_training_pairs", storage.scope_of(root), "splits")
+    counted = read_table(spark, root, "counted_papers")
+    papers = fetch(counted, choose_counted(counted, f"{out}-chosen", cap, k, seed))
+    matched = spread_for_udf(papers.select("article_id", "split", "section_names", "sections", "abstract_text")).withColumn(
+        "best", section_of_sentences("sections", "abstract_text")
+    )
+    sections = matched.select("*", F.posexplode("sections").alias("section_no", "section"))
+    sentences = F.filter(F.arrays_zip("abstract_text", "best"), lambda s: s["best"] == F.col("section_no"))
+    pairs = sections.withColumn("sentences", sentences).where(F.size("sentences") > 0)
+    pairs = pairs.select(
+        "article_id",
+        "split",
+        "section_no",
+        ho.section_type("section_no").alias("section_type"),
+        tf.join_sentences("section").alias("section_text"),
+        F.array_join(F.transform("sentences", lambda s: s["abstract_text"]), " ").alias("summary_text"),
+    )
+    written = _write_split_outputs(pairs, out, T.StructType([f for f in pairs.schema if f.name != "split"]))
+    return written.select(*pairs.columns)
+
+
+def repair_splits(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """New train, val and test outputs in which every paper stands exactly once.
+
+    An id found in train leaves val and test, and one in val leaves test. Of its
+    rows in the split where it stays, one is kept whole. Which rows are to go is
+    found on ids and places alone.
+    """
+    out = out or storage.output_path(spark, "repair_splits", storage.scope_of(root), "splits")
+    papers = located(read_papers(spark, root, SPLITS))
+    rows = papers.select("article_id", F.struct(F.array_position(F.array(*map(F.lit, SPLITS)), F.col("split")).alias("rank"), *LOCATOR).alias("place"))
+    repeated = rows.groupBy("article_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    gone = salted_join(rows, repeated, ["article_id"]).where("place <> first")
+    gone = materialize(gone.select(F.struct(*(F.col(f"place.{c}") for c in LOCATOR)).alias("place")), f"{out}-repeats")
+    kept = oo.exclude_ids(papers.withColumn("place", F.struct(*LOCATOR)), gone, "place")
+    return _write_split_outputs(kept.select(*PAPER_COLUMNS, "split"), out).select(*PAPER_COLUMNS, "split")
+
+
 def clean_headings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Remove LaTeX section markers from every heading, one output per split."""
     out = out or storage.output_path(spark, "clean_headings", storage.scope_of(root), "splits")

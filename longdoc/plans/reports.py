@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -179,9 +179,8 @@ def section_length_profile(
     """
     counters = counters or tk.report_counters()
     sections = spread_for_udf(read_papers(spark, root)).select("section_names", F.posexplode("sections").alias("pos", "section"))
-    classes = ho.hit_classes(F.array(F.get("section_names", F.col("pos"))))
     texts = sections.select(
-        F.coalesce(F.try_element_at(classes, F.lit(-1)), F.lit("none")).alias("section_type"),
+        ho.section_type("pos").alias("section_type"),
         tf.strip_sentence_tags("section").alias("text"),
     )
     lengths = texts.select("section_type", *(count(F.col("text")).cast("int").alias(name) for name, count in counters.items()))
@@ -205,6 +204,37 @@ def section_length_profile(
     return types.join(per_type, "section_type", "left").select("section_type", F.inline(F.array(*rows)))
 
 
+def summary_novelty(spark: SparkSession, root: str, longest: int = 4) -> DataFrame:
+    """How abstractive the summaries of each split are.
+
+    For word sequences of one to ``longest`` words: how many the summaries hold,
+    how many of these their own paper's text doesn't, and the share.
+    """
+    papers = spread_for_udf(read_papers(spark, root).select("split", "abstract_text", "article_text"))
+    words = papers.select(
+        "split",
+        hf.heading_words(tf.strip_sentence_tags("abstract_text")).alias("summary"),
+        hf.heading_words(tf.strip_sentence_tags("article_text")).alias("text"),
+    )
+
+    def sequences(column: str, n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.size(column) - (n - 1))
+        found = F.transform(starts, lambda i: F.array_join(F.slice(F.col(column), i, F.lit(n)), " "))
+        return F.when(F.size(column) >= n, found).otherwise(F.array().cast("array<string>"))
+
+    def counts(n: int) -> Column:
+        own = sequences("summary", n)
+        # Distinct new sequences are few, so their occurrences are quickly counted.
+        new = F.array_except(own, sequences("text", n))
+        occurrences = F.size(F.filter(own, lambda s: F.array_contains(new, s)))
+        return F.struct(F.lit(n).alias("n"), F.size(own).alias("all"), occurrences.alias("new"))
+
+    totals = words.select("split", F.inline(F.array(*map(counts, range(1, longest + 1))))).groupBy("split", "n").agg(
+        F.sum("all").cast("bigint").alias("n_ngrams"), F.sum("new").cast("bigint").alias("n_novel")
+    )
+    return totals.withColumn("novel_share", F.try_divide("n_novel", "n_ngrams"))
+
+
 def split_reports(
     spark: SparkSession,
     root: str,
