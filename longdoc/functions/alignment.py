@@ -1,4 +1,4 @@
-"""Matching summary sentences with the sections of the text they sum up."""
+"""Comparing summaries with the text they sum up, word by word."""
 
 from __future__ import annotations
 
@@ -66,3 +66,23 @@ def _best_sections(sections: pd.Series, sentences: pd.Series) -> pd.Series:
 def section_of_sentences(sections: Column | str, sentences: Column | str) -> Column:
     """The place of the best matching section for every sentence of a list."""
     return F.pandas_udf(_best_sections, "array<int>").asNondeterministic()(sections, sentences)
+
+
+def count_new(summary: list[str], text: list[str], longest: int) -> list[dict[str, int]]:
+    """For one to ``longest`` successive words: how many such sequences a summary has, and how many the text lacks."""
+    out = []
+    for n in range(1, longest + 1):
+        known = set(zip(*(text[i:] for i in range(n))))
+        own = list(zip(*(summary[i:] for i in range(n))))
+        out.append({"n": n, "sequences": len(own), "new": sum(s not in known for s in own)})
+    return out
+
+
+def new_sequences(summary: Column, text: Column, longest: int) -> Column:
+    """``count_new`` for a column of summaries and one of texts, as an array of structs."""
+
+    def count(summaries: pd.Series, texts: pd.Series) -> pd.Series:
+        return pd.Series([count_new(a.lower().split(), b.lower().split(), longest) for a, b in zip(summaries, texts)], dtype=object)
+
+    kind = "array<struct<n:int,sequences:int,new:int>>"
+    return F.pandas_udf(count, kind).asNondeterministic()(summary, text)

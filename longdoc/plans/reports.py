@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from longdoc.functions import headings as hf
 from longdoc.functions import text as tf
 from longdoc.functions import tokens as tk
+from longdoc.functions.alignment import new_sequences
 from longdoc.operators import headings as ho
 from longdoc.operators import profile as pr
 from longdoc.operators import selection as so
@@ -211,26 +212,10 @@ def summary_novelty(spark: SparkSession, root: str, longest: int = 4) -> DataFra
     how many of these their own paper's text doesn't, and the share.
     """
     papers = spread_for_udf(read_papers(spark, root).select("split", "abstract_text", "article_text"))
-    words = papers.select(
-        "split",
-        hf.heading_words(tf.strip_sentence_tags("abstract_text")).alias("summary"),
-        hf.heading_words(tf.strip_sentence_tags("article_text")).alias("text"),
-    )
-
-    def sequences(column: str, n: int) -> Column:
-        starts = F.sequence(F.lit(1), F.size(column) - (n - 1))
-        found = F.transform(starts, lambda i: F.array_join(F.slice(F.col(column), i, F.lit(n)), " "))
-        return F.when(F.size(column) >= n, found).otherwise(F.array().cast("array<string>"))
-
-    def counts(n: int) -> Column:
-        own = sequences("summary", n)
-        # Distinct new sequences are few, so their occurrences are quickly counted.
-        new = F.array_except(own, sequences("text", n))
-        occurrences = F.size(F.filter(own, lambda s: F.array_contains(new, s)))
-        return F.struct(F.lit(n).alias("n"), F.size(own).alias("all"), occurrences.alias("new"))
-
-    totals = words.select("split", F.inline(F.array(*map(counts, range(1, longest + 1))))).groupBy("split", "n").agg(
-        F.sum("all").cast("bigint").alias("n_ngrams"), F.sum("new").cast("bigint").alias("n_novel")
+    summary, text = tf.strip_sentence_tags("abstract_text"), tf.strip_sentence_tags("article_text")
+    counts = papers.select("split", F.explode_outer(new_sequences(summary, text, longest)).alias("found"))
+    totals = counts.groupBy("split", F.col("found.n").alias("n")).agg(
+        F.sum("found.sequences").cast("bigint").alias("n_ngrams"), F.sum("found.new").cast("bigint").alias("n_novel")
     )
     return totals.withColumn("novel_share", F.try_divide("n_novel", "n_ngrams"))
 
