@@ -183,17 +183,19 @@ def curate_papers(
     cap: int = so.DEFAULT_CAP,
     k: int = so.DEFAULT_K,
     seed: int = oo.DEFAULT_SEED,
+    on: tuple[str, ...] = LOCATOR,
 ) -> DataFrame:
     """Count, select, order and split the papers of a Parquet table.
 
     Counting and choosing keep narrow rows; only the chosen papers are then read
-    whole and written to ``<out>/splits``, headings blanked. Returns the chosen
-    rows: what ``papers`` has beside the paper columns, ``article_id``,
+    whole and written to ``<out>/splits``, headings blanked. Papers that don't
+    come straight from a table need columns ``on`` that name a row. Returns the
+    chosen rows: what ``papers`` has beside the paper columns, ``article_id``,
     ``position`` and ``split``.
     """
-    counted = materialize(known_counts(located(papers), counters), f"{out}/counts")
-    chosen = choose(counted, f"{out}/chosen", cap, k, seed)
-    jsonl.write_splits(with_blanked_headings(fetch(papers, chosen)).select(*PAPER_COLUMNS, "split"), f"{out}/splits")
+    rows = located(papers) if on == LOCATOR else papers
+    chosen = choose(materialize(known_counts(rows, counters), f"{out}/counts"), f"{out}/chosen", cap, k, seed)
+    jsonl.write_splits(with_blanked_headings(fetch(papers, chosen, on)).select(*PAPER_COLUMNS, "split"), f"{out}/splits")
     return chosen.drop(*LOCATOR)
 
 

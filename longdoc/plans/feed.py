@@ -273,4 +273,4 @@ def curate_from_feed(
     out = out or storage.output_path(spark, "curate_from_feed", storage.scope_of(root))
     corpus = current_feed_corpus(spark, root)
     rows = corpus.where(F.col("split").isin("val", "test")).select("line_id", *PAPER_COLUMNS)
-    return curation.curate_papers(rows, f"{out}/curated", counters, cap, k, seed)
+    return curation.curate_papers(rows, f"{out}/curated", counters, cap, k, seed, on=("line_id",))
