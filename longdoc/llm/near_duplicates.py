@@ -14,6 +14,12 @@ Documents that share buckets, directly or through others, form a candidate
 group. Within it, links are confirmed on the full shingle sets. Only links that
 join two parts of a group are reported, so a group of copies yields fewer links
 than it has members, however many pairs of them are alike.
+
+Passages that many documents share can chain a corpus into one huge group of
+texts that are mostly not alike. A group too large for one task is therefore
+first split by the rarest shingles of its members, which similar sets must have
+in common. What is still large is compared in blocks, each with the group's
+first member; only members that this leaves unconnected meet the other blocks.
 """
 
 from __future__ import annotations
@@ -22,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from longdoc.llm.components import connected_components
@@ -44,6 +50,8 @@ HALVES = 8
 VALUES_PER_HALF = 3
 # A candidate group with more shingles than this is compared in several tasks.
 BLOCK_SHINGLES = 1 << 20
+# Shingles are counted by this many bits of their hash, so the counts take 8 MB for any corpus.
+COUNTED_BITS = 20
 
 _SKETCH = "doc_id long, n_shingles long, print_a long, print_b long, lefts array<long>, rights array<long>"
 
@@ -116,15 +124,82 @@ def _buckets(classes: DataFrame) -> DataFrame:
     return keys.select(F.xxhash64("half", "j", "right").alias("bucket"), "doc_id")
 
 
-def _candidate_groups(classes: DataFrame) -> DataFrame:
-    """Classes that share buckets, directly or through others: (node, component)."""
-    rows = _buckets(classes)
+def _sharing(rows: DataFrame) -> DataFrame:
+    """Classes that share buckets, directly or through others: (doc_id, component), in groups of two or more."""
     filled = rows.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min("doc_id").alias("b"), F.max("doc_id").alias("a")
     )
     filled = keep(filled.where("members > 1"), "buckets")
     larger = rows.join(filled.where("members > 2").select("bucket", "b"), "bucket").select(F.col("doc_id").alias("a"), "b")
-    return connected_components(filled.where("members = 2").select("a", "b").unionByName(larger))
+    groups = connected_components(filled.where("members = 2").select("a", "b").unionByName(larger))
+    # The smallest member isn't among the nodes; its group is its own id.
+    heads = groups.select(F.col("component").alias("doc_id"), "component").distinct()
+    return groups.select(F.col("node").alias("doc_id"), "component").unionByName(heads)
+
+
+def _sized(groups: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add each member's ``n_shingles`` and the number of ``blocks`` that its group fills."""
+    sizes = classes.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+    members = keep(groups.join(sizes, "doc_id"), "members")
+    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    return members.join(blocks, "component")
+
+
+def _shingle_counts(docs: DataFrame) -> np.ndarray:
+    """How many texts have a shingle whose hash ends in given bits."""
+    slots = 1 << COUNTED_BITS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(slots, dtype=np.int64)
+        for batch in batches:
+            for _, values, _ in _shingle_sets(batch.column("text")):
+                totals += np.bincount((values % np.uint64(slots)).astype(np.int64), minlength=slots)
+        held = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(totals[held])], names=["slot", "n"])
+
+    table = docs.select("text").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(slots, dtype=np.int64)
+    counts[table.column("slot").to_numpy()] = table.column("n").to_numpy()
+    return counts
+
+
+def _rare_shingles(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of every member, as buckets within its group: (bucket, doc_id).
+
+    A set of n shingles shares at least ``percent`` % of them with any similar
+    set. With all shingles in one order, the first of both sets, one more than
+    each may have to itself, thus have one in common. Any order will do; rare
+    ones first keeps passages that many texts share out of it.
+    """
+    docs = marked(docs, members, ["doc_id"], "candidate").where("candidate")
+    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs))
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, values, bounds in _shingle_sets(batch.column("text")):
+                sizes = np.diff(bounds)
+                text = np.repeat(np.arange(len(sizes)), sizes)
+                common = counts.value[(values % np.uint64(len(counts.value))).astype(np.int64)]
+                order = np.lexsort((values, common, text))
+                first = np.arange(len(values)) - bounds[text] <= (sizes - -(-percent * sizes // 100))[text]
+                ids = batch.column("doc_id").slice(row, len(sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(text[first])), pa.array(values[order][first].view(np.int64))],
+                    names=["doc_id", "shingle"],
+                )
+
+    rare = docs.select("doc_id", "text").mapInArrow(rarest, "doc_id long, shingle long")
+    rows = rare.join(members.select("doc_id", "component"), "doc_id")
+    return keep(rows.select(F.xxhash64("component", "shingle").alias("bucket"), "doc_id"), "rare")
+
+
+def candidate_groups(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Groups within which all links lie: (doc_id, component, n_shingles, blocks)."""
+    members = _sized(_sharing(_buckets(classes)), classes)
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return members
+    return members.where("blocks = 1").unionByName(_sized(_sharing(_rare_shingles(docs, large, percent)), classes))
 
 
 def joining_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -160,43 +235,77 @@ def joining_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> lis
     return links
 
 
-def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Confirmed links (a, b) that connect all similar classes of each candidate group.
-
-    A group is dealt into blocks of bounded size and every two blocks meet in
-    one task, so neither memory nor the work of a task grows with the group.
-    """
-    groups = keep(
-        _candidate_groups(classes).withColumnRenamed("node", "doc_id").join(classes.select("doc_id", "n_shingles"), "doc_id"),
-        "candidates",
-    )
-    # The smallest member isn't among the nodes; its group is its own id.
-    heads = groups.select(F.col("component").alias("doc_id"), "component").distinct()
-    blocks = groups.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = groups.select("doc_id", "component").unionByName(heads).join(blocks, "component")
-    members = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    fields = "doc_id long, component long, blocks int, block int, shingles array<long>"
+def _compare(docs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) within each meeting of ``members(doc_id, component, side, meetings)``."""
     met = (
         marked(docs, members, ["doc_id"], "candidate")
         .where("candidate")
         .join(members, "doc_id")
-        .select("doc_id", "component", "blocks", "block", "text")
-        .mapInArrow(_sets, fields)
-        .withColumn("other", other)
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("doc_id", "component", "side", "meetings", "text")
+        .mapInArrow(_sets, "doc_id long, component long, side long, meetings array<long>, shingles array<long>")
+        .select("doc_id", "component", "side", F.explode("meetings").alias("meeting"), "shingles")
     )
 
     def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("block", "ascending"), ("doc_id", "ascending")])
+        group = group.sort_by([("side", "ascending"), ("doc_id", "ascending")])
         shingles = group.column("shingles").combine_chunks()
         values, bounds = shingles.flatten().to_numpy(), np.concatenate(([0], np.cumsum(shingles.value_lengths())))
         sets = [values[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         ids = group.column("doc_id").to_numpy()
-        links = np.array(joining_links(sets, group.column("block").to_numpy(), percent), dtype=np.int64).reshape(-1, 2)
+        links = np.array(joining_links(sets, group.column("side").to_numpy(), percent), dtype=np.int64).reshape(-1, 2)
         return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
-    return met.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+    return met.groupBy("component", "meeting").applyInArrow(compare, "a long, b long")
+
+
+def _unconnected(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Who still has to meet, in groups of several blocks that ``links`` don't connect wholly.
+
+    Members that are connected with the first of their group need no more links
+    among themselves. The others, dealt into blocks of their own, meet each
+    other and every block of the connected ones.
+    """
+    reached = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("reached"))
+    members = members.join(reached, "doc_id", "left").withColumn("apart", F.coalesce("reached", "doc_id") != F.col("component"))
+    members = keep(members, "reached")
+
+    def blocks(which: str) -> Column:
+        size = F.sum(F.when(F.expr(which), F.col("n_shingles")).otherwise(0))
+        return F.ceil(size / BLOCK_SHINGLES)
+
+    dealt = members.groupBy("component").agg(blocks("apart").alias("others"), blocks("not apart").alias("connected"))
+    members = members.join(dealt.where("others > 0"), "component").withColumn("all", F.col("others") + F.col("connected"))
+    hashed = F.xxhash64("doc_id")
+    side = F.when(F.col("apart"), F.pmod(hashed, "others")).otherwise(F.col("others") + F.pmod(hashed, "connected"))
+    met = F.sequence(F.lit(0).cast("long"), F.when(F.col("apart"), F.col("all")).otherwise(F.col("others")) - 1)
+    return members.withColumn("side", side).select(
+        "doc_id",
+        "component",
+        "side",
+        F.transform(met, lambda other: F.least(other, "side") * F.col("all") + F.greatest(other, "side")).alias("meetings"),
+    )
+
+
+def _links(classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links (a, b) that connect all similar classes of each candidate group.
+
+    A group is dealt into blocks of bounded size, so neither memory nor the
+    work of a task grows with the group.
+    """
+    members = keep(candidate_groups(classes, docs, percent), "candidates")
+    own = F.array(F.pmod(F.xxhash64("doc_id"), "blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
+    first = members.select(
+        "doc_id",
+        "component",
+        F.lit(0).cast("long").alias("side"),
+        F.when(F.col("doc_id") == F.col("component"), every).otherwise(own).alias("meetings"),
+    )
+    links = keep(_compare(docs, first, percent), "links")
+    large = members.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    return links.unionByName(_compare(docs, _unconnected(large, links), percent))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:

@@ -93,6 +93,25 @@ def test_blocks_of_a_large_group_give_the_same_components(spark, monkeypatch):
     assert got == dict(enumerate(label))
 
 
+def test_shared_passages_do_not_make_texts_meet(spark, monkeypatch):
+    """Three fifths of every text are the same; only each tenth text has a near copy."""
+    shared = words(180, 21)
+    rows = []
+    for i in range(300):
+        own = [*shared, *(f"own{i}-{k}" for k in range(120))]
+        rows.append((i, " ".join(own), None, None))
+        if i % 10 == 0:
+            rows.append((1000 + i, " ".join([*own[:250], "edit", *own[251:]]), None, None))
+    docs = docs_of(spark, rows).select("doc_id", "text")
+    seen = []
+    compare = near._compare
+    monkeypatch.setattr(near, "BLOCK_SHINGLES", 3000)
+    monkeypatch.setattr(near, "_compare", lambda docs, members, percent: seen.append(members) or compare(docs, members, percent))
+    got = {r.doc_id: r.component_id for r in near.near_duplicates(docs).collect()}
+    assert got == {i: i % 1000 for i, *_ in rows}
+    assert sum(m.select(F.explode("meetings")).count() for m in seen) == 60
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
