@@ -96,6 +96,42 @@ _PASSAGES = (
         "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
         "2.0 which is available at",
     ),
+    (
+        "LGPL-3.0",
+        "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the "
+        "GNU General Public License, supplemented by the additional permissions listed below.",
+    ),
+    (
+        "CC0-1.0",
+        "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights "
+        "(defined below) upon the creator and subsequent owner(s) (each and all, an \"owner\") of an original work of "
+        "authorship and/or a database (each, a \"Work\").",
+    ),
+    (
+        "GPL-1.0",
+        "it under the terms of the GNU General Public License as published by the Free Software Foundation; either "
+        "version 1, or (at your option) any later version.",
+    ),
+    (
+        "GFDL-1.2",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License, Version 1.2 or any later version published by the Free Software Foundation;",
+    ),
+    (
+        "GFDL-1.3",
+        "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+        "Documentation License, Version 1.3 or any later version published by the Free Software Foundation;",
+    ),
+    (
+        "MPL-1.1",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not "
+        "use this file except in compliance with the License.",
+    ),
+    (
+        "Artistic-1.0",
+        "The intent of this document is to state the conditions under which a Package may be copied, such that the "
+        "Copyright Holder maintains some semblance of artistic control over the development of the package,",
+    ),
 )
 
 # Titles of the GNU licenses with their versions.

@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -112,6 +113,24 @@ def test_shared_passages_do_not_make_texts_meet(spark, monkeypatch):
     assert sum(m.select(F.explode("meetings")).count() for m in seen) == 60
 
 
+@pytest.mark.parametrize(
+    ("license_id", "text"),
+    [
+        ("LGPL-3.0", "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of\n"
+         "the GNU General Public License, supplemented by the additional permissions listed below."),
+        ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2\n"
+         "of the License, or (at your option) any later version."),
+        ("GFDL-1.2", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free\n"
+         "Documentation License, Version 1.2 or any later version published by the Free Software Foundation;"),
+    ],
+)
+def test_related_licenses_are_told_apart(license_id, text):
+    index = licenses.TemplateIndex([t for _, t in licenses.LICENSES])
+    around = " ".join(words(200, 31))
+    for _, values, bounds in licenses._shingles(pa.array([f"{around} {text} {around}"])):
+        assert {licenses.LICENSES[k][0] for _, k in index.hits(values, bounds)} == {license_id}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
