@@ -1,11 +1,12 @@
 """Leaked credentials in documents, with a random forest against false alarms.
 
-Long runs of key-like characters are candidates, and so is whatever is assigned
-to or follows a word such as password, secret, token or key. Most are harmless:
+Long runs of key-like characters are candidates, and so are passwords in
+addresses and whatever is assigned to or follows a word such as password,
+secret, token or key. Most are harmless:
 checksums, commit ids, paths, placeholders, names, plain words. A forest
 trained on labelled findings tells them apart by the candidate's length and
 make-up, by how much of it is dictionary words, by whether it is part of a path
-and by the words around it.
+or of embedded data and by the words around it.
 """
 
 from __future__ import annotations
@@ -59,6 +60,8 @@ _NAMED = re.compile(
     rb"""(?=["'`\]]*+\s{0,3}+(?:(?::=|=>|={1,3}|:|is\s|was\s)\s{0,3}+)?+"""
     rb"""(?:"([^"\n]{1,4096})"|'([^'\n]{1,4096})'|`([^`\n]{1,4096})`|([^\s"'`]\S{0,4095})))"""
 )
+# The password in an address such as scheme://user:password@host.
+_IN_ADDRESS = re.compile(rb"""://[^\s/:@"']{0,64}:([^\s/@"']{1,4096})@""")
 _KNOWN = re.compile("|".join(sorted(DICTIONARY, key=len, reverse=True)))
 _WORD = re.compile(r"[a-z]+[0-9]*")
 
@@ -92,13 +95,19 @@ def features(found: str, before: str, after: str) -> list[float]:
         float(any(w in HARMLESS_WORDS for w in following)),
         float(before.rstrip("\"' ")[-1:] in ("=", ":")),
         float(before[-1:] in ("\"", "'")),
+        float(after[:1] == "@" and "://" in address),
+        float(before.endswith("base64,")),
+        # Signed web tokens open with an encoded JSON object.
+        float(found.startswith("eyJ") and found.count(".") == 2),
     ]
 
 
 def _named_values(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """(text, first byte, end) of values that a word for credentials announces."""
+    """(text, first byte, end) of values that an address holds or a word for credentials announces."""
     held = data.tobytes()
     for text, (low, high) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+        for match in _IN_ADDRESS.finditer(held, low, high):
+            yield text, *match.span(1)
         for match in _NAMED.finditer(held, low, high):
             start, end = match.span(match.lastindex)
             if match.lastindex == 4:
