@@ -66,10 +66,10 @@ def write_file(
 ) -> None:
     """Write ``columns`` (default: all) of the rows as one new JSON-lines file.
 
-    Null fields are written too, so every line names every column. One task
-    writes the file; without ``order_by`` it streams the rows, so hand over a
-    table that is already computed. Where that is too much for one task,
-    ``one_file=False`` writes a folder of part files under the same name.
+    Null fields are written too, so every line names every column. In a folder
+    that every machine mounts, all tasks write the file together. Other stores
+    take it from one task; where that is too much, ``one_file=False`` writes a
+    folder of part files under the same name.
     """
     spark = df.sparkSession
     if storage.exists(spark, path):
@@ -80,7 +80,9 @@ def write_file(
         return
     folder, _, name = path.rpartition("/")
     staging = f"{folder}/_staging_{name}"
-    rows = df.repartition(1).sortWithinPartitions(*order_by) if order_by else df.coalesce(1)
+    rows = df.repartition(1).sortWithinPartitions(*order_by) if order_by else df
+    if not storage.joins_files(spark, staging):
+        rows = rows.coalesce(1)
     rows.select(*(columns or df.columns)).write.option("ignoreNullFields", "false").json(staging)
     storage.publish_part(spark, staging, path)
 

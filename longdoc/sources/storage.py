@@ -179,10 +179,53 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(p, spark._jvm.org.apache.hadoop.fs.Path(dst)))
 
 
+def joins_files(spark: SparkSession, path: str) -> bool:
+    """Whether several tasks can write one file at ``path``: in a folder that every machine mounts.
+
+    Stores such as S3 or HDFS take a file from one writer only.
+    """
+    fs, _ = _fs(spark, path)
+    return fs.getUri().getScheme() == "file"
+
+
+def join_parts(spark: SparkSession, folder: str) -> None:
+    """Make one file of the part files that this run wrote to ``folder``, in the order of their tasks.
+
+    Each part is copied to its place in the new file by a task of its own.
+    """
+    fs, p = _fs(spark, folder)
+    found = [s for s in fs.listStatus(p) if s.getPath().getName().startswith("part-")] if fs.exists(p) else []
+    if len(found) < 2:
+        return
+    found.sort(key=lambda s: (int(s.getPath().getName().split("-")[1].split(".")[0]), s.getPath().getName()))
+    joined = spark._jvm.org.apache.hadoop.fs.Path(p, "_joined")
+    target, start, copies = joined.toUri().getPath(), 0, []
+    for part in found:
+        copies.append((part.getPath().toUri().getPath(), start))
+        start += part.getLen()
+
+    def copy(part: tuple[str, int]) -> None:
+        import os
+        import shutil
+
+        source, start = part
+        with open(source, "rb") as lines, open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o644), "wb") as out:
+            out.seek(start)
+            shutil.copyfileobj(lines, out, 1 << 20)
+
+    spark.sparkContext.parallelize(copies, len(copies)).foreach(copy)
+    if fs.getFileStatus(joined).getLen() != start:
+        raise OSError(f"{target} is incomplete")
+    for part in found:
+        fs.delete(part.getPath(), False)
+    fs.rename(joined, found[0].getPath())
+
+
 def publish_part(spark: SparkSession, staging: str, target: str) -> None:
-    """Move the one part file this run wrote to ``staging`` to ``target``, which must be new."""
+    """Move what this run wrote to ``staging`` to the one file ``target``, which must be new."""
     if exists(spark, target):
         raise FileExistsError(f"{target} exists; write to a new file")
+    join_parts(spark, staging)
     parts = [n for n in list_names(spark, staging) if n.startswith("part-")]
     if parts:
         rename(spark, f"{staging}/{parts[0]}", target)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from longdoc.plans import approx, estimate, incremental
 from longdoc.schema import PAPER_SCHEMA, PAPER_WITH_SPLIT_SCHEMA
-from longdoc.sources import jsonl
+from longdoc.sources import jsonl, storage
 from longdoc.sources.tables import read_papers, read_table
 from longdoc.functions import text as tf
 from longdoc.functions import tokens as tk
@@ -54,6 +54,30 @@ def test_single_file_export_keeps_order_and_writes_empty_files(spark, out_dir):
     assert got == [("train", 1, "0704.0010"), ("val", 1, "dup"), ("val", 2, "dup"), ("val", 3, "704.001")]
 
 
+@pytest.fixture()
+def joined(monkeypatch):
+    """How many tasks wrote each folder that was made into one file."""
+    written, join = [], storage.join_parts
+
+    def counted(spark, folder):
+        written.append(sum(n.startswith("part-") for n in storage.list_names(spark, folder)))
+        join(spark, folder)
+
+    monkeypatch.setattr(storage, "join_parts", counted)
+    return written
+
+
+def test_all_tasks_write_a_single_file_together(spark, out_dir, joined):
+    # The lengths differ, so that a part in a wrong place would break lines.
+    rows = spark.range(0, 3000, 1, 12).select("id", F.repeat(F.lit("é"), F.col("id").cast("int") % 50).alias("text"))
+    jsonl.write_file(rows, f"{out_dir}/all of it.txt")
+    assert joined == [12]
+    assert [n for n in os.listdir(out_dir) if not n.startswith(".")] == ["all of it.txt"]
+    lines = spark.read.schema(rows.schema).json(f"{out_dir}/all of it.txt")
+    assert sorted(lines.collect()) == rows.collect()
+    assert [int(line.split(":")[1].split(",")[0]) for line in open(f"{out_dir}/all of it.txt")] == list(range(3000))
+
+
 def test_lines_are_numbered_across_blocks(spark, out_dir):
     for split, n in (("a", 5000), ("b", 3)):
         os.makedirs(f"{out_dir}/split={split}")
