@@ -61,6 +61,11 @@ def read_split_lines(spark: SparkSession, root: str, splits: Iterable[str]) -> D
     return out
 
 
+def _sorted(df: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """The rows in order, over many tasks; the row number lets these share the copies of a frequent id."""
+    return df.withColumn("_row", F.monotonically_increasing_id()).orderBy(*order_by, "_row")
+
+
 def write_file(
     df: DataFrame, path: str, order_by: Sequence[str] = (), columns: Sequence[str] = (), one_file: bool = True
 ) -> None:
@@ -138,20 +143,18 @@ def export_single_files(
 ) -> None:
     """Write each split as exactly one JSON-lines file of ``columns`` (default: all), in ``order_cols`` order.
 
-    Every row of a split goes to one task (hash partitioning on the split), so
-    this is meant for published outputs of bounded size. A split without rows
-    still gets an empty file.
+    In a folder that every machine mounts, tasks write shares of the order and
+    put each file together. Other stores take a file from one task, which then
+    sorts a whole split. A split without rows still gets an empty file.
     """
-    (
-        df.repartition(F.col(split_col))
-        .sortWithinPartitions(split_col, *order_cols)
-        .select(*(columns or [c for c in df.columns if c != split_col]), split_col)
-        .write.mode("overwrite")
-        .partitionBy(split_col)
-        .json(root)
-    )
+    joined = storage.joins_files(df.sparkSession, root)
+    kept = [*(columns or [c for c in df.columns if c != split_col]), split_col]
+    rows = _sorted(df, [split_col, *order_cols]) if joined else df.repartition(F.col(split_col)).sortWithinPartitions(split_col, *order_cols)
+    rows.select(*kept).write.mode("overwrite").partitionBy(split_col).json(root)
     spark = df.sparkSession
     present = set(storage.list_names(spark, root))
+    for folder in sorted(n for n in present if n.startswith(f"{split_col}=")):
+        storage.join_parts(spark, f"{root.rstrip('/')}/{folder}")
     for split in splits:
         folder = f"{split_col}={split}"
         if folder not in present:

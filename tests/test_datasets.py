@@ -78,6 +78,23 @@ def test_all_tasks_write_a_single_file_together(spark, out_dir, joined):
     assert [int(line.split(":")[1].split(",")[0]) for line in open(f"{out_dir}/all of it.txt")] == list(range(3000))
 
 
+@pytest.fixture()
+def many_partitions(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_tasks_share_the_order_of_an_exported_file(spark, out_dir, joined, many_partitions):
+    # Half of the rows have the same id.
+    number = F.when(F.col("id") % 2 == 0, 500).otherwise(F.col("id"))
+    rows = spark.range(0, 2000, 1, 6).select(number.alias("n"), F.when(F.col("id") < 1500, "train").otherwise("val").alias("split"))
+    jsonl.export_single_files(rows, f"{out_dir}/files", ["n"])
+    assert min(joined) > 1 and max(joined) > 3
+    lines = jsonl.read_lines_numbered(spark, f"{out_dir}/files").orderBy("split", "line_no").collect()
+    assert [(r.split, r.value) for r in lines] == [(r.split, f'{{"n":{r.n}}}') for r in rows.orderBy("split", "n").collect()]
+
+
 def test_lines_are_numbered_across_blocks(spark, out_dir):
     for split, n in (("a", 5000), ("b", 3)):
         os.makedirs(f"{out_dir}/split={split}")
