@@ -85,9 +85,10 @@ def write_file(
         return
     folder, _, name = path.rpartition("/")
     staging = f"{folder}/_staging_{name}"
-    rows = df.repartition(1).sortWithinPartitions(*order_by) if order_by else df
-    if not storage.joins_files(spark, staging):
-        rows = rows.coalesce(1)
+    if storage.joins_files(spark, staging):
+        rows = _sorted(df, order_by) if order_by else df
+    else:
+        rows = df.repartition(1).sortWithinPartitions(*order_by) if order_by else df.coalesce(1)
     rows.select(*(columns or df.columns)).write.option("ignoreNullFields", "false").json(staging)
     storage.publish_part(spark, staging, path)
 

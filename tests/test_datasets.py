@@ -95,6 +95,13 @@ def test_tasks_share_the_order_of_an_exported_file(spark, out_dir, joined, many_
     assert [(r.split, r.value) for r in lines] == [(r.split, f'{{"n":{r.n}}}') for r in rows.orderBy("split", "n").collect()]
 
 
+def test_tasks_share_the_order_of_a_written_file(spark, out_dir, joined, many_partitions):
+    rows = spark.range(0, 2000, 1, 6).select((F.col("id") * 7 % 500).alias("n"))
+    jsonl.write_file(rows, f"{out_dir}/sorted.txt", ["n"])
+    assert joined[0] > 3
+    assert open(f"{out_dir}/sorted.txt").read().splitlines() == [f'{{"n":{i // 4}}}' for i in range(2000)]
+
+
 def test_lines_are_numbered_across_blocks(spark, out_dir):
     for split, n in (("a", 5000), ("b", 3)):
         os.makedirs(f"{out_dir}/split={split}")
