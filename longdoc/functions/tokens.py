@@ -46,9 +46,12 @@ PIECE_BPE_FILE = "piece_bpe_32k.model"
 
 # Texts handed to one encode call; bounds the tokenizer's memory on long papers.
 ENCODE_CHUNK = 32
-# Characters of recently counted texts remembered per task, so copies of a
-# body (a hot paper may fill a third of the rows) are encoded once per task.
+# Characters of recently counted texts whose counts are remembered per task, so copies
+# of a body (a hot paper may fill a third of the rows) are encoded once per task.
 MEMO_CHARS = 64_000_000
+# A remembered text is known by a digest and takes some 300 bytes, however short or long
+# it is. Counting each as at least this share keeps those of many short texts few, too.
+MEMO_SHARE = 1 / 64_000
 
 
 def _memo_counts(batches, encoders):
@@ -60,25 +63,30 @@ def _memo_counts(batches, encoders):
     """
     from collections import OrderedDict
 
+    def known_as(text: str) -> bytes:
+        return hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+
     memo: OrderedDict = OrderedDict()
     held = 0
     for columns in batches:
         frame = {}
         for c, texts in enumerate(columns):
-            values = texts.fillna("").tolist()
-            todo = [t for t in dict.fromkeys(values) if t not in memo]
+            texts = texts.fillna("").tolist()
+            values = [known_as(t) for t in texts]
+            todo = [(v, t) for v, t in dict(zip(values, texts)).items() if v not in memo]
             for start in range(0, len(todo), ENCODE_CHUNK):
-                chunk = todo[start : start + ENCODE_CHUNK]
-                for text, *counts in zip(chunk, *(encode(chunk) for encode in encoders)):
-                    memo[text] = counts
-                    held += len(text)
+                chunk = [t for _, t in todo[start : start + ENCODE_CHUNK]]
+                for (v, text), *counts in zip(todo[start : start + ENCODE_CHUNK], *(encode(chunk) for encode in encoders)):
+                    size = max(len(text), int(MEMO_CHARS * MEMO_SHARE))
+                    memo[v] = (size, counts)
+                    held += size
             for v in values:
                 memo.move_to_end(v)
             for k in range(len(encoders)):
-                frame[f"c{c}_{k}"] = pd.Series([memo[v][k] for v in values], dtype="int32")
+                frame[f"c{c}_{k}"] = pd.Series([memo[v][1][k] for v in values], dtype="int32")
             while held > MEMO_CHARS and len(memo) > 1:
-                old, _ = memo.popitem(last=False)
-                held -= len(old)
+                _, (size, _) = memo.popitem(last=False)
+                held -= size
         yield pd.DataFrame(frame)
 
 

@@ -184,7 +184,7 @@ def section_length_profile(
         ho.section_type("pos").alias("section_type"),
         tf.strip_sentence_tags("section").alias("text"),
     )
-    lengths = texts.select("section_type", *(count(F.col("text")).cast("int").alias(name) for name, count in counters.items()))
+    lengths = tk.with_counts(texts, {"text": F.col("text")}, counters, lambda counter, _: counter).drop("text")
     per_type = lengths.groupBy("section_type").agg(
         F.count("*").alias("n"),
         *(

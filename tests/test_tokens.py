@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from longdoc.functions import text as tf
 from longdoc.functions import tokens as tk
-from longdoc.plans import counting
+from longdoc.plans import counting, reports
 
 
 @pytest.fixture(scope="module")
@@ -122,6 +122,27 @@ def test_memo_evicts_oldest_beyond_its_budget(monkeypatch):
     assert calls == ["aaa", "bbb", "aaa"]
 
 
+def test_memo_keeps_few_short_texts(monkeypatch):
+    import pandas as pd
+
+    monkeypatch.setattr(tk, "MEMO_CHARS", 100)
+    monkeypatch.setattr(tk, "MEMO_SHARE", 1 / 2)
+    calls = []
+
+    def encode_many(texts):
+        calls.extend(texts)
+        return [len(t) for t in texts]
+
+    batches = [(pd.Series([text]),) for text in ("a", "b", "b", "c", "a")]
+    assert [list(frame["c0_0"]) for frame in tk._memo_counts(iter(batches), [encode_many])] == [[1]] * 5
+    assert calls == ["a", "b", "c", "a"]
+
+
+def test_sections_are_sent_to_python_once(spark, data_dir):
+    plan = reports.section_length_profile(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_stand_in_counters_run_in_the_jvm(spark, data_dir):
     df = counting.counted_papers(spark, f"{data_dir}/sf0.01", tk.stand_in_counters())
     assert "EvalPython" not in df._jdf.queryExecution().executedPlan().toString()
