@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the delivery feed.
 
-Each job reads the feed folder as a file stream (one file per micro-batch by
-default), keeps its progress in a checkpoint under its output folder and
+Each job reads the feed folder as a file stream (small files share a
+micro-batch), keeps its progress in a checkpoint under its output folder and
 writes through ``foreachBatch``: growing state (lines, counts, ids) goes to
 append-only logs under per-batch folders and is merged when read, small state
 (one row per delivery, the length histogram) to versioned tables (see
@@ -40,14 +40,20 @@ from longdoc.streaming import state
 PARSED_COLUMNS = ["line_id", "delivery_id", "file_name", "split"] + PAPER_COLUMNS
 
 
-def feed_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """The delivered lines of a folder of Parquet files, as a stream."""
-    return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+# Bytes of feed files that a registered job takes into one micro-batch. Each batch costs
+# the same again for its state and its versions, so many small files share one.
+BATCH_BYTES = 256 << 20
+
+
+def feed_stream(
+    spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_batch: int = 1, bytes_per_batch: int | None = None
+) -> DataFrame:
+    """The delivered lines of a folder of Parquet files, as a stream.
+
+    ``bytes_per_batch`` fills micro-batches by the size of the files instead of their number.
+    """
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", glob).option(*limit).parquet(folder)
 
 
 def run_batches(
@@ -66,8 +72,8 @@ def _registered_stream(spark: SparkSession, root: str) -> DataFrame:
     """The feed table as a stream, be it one file or a folder of part files."""
     path = table_path(root, "paper_feed")
     if storage.is_folder(spark, path):
-        return feed_stream(spark, path)
-    return feed_stream(spark, root, glob="paper_feed.parquet")
+        return feed_stream(spark, path, bytes_per_batch=BATCH_BYTES)
+    return feed_stream(spark, root, glob="paper_feed.parquet", bytes_per_batch=BATCH_BYTES)
 
 
 def _progress(spark: SparkSession, root: str, job: str, **settings: object) -> str:

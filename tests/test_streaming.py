@@ -123,6 +123,13 @@ def test_streams_read_a_feed_of_many_files_and_notice_replaced_ones(spark, data_
     assert rows(streaming.stream_feed_status_counts(spark, str(root))) == rows(feed.feed_status_counts(spark, str(root)))
 
 
+def test_small_files_share_a_batch(spark, data_dir, tmp_path):
+    write_arrival_files(str(tmp_path / "paper_feed.parquet"), f"{data_dir}/sf0.01/paper_feed.parquet", 5)
+    out = str(tmp_path / "out")
+    assert rows(streaming.stream_feed_status_counts(spark, str(tmp_path), out)) == rows(feed.feed_status_counts(spark, str(tmp_path)))
+    assert [n for n in os.listdir(f"{out}/_checkpoint/commits") if n.isdigit()] == ["0"]
+
+
 def test_profile_of_a_feed_without_papers_has_four_rows(spark, data_dir, tmp_path):
     source = pq.read_table(f"{data_dir}/sf0.001/paper_feed.parquet")
     (tmp_path / "paper_feed.parquet").mkdir()
