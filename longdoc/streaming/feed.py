@@ -208,7 +208,8 @@ def profile_batches(out: str, counters: Mapping[str, tk.Counter]) -> Callable[[D
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         valid = fs.classify(batch).where(F.col("status") == "ok")
-        lengths = pr.with_lengths(valid, "article_text", "abstract_text", counters).persist()
+        # Read twice below, so kept; the texts are not needed any more.
+        lengths = pr.with_lengths(valid, "article_text", "abstract_text", counters).select("article_id", *names.values()).persist()
         stacked = lengths.select(
             F.inline(
                 F.array(

@@ -130,6 +130,15 @@ def test_small_files_share_a_batch(spark, data_dir, tmp_path):
     assert [n for n in os.listdir(f"{out}/_checkpoint/commits") if n.isdigit()] == ["0"]
 
 
+def test_length_profile_keeps_no_texts_in_memory(spark, data_dir, tmp_path, monkeypatch):
+    batch = spark.read.parquet(f"{data_dir}/sf0.001/paper_feed.parquet")
+    kept, persist = [], type(batch).persist
+    monkeypatch.setattr(type(batch), "persist", lambda df, *level: kept.append(df.columns) or persist(df, *level))
+    counters = {"LED": tk.regex_counter("[^ ]+")}
+    streaming.profile_batches(str(tmp_path), counters)(batch, 0)
+    assert kept == [["article_id", "_LED_summary", "_LED_text"]]
+
+
 def test_profile_of_a_feed_without_papers_has_four_rows(spark, data_dir, tmp_path):
     source = pq.read_table(f"{data_dir}/sf0.001/paper_feed.parquet")
     (tmp_path / "paper_feed.parquet").mkdir()
